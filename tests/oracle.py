@@ -1,0 +1,53 @@
+"""Run reference SQL in DuckDB over the Parquet tables and compare with a Spark result."""
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+
+TABLES = ("pair_votes", "vote_lines", "vote_files", "pick_lists")
+
+
+def duck_rows(folder: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(folder, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).fetchall()
+
+
+def _norm(v):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, "" if x is None else str(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def assert_same_rows(spark_rows, sql_rows, ordered=False):
+    left = [tuple(_norm(x) for x in r) for r in spark_rows]
+    right = [tuple(_norm(x) for x in r) for r in sql_rows]
+    if not ordered:
+        left, right = sorted(left, key=_key), sorted(right, key=_key)
+    assert len(left) == len(right), f"{len(left)} rows vs {len(right)} expected"
+    for a, b in zip(left, right):
+        assert len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)), f"{a} != {b}"
