@@ -1,0 +1,80 @@
+"""Runnable write jobs over a folder of vote tables, each of (session, folder).
+
+Outputs go to fresh folders under the session's shared folder; each job returns what
+it wrote, read back.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pairvote.operators import reports as R
+from pairvote.plans import log_jobs
+from pairvote.sources import tables as T
+
+
+def export_vote_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return log_jobs.export_vote_lines(spark, T.vote_log(spark, folder))
+
+
+def dedup_vote_log(spark: SparkSession, folder: str) -> DataFrame:
+    return log_jobs.dedup_vote_log(spark, T.vote_log(spark, folder))
+
+
+def merge_vote_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return log_jobs.merge_vote_batches(spark, T.vote_log(spark, folder))
+
+
+def write_votes_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return log_jobs.write_votes_by_day(spark, T.vote_lines(spark, folder), T.vote_files(spark, folder))
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return log_jobs.quarantine_bad_lines(spark, T.vote_lines(spark, folder), T.vote_files(spark, folder))
+
+
+def write_report_lines(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return log_jobs.write_outcome_lines(spark, R.head_to_head_top_k(T.votes(spark, folder), k))
+
+
+# Reference SQL (DuckDB dialect).
+
+EXPORT_VOTE_LINES_SQL = r"""
+SELECT vote_id, concat_ws(',', coalesce(lid, '\N'), coalesce(rid, '\N'), coalesce(voted, '\N')) AS line
+FROM pair_votes
+WHERE NOT regexp_matches(coalesce(lid, '') || coalesce(rid, '') || coalesce(voted, ''), '[,\n\r]')
+"""
+
+DEDUP_VOTE_LOG_SQL = "SELECT DISTINCT vote_id, lid, rid, voted, voted_at, received_at FROM pair_votes"
+
+MERGE_VOTE_BATCHES_SQL = DEDUP_VOTE_LOG_SQL
+
+WRITE_VOTES_BY_DAY_SQL = r"""
+WITH l AS (SELECT file_name,
+                  string_split(CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END, ',') AS f
+           FROM vote_lines)
+SELECT v.vote_date, l.file_name, nullif(f[1], '\N') AS lid, nullif(f[2], '\N') AS rid, nullif(f[3], '\N') AS voted
+FROM l JOIN vote_files v ON v.file_name = l.file_name
+"""
+
+QUARANTINE_BAD_LINES_SQL = """
+WITH l AS (SELECT file_name, CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS t
+           FROM vote_lines),
+p AS (SELECT file_name, t, string_split(t, ',') AS f FROM l),
+c AS (SELECT file_name,
+             t <> '' AND len(f) = 3 AND regexp_full_match(f[1], '[A-Za-z0-9_-]{11}')
+             AND regexp_full_match(f[2], '[A-Za-z0-9_-]{11}') AND f[3] IN ('left', 'right') AS ok FROM p)
+SELECT v.file_name, count(c.file_name) AS lines, count(*) FILTER (WHERE c.ok) AS clean,
+       count(*) FILTER (WHERE NOT c.ok) AS quarantined
+FROM vote_files v LEFT JOIN c ON c.file_name = v.file_name GROUP BY v.file_name
+"""
+
+WRITE_REPORT_LINES_SQL = """
+WITH h AS (SELECT DISTINCT lid, rid, voted FROM pair_votes
+           WHERE lid IN (SELECT lid FROM pair_votes GROUP BY lid ORDER BY count(*) DESC, lid ASC NULLS FIRST LIMIT 10)
+             AND rid IN (SELECT rid FROM pair_votes GROUP BY rid ORDER BY count(*) DESC, rid ASC NULLS FIRST LIMIT 10))
+SELECT CAST(row_number() OVER (ORDER BY lid DESC NULLS LAST, rid DESC NULLS LAST, voted ASC NULLS FIRST) AS INTEGER) AS seq,
+       'lid:' || coalesce(lid, 'null') || '    rid: ' || coalesce(rid, 'null') || '       voted:' || coalesce(voted, 'null')
+         AS line
+FROM h
+"""
