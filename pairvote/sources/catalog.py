@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # Storage options of the delimited vote table: comma-separated, every value quoted,
-# quotes doubled inside values, \N for NULL, lines ending in \n, blanks kept.
+# quotes doubled inside values, \N for NULL, lines ending in \n, blanks kept; quoted
+# values may hold line breaks, so files are parsed whole.
 TABLE_OPTIONS = {
     "sep": ",",
     "quote": '"',
@@ -23,7 +24,7 @@ TABLE_OPTIONS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "false",
+    "multiLine": "true",
     "header": "false",
 }
 
