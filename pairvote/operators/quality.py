@@ -35,8 +35,12 @@ def _as_long(cond) -> F.Column:
 
 
 def one_per_vote(log: DataFrame) -> DataFrame:
-    """Drop redelivered copies: one row per vote_id (copies are identical)."""
-    return log.dropDuplicates(["vote_id"])
+    """Drop redelivered copies: one row per vote_id.
+
+    Copies of a vote are identical rows, so distinct rows are distinct votes; a hash
+    aggregate on the row does this without the sort that a keep-first deduplication needs.
+    """
+    return log.distinct()
 
 
 def vote_log_quality(log: DataFrame) -> DataFrame:

@@ -52,15 +52,18 @@ def upset_votes(log: DataFrame, min_prior: int = UPSET_MIN_PRIOR) -> DataFrame:
     """(vote_id, winner, loser, winner_rate, loser_rate) for decided votes won by the item
     with the lower win rate over strictly earlier decided votes (by voted_at, then vote_id).
 
-    Running counts per item are split by hour: a window over the item's hourly totals
-    gives what came before the hour, and a window inside (item, hour) gives what came
-    before the vote within it. A heavily shown item is thus spread over many small
-    window partitions instead of one.
+    Running counts per item are split by hour. One window pass partitioned by (item, hour)
+    gives both what came before the vote within its hour and the hour's totals; a window
+    over each item's hourly totals (one row per hour) gives what came before the hour. A
+    heavily shown item is thus spread over many small window partitions instead of one.
+    Winner and loser rows of a vote meet again in one numeric aggregate keyed by the vote.
     """
     votes = one_per_vote(decided_votes(log).select("vote_id", "lid", "rid", "voted", "voted_at"))
     sides = votes.select(
         "vote_id",
         "voted_at",
+        winner().alias("winner"),
+        loser().alias("loser"),
         utc_hour_bucket("voted_at").alias("hour"),
         F.inline(
             F.array(
@@ -69,39 +72,51 @@ def upset_votes(log: DataFrame, min_prior: int = UPSET_MIN_PRIOR) -> DataFrame:
             )
         ),
     )
-    hourly = sides.groupBy("item", "hour").agg(F.sum("win").alias("h_wins"), F.count(F.lit(1)).alias("h_games"))
-    before_hour = Window.partitionBy("item").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = hourly.select(
-        "item",
-        "hour",
-        F.coalesce(F.sum("h_wins").over(before_hour), F.lit(0)).alias("p_wins"),
-        F.coalesce(F.sum("h_games").over(before_hour), F.lit(0)).alias("p_games"),
-    )
-    within = Window.partitionBy("item", "hour").orderBy("voted_at", "vote_id").rowsBetween(Window.unboundedPreceding, -1)
+    hour = Window.partitionBy("item", "hour")
+    within = hour.orderBy("voted_at", "vote_id").rowsBetween(Window.unboundedPreceding, -1)
     running = sides.select(
         "vote_id",
+        "winner",
+        "loser",
         "item",
         "hour",
         "is_winner",
         F.coalesce(F.sum("win").over(within), F.lit(0)).alias("w_wins"),
-        F.coalesce(F.count(F.lit(1)).over(within), F.lit(0)).alias("w_games"),
+        F.count(F.lit(1)).over(within).alias("w_games"),
+        F.sum("win").over(hour).alias("h_wins"),
+        F.count(F.lit(1)).over(hour).alias("h_games"),
+    )
+    hourly = running.select("item", "hour", "h_wins", "h_games").dropDuplicates(["item", "hour"])
+    before_hour = Window.partitionBy("item").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = hourly.select(
+        "item",
+        "hour",
+        F.coalesce(F.sum("h_wins").over(before_hour), F.lit(0)).alias("p_wins"),
+        F.coalesce(F.sum("h_games").over(before_hour), F.lit(0)).alias("p_games"),
     )
     prior = running.join(prefix, ["item", "hour"]).select(
         "vote_id",
-        "item",
+        "winner",
+        "loser",
         "is_winner",
         (F.col("p_wins") + F.col("w_wins")).alias("wins"),
         (F.col("p_games") + F.col("w_games")).alias("games"),
     )
-    w = prior.where("is_winner").select(
-        "vote_id", F.col("item").alias("winner"), F.col("wins").alias("ww"), F.col("games").alias("wg")
-    )
-    l_ = prior.where(~F.col("is_winner")).select(
-        "vote_id", F.col("item").alias("loser"), F.col("wins").alias("lw"), F.col("games").alias("lg")
+
+    def side(flag, c):
+        return F.max(F.when(F.col("is_winner") == flag, F.col(c)))
+
+    both = prior.groupBy("vote_id", "winner", "loser").agg(
+        side(True, "wins").alias("ww"),
+        side(True, "games").alias("wg"),
+        side(False, "wins").alias("lw"),
+        side(False, "games").alias("lg"),
     )
-    both = w.join(l_, "vote_id").where((F.col("wg") >= min_prior) & (F.col("lg") >= min_prior))
-    rated = both.select(
-        "vote_id", "winner", "loser", (F.col("ww") / F.col("wg")).alias("winner_rate"),
+    rated = both.where((F.col("wg") >= min_prior) & (F.col("lg") >= min_prior)).select(
+        "vote_id",
+        "winner",
+        "loser",
+        (F.col("ww") / F.col("wg")).alias("winner_rate"),
         (F.col("lw") / F.col("lg")).alias("loser_rate"),
     )
     return rated.where(F.col("winner_rate") < F.col("loser_rate"))
