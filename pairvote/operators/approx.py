@@ -69,9 +69,12 @@ def approx_distinct_opponents(votes: DataFrame, rsd: float = DISTINCT_RSD, exact
         )
     )
     est = met.groupBy("item").agg(F.approx_count_distinct("opponent", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("item")
+    # Items with many opponents are the few heavily shown ones; removing them with an
+    # anti join keeps their rows out of the exact pass, and the pairs are deduplicated
+    # before anything is counted.
+    big = est.where(F.col("est") >= exact_below).select("item")
     exact = (
-        met.join(small, "item", "left_semi")
+        met.join(big, "item", "left_anti")
         .distinct()
         .groupBy("item")
         .agg(F.count(F.lit(1)).alias("exact"))

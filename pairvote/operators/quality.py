@@ -89,15 +89,17 @@ def case_collision_ids(votes: DataFrame) -> DataFrame:
         .where(F.col("n") >= 2)
         .select("folded", "ids")
     )
+    # Each row counts once per folded value it touches; rows are counted per folded value
+    # before the join, so a heavily shown id arrives at the join as one row.
     row_keys = votes.select(
         F.explode(
             F.array_distinct(F.array_compact(F.array(fold_ascii_case("lid"), fold_ascii_case("rid"))))
         ).alias("folded")
     )
     touched = (
-        row_keys.join(groups.select("folded"), "folded", "left_semi")
-        .groupBy("folded")
+        row_keys.groupBy("folded")
         .agg(F.count(F.lit(1)).alias("votes"))
+        .join(groups.select("folded"), "folded", "left_semi")
     )
     return groups.join(touched, "folded", "left").select(
         "folded", "ids", F.coalesce("votes", F.lit(0).cast("long")).alias("votes")

@@ -149,13 +149,24 @@ def landing_days(files: DataFrame) -> list[dt.date]:
     return [r.d for r in rows]
 
 
-def load_votes_for_day(lines: DataFrame, files: DataFrame, day: dt.date, target: str) -> None:
+def stage_landed_votes(lines: DataFrame, files: DataFrame, path: str) -> None:
+    """Parse every landed line once and store it by vote_date with its file's landing day."""
+    tagged = files.select("file_name", "vote_date", utc_day("landed_at").alias("landed_day"))
+    rows = parse_lenient_lines(lines).join(tagged, "file_name")
+    rows.write.mode("overwrite").partitionBy("vote_date").parquet(path)
+
+
+def load_votes_for_day(staged: DataFrame, day: dt.date, target: str) -> None:
     """One load: rewrite the vote_date partitions touched by files landed on ``day``,
-    each with every file of that date landed so far."""
-    landed = files.withColumn("_landed_day", utc_day("landed_at"))
-    touched = landed.where(F.col("_landed_day") == F.lit(day)).select("vote_date").distinct()
-    so_far = landed.where(F.col("_landed_day") <= F.lit(day)).join(touched, "vote_date", "left_semi")
-    rows = parse_lenient_lines(lines).join(so_far.select("file_name", "vote_date"), "file_name")
+    each with every file of that date landed so far.
+
+    ``staged`` is the output of ``stage_landed_votes``; the touched dates are few, so
+    the load reads only their partitions.
+    """
+    touched = [r.vote_date for r in staged.where(F.col("landed_day") == F.lit(day)).select("vote_date").distinct().collect()]
+    if not touched:
+        return
+    rows = staged.where(F.col("vote_date").isin(touched) & (F.col("landed_day") <= F.lit(day)))
     (
         rows.select("vote_date", "file_name", "lid", "rid", "voted")
         .write.mode("overwrite")
@@ -166,10 +177,17 @@ def load_votes_for_day(lines: DataFrame, files: DataFrame, day: dt.date, target:
 
 
 def write_votes_by_day(spark: SparkSession, lines: DataFrame, files: DataFrame, target: str | None = None) -> DataFrame:
-    """Run the loads for every landing date in order; returns the final partitioned table."""
+    """Run the loads for every landing date in order; returns the final partitioned table.
+
+    The lines are parsed once into a staging table partitioned by vote_date; each load
+    then reads only the partitions it rewrites.
+    """
     target = target or work_dir(spark, "votes-by-day")
+    staging = work_dir(spark, "votes-by-day-staged")
+    stage_landed_votes(lines, files, staging)
+    staged = spark.read.parquet(staging)
     for day in landing_days(files):
-        load_votes_for_day(lines, files, day, target)
+        load_votes_for_day(staged, day, target)
     return spark.read.parquet(target).select("vote_date", "file_name", "lid", "rid", "voted")
 
 

@@ -70,8 +70,10 @@ def test_votes_by_day_loads(spark, sf_small, tmp_path):
     first = _rows(log_jobs.write_votes_by_day(spark, lines, files, target))
     assert len(first) == lines.count()
     # Running the last load again changes nothing.
+    staging = str(tmp_path / "staged")
+    log_jobs.stage_landed_votes(lines, files, staging)
     last_day = log_jobs.landing_days(files)[-1]
-    log_jobs.load_votes_for_day(lines, files, last_day, target)
+    log_jobs.load_votes_for_day(spark.read.parquet(staging), last_day, target)
     again = spark.read.parquet(target).select("vote_date", "file_name", "lid", "rid", "voted")
     assert _rows(again) == first
 
