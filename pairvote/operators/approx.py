@@ -95,17 +95,13 @@ MG_COUNTERS = 2000
 def _misra_gries(counters: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
-        rows = 0
         for pdf in batches:
-            rows += len(pdf)
             counts = pdf["key"].dropna().value_counts()
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"key": summary.index.astype(object), "est": summary.values.astype("int64"),
-                            "rows": 0})
-        yield pd.concat([out, pd.DataFrame({"key": [None], "est": [0], "rows": [rows]})], ignore_index=True)
+        yield pd.DataFrame({"key": summary.index.astype(object), "est": summary.values.astype("int64")})
 
     return summarize
 
@@ -118,17 +114,16 @@ def approx_heavy_left_items(votes: DataFrame, share: float = HEAVY_SHARE, counte
     N/(counters+1), so that bound is added back: the estimate is never below the true
     count and at most N/(counters+1) above it.
     """
+    # The row total is one number, counted first; the threshold and the error bound use it.
+    n = votes.count()
     summaries = votes.select(F.col("lid").alias("key")).mapInPandas(
-        _misra_gries(counters), "key string, est long, rows long"
+        _misra_gries(counters), "key string, est long"
+    )
+    merged = summaries.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("est").alias("est"))
+    est = (F.col("est") + F.lit(n // (counters + 1))).cast("long")
+    return merged.select(F.col("key").alias("lid"), est.alias("est_count")).where(
+        F.col("est_count") >= F.lit(share * n)
     )
-    merged = summaries.groupBy("key").agg(F.sum("est").alias("est"), F.sum("rows").alias("rows"))
-    # The row total is one aggregated row, attached to every summary entry by a broadcast join.
-    total = merged.agg(F.sum("rows").alias("n")).withColumn("_one", F.lit(1))
-    bounded = merged.where(F.col("key").isNotNull()).withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    est = (F.col("est") + F.floor(F.col("n") / F.lit(counters + 1))).cast("long")
-    return bounded.select(F.col("key").alias("lid"), est.alias("est_count"), "n").where(
-        F.col("est_count") >= F.lit(share) * F.col("n")
-    ).select("lid", "est_count")
 
 
 def approx_appearance_quantiles(votes: DataFrame, levels=APPEARANCE_LEVELS) -> DataFrame:

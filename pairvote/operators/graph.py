@@ -80,7 +80,7 @@ def pagerank_on_wins(votes: DataFrame, damping: float = DAMPING, tol: float = PA
         ranks, dangling_mass = new, stats["mass"] or 0.0
         if stats["delta"] < tol:
             break
-    result = ranks.select("item", "rank")
+    result = ranks.select("item", "rank").checkpoint(eager=True)
     return rank_by_value(result, "rank", "position").select("item", "rank", "position")
 
 

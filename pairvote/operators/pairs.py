@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pairvote.functions.votes import decided_votes, is_decided, winner
 from pairvote.operators.items import item_appearances
+from pairvote.session import ensure_checkpoint_dir
 
 
 def _as_long(cond) -> F.Column:
@@ -170,9 +171,11 @@ def win_cycles(votes: DataFrame) -> DataFrame:
     Triangles of the majority graph are listed with degree ordering: each edge points from
     the endpoint of lower (degree, id) to the higher one, so a node only pairs up its
     forward neighbours and no hub enumerates all pairs of its neighbours. Each triangle
-    is found once, then kept if its majorities run in a circle.
+    is found once, then kept if its majorities run in a circle. The edge list, used
+    several times, is computed once and checkpointed.
     """
-    edges = majority_edges(votes)
+    ensure_checkpoint_dir(votes.sparkSession)
+    edges = majority_edges(votes).checkpoint(eager=True)
     undirected = edges.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
     degree = (
         undirected.select(F.explode(F.array("u", "v")).alias("node"))
