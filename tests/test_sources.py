@@ -125,6 +125,26 @@ def test_text_report_displays(spark, tmp_path):
     assert spark.catalog.tableExists(ingest_jobs.VIEW_NAME)
 
 
+def test_table_report_displays(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    rows = ["a,b,left", "a,b,left", "a,b,right", "a,B,left", "a,c,left", "b,a,right", "b,c,left", "B,a,right",
+            "c,a,left", "c,c,right", "a,b"]
+    _write_files(root, {"v/a.csv": ("\n".join(rows) + "\n").encode()})
+    report = ingest_jobs.table_vote_report(spark, root, "table_report_votes", str(tmp_path / "t"), k=2)
+    shown = {}
+    for r in report.orderBy("display", "seq").collect():
+        shown.setdefault(r.display, []).append((r.seq, r.lid, r.rid, r.voted, r["count"]))
+    table = [tuple(r) for r in spark.table("table_report_votes").collect()]
+    assert len(shown[1]) == 10 and all((lid, rid, voted) in table for _, lid, rid, voted, _ in shown[1])
+    assert shown[2] == [(1, None, None, None, 11)]
+    assert shown[3] == [(1, "a", None, None, 6), (2, "b", None, None, 2)]
+    # The short line "a,b" loads with a NULL side and still counts.
+    assert shown[4] == [(1, None, "b", None, 4), (2, None, "a", None, 3)]
+    # Display 5 follows the second left id (b), display 6 the first right id (b).
+    assert [(lid, rid, voted) for _, lid, rid, voted, _ in shown[5]] == [("b", "c", "left")]
+    assert [(lid, rid, voted) for _, lid, rid, voted, _ in shown[6]] == [("a", "b", "right")]
+
+
 def test_catalog_table_round_trip_and_overwrite(spark, tmp_path):
     # Made-up awkward values: a leading byte-order mark, quotes, a comma, line breaks, blanks, NULL.
     rows = [("﻿a", 'b"q', "left"), ("x,y", "line\nbreak", "cr\rhere"), ("", None, " right "), ("\\", "a", None)]
