@@ -20,8 +20,9 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairvote.functions.votes import decided_votes
+from pairvote.functions.votes import decided_votes, loser, winner
 from pairvote.operators.quality import one_per_vote
+from pairvote.session import ensure_checkpoint_dir
 
 # Solver settings: tight enough that strengths settle well inside 1e-3 relative.
 SOLVER_TOL = 1e-12
@@ -114,16 +115,60 @@ def disagreements(votes: DataFrame, ranking: DataFrame) -> DataFrame:
     return placed.agg(F.sum(F.when(lower_won, 1).otherwise(0)).cast("long").alias("disagreements"))
 
 
-def kemeny_consensus_ranking(votes: DataFrame) -> DataFrame:
-    """(item, position, strength): one ranking of all items in decided votes, by Bradley-Terry strength.
+def pair_wins(votes: DataFrame) -> DataFrame:
+    """(winner, loser, n): decided votes between two different items, per ordered outcome."""
+    decided = decided_votes(votes)
+    return decided.groupBy(winner().alias("winner"), loser().alias("loser")).agg(F.count(F.lit(1)).alias("n"))
+
 
-    An exact Kemeny ranking is NP-hard; ordering by maximum-likelihood strength is the
-    standard approximation and agrees with the pairwise majorities wherever they are
-    consistent. Ties go to the smaller id. ``disagreements`` scores any ranking.
+def _swap_round(ranking: DataFrame, wins: DataFrame, parity: int) -> DataFrame:
+    """One odd-even transposition round: swap neighbours (p, p+1), p of the given parity,
+    when more decided votes have the lower-placed item winning than the reverse."""
+    upper = ranking.where(F.pmod(F.col("position"), F.lit(2)) == parity).select(
+        F.col("item").alias("u"), F.col("position").alias("pu")
+    )
+    lower = ranking.select(F.col("item").alias("l"), (F.col("position") - 1).alias("pu"))
+    pairs = upper.join(lower, "pu")
+    up_wins = wins.select(F.col("winner").alias("u"), F.col("loser").alias("l"), F.col("n").alias("nu"))
+    low_wins = wins.select(F.col("winner").alias("l"), F.col("loser").alias("u"), F.col("n").alias("nl"))
+    scored = pairs.join(up_wins, ["u", "l"], "left").join(low_wins, ["u", "l"], "left")
+    swaps = scored.where(F.coalesce("nl", F.lit(0)) > F.coalesce("nu", F.lit(0))).select("u", "l", "pu")
+    moves = swaps.select(F.col("u").alias("item"), (F.col("pu") + 1).alias("new")).unionByName(
+        swaps.select(F.col("l").alias("item"), F.col("pu").alias("new"))
+    )
+    return ranking.join(moves, "item", "left").select(
+        "item", F.coalesce("new", "position").cast("int").alias("position"), "strength"
+    )
+
+
+def kemeny_consensus_ranking(votes: DataFrame, max_rounds: int = 500) -> DataFrame:
+    """(item, position, strength): one ranking of all items in decided votes that no swap of
+    two neighbours can improve.
+
+    An exact Kemeny ranking is NP-hard. The ranking starts from Bradley-Terry strength
+    (ties to the smaller id), then odd-even rounds swap neighbours whenever more decided
+    votes disagree with their order than agree; each swap lowers the total disagreement,
+    so the rounds stop at a local optimum (local Kemenization). ``disagreements`` scores
+    any ranking.
     """
+    spark = votes.sparkSession
+    ensure_checkpoint_dir(spark)
     strengths = fit_strengths(votes).strengths
     order = Window.orderBy(F.col("strength").desc(), F.col("item").asc())
-    return strengths.select("item", F.row_number().over(order).cast("int").alias("position"), "strength")
+    ranking = strengths.select("item", F.row_number().over(order).cast("int").alias("position"), "strength")
+    ranking = ranking.checkpoint(eager=True)
+    wins = pair_wins(votes).checkpoint(eager=True)
+    still = 0
+    for round_no in range(max_rounds):
+        moved = _swap_round(ranking, wins, round_no % 2).checkpoint(eager=True)
+        changed = moved.join(ranking.select("item", F.col("position").alias("old")), "item").where(
+            F.col("position") != F.col("old")
+        ).limit(1).count()
+        ranking = moved
+        still = 0 if changed else still + 1
+        if still == 2:
+            break
+    return ranking
 
 
 # Votes cast before this instant (UTC) train the predictor; later ones are scored.

@@ -266,6 +266,40 @@ def test_sample_votes_per_day(log, log_pd):
         assert counts.get(day, 0) == min(100, n)
 
 
+def _disagreements(order, d):
+    pos = {item: i for i, item in enumerate(order)}
+    w, lo = _winner_loser(d)
+    return sum(1 for a, b in zip(w, lo) if a in pos and b in pos and pos[a] > pos[b])
+
+
+def test_kemeny_is_a_local_optimum(log, log_pd):
+    ranking = strength.kemeny_consensus_ranking(log)
+    order = [r.item for r in ranking.orderBy("position").collect()]
+    d = _decided(log_pd)
+    assert sorted(order) == sorted(set(d.lid) | set(d.rid))
+    assert [r.position for r in ranking.orderBy("position").collect()] == list(range(1, len(order) + 1))
+    base = _disagreements(order, d)
+    assert strength.disagreements(log, ranking).first()[0] == base
+    w, lo = _winner_loser(d)
+    beats = Counter(zip(w, lo))
+    for a, b in zip(order, order[1:]):
+        assert beats[(b, a)] <= beats[(a, b)]
+
+
+def test_kemeny_small_matches_brute_force(spark):
+    import itertools
+
+    # Made-up votes with a cycle among three items and a clear bottom item.
+    rows = [(i, a, b, "left") for i, (a, b) in enumerate(
+        [("a", "b")] * 3 + [("b", "c")] * 3 + [("c", "a")] * 2 + [("a", "d"), ("b", "d"), ("c", "d")] * 2
+    )]
+    votes = spark.createDataFrame(rows, "vote_id long, lid string, rid string, voted string")
+    d = pd.DataFrame(rows, columns=["vote_id", "lid", "rid", "voted"])
+    best = min(_disagreements(p, d) for p in itertools.permutations("abcd"))
+    got = [r.item for r in strength.kemeny_consensus_ranking(votes).orderBy("position").collect()]
+    assert _disagreements(got, d) == best
+
+
 def test_kemeny_on_transitive_votes_has_no_disagreement(spark):
     votes = spark.createDataFrame(
         [(1, "a", "b", "left"), (2, "b", "c", "left"), (3, "a", "c", "left"), (4, "c", "d", "left"),
