@@ -56,6 +56,28 @@ def test_doubling_doubles_counts(golden):
     assert rows(R.beaten_from_left(doubled, "a")) == rows(R.beaten_from_left(golden, "a"))
 
 
+def test_null_ids_form_a_group_and_sort_first(spark):
+    votes = spark.createDataFrame(
+        [(None, "x", "left"), (None, "y", None), ("b", "x", "left"), ("b", None, "right"), ("a", "x", None)],
+        "lid string, rid string, voted string",
+    )
+    assert rows(R.top_left_items(votes, 3)) == [(None, 2), ("b", 2), ("a", 1)]
+    assert sorted(rows(R.votes_by_side(votes)), key=str) == sorted(
+        [("left", 2), ("right", 1), (None, 2)], key=str
+    )
+    # NULL never equals an id, and a NULL side never counts as a win.
+    assert rows(R.beaten_from_left(votes, "b")) == [("b", "x", "left")]
+    assert rows(R.head_to_head(votes, ["b", None], ["x", None])) == [("b", "x", "left")]
+
+
+def test_empty_log(spark):
+    empty = spark.createDataFrame([], "lid string, rid string, voted string")
+    assert rows(R.total_votes(empty)) == [(0,)]
+    assert rows(R.top_left_items(empty)) == []
+    assert rows(R.head_to_head_top_k(empty)) == []
+    assert rows(R.beaten_by_leaders(empty)) == []
+
+
 def test_head_to_head_by_list(spark, golden):
     lists = spark.createDataFrame(
         [("x", "left", 1, "a"), ("x", "right", 1, "b"), ("x", "right", 2, None), ("y", "left", 1, "a")],
