@@ -49,8 +49,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def golden(spark):
-    """A small vote table with a repeated vote, both outcomes for one pair, a reversed
-    pair, ids differing only by case, a self-pair and tied counts."""
+    """A small vote table, made up for the tests, with a repeated vote, both outcomes for
+    one pair, a reversed pair, ids differing only by case, a self-pair and tied counts."""
     rows = [
         ("a", "b", "left"),
         ("a", "b", "left"),

@@ -126,6 +126,7 @@ def test_components_match_union_find(log, log_pd):
 
 
 def test_components_keep_isolated_items(spark):
+    # Made-up votes: a self-pair, a missing partner and an undecided vote.
     votes = spark.createDataFrame(
         [("a", "b", "left"), ("c", "c", "right"), ("d", None, "left"), ("b", "e", "tie")],
         "lid string, rid string, voted string",
@@ -135,6 +136,7 @@ def test_components_keep_isolated_items(spark):
 
 
 def test_reachability_breadth_first(spark):
+    # Made-up votes forming a cycle a -> b -> c -> a plus an undecided vote.
     votes = spark.createDataFrame(
         [("a", "b", "left"), ("b", "c", "left"), ("c", "a", "left"), ("d", "a", "left"), ("a", "d", "tie")],
         "lid string, rid string, voted string",

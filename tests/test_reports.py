@@ -57,6 +57,7 @@ def test_doubling_doubles_counts(golden):
 
 
 def test_null_ids_form_a_group_and_sort_first(spark):
+    # Votes with missing ids and sides, made up for the test.
     votes = spark.createDataFrame(
         [(None, "x", "left"), (None, "y", None), ("b", "x", "left"), ("b", None, "right"), ("a", "x", None)],
         "lid string, rid string, voted string",

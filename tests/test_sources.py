@@ -11,7 +11,8 @@ from pairvote.operators import quality
 from pairvote.plans import ingest_jobs, log_jobs
 from pairvote.sources import catalog, sinks, text
 
-# Lines with the strict and lenient parse each should give (None in strict = the job fails).
+# Malformed lines made up for the test, with the strict and lenient parse each should
+# give (None in strict = the job fails).
 MALFORMED = [
     ("a,b,left", ("a", "b", "left"), ("a", "b", "left")),
     ("a,b,left,extra", ("a", "b", "left"), ("a", "b", "left")),
