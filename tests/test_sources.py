@@ -95,6 +95,27 @@ def test_landed_files_keep_every_byte(spark, tmp_path):
     assert problems[("votes/d1/b.csv", 2)] == "blank"
 
 
+def test_large_files_are_read_in_splits(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    # A made-up landed file with a byte-order mark, CRLF ends, a blank line and a last
+    # line without a terminator, plus a small file.
+    body = ["aaaaaaaaaaa,bbbbbbbbbbb,left"] + [f"id{i:09d},x{i % 13:010d},right" for i in range(3000)]
+    big = ("﻿" + "\r\n".join(body[:1500]) + "\r\n\r\n" + "\n".join(body[1500:])).encode()
+    _write_files(root, {"v/big.csv": big, "v/small.csv": b"q,r,left\n", "v/empty.csv": b""})
+    whole = sorted(map(tuple, text.scan_landed_files(spark, root).collect()), key=str)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        blocks = spark.read.text(os.path.join(root, "v", "big.csv")).select("_metadata.file_block_start")
+        assert blocks.distinct().count() > 3
+        got = sorted(map(tuple, text.scan_landed_files(spark, root, whole_file_limit=100).collect()), key=str)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == whole
+    first = [r for r in got if r[0] == "v/big.csv" and r[1] == 1]
+    assert first == [("v/big.csv", 1, "﻿aaaaaaaaaaa,bbbbbbbbbbb,left")]
+    assert len([r for r in got if r[0] == "v/big.csv"]) == 3002
+
+
 def test_text_lines_reader(spark, tmp_path):
     root = str(tmp_path / "plain")
     _write_files(root, {"f.txt": b"a,b,left\r\n\nc,d,right\n"})
