@@ -115,15 +115,17 @@ def list_item_totals(votes: DataFrame, ids: DataFrame) -> DataFrame:
     """(item, appearances, wins) for the ids in ``ids(item)``.
 
     appearances counts each row once even when the item is on both sides; wins adds
-    rows won from the left and rows won from the right.
+    rows won from the left and rows won from the right. Totals are aggregated per item
+    before the join with ``ids``, so a heavily shown item reaches the join as one row.
     """
-    sides = item_sides(votes, "lid", "rid", "voted").join(ids, "item", "left_semi")
+    sides = item_sides(votes, "lid", "rid", "voted").where(F.col("item").isNotNull())
     counted_once = F.col("is_left") | F.col("lid").isNull() | (F.col("lid") != F.col("rid"))
     won = F.when(F.col("is_left"), F.col("voted") == "left").otherwise(F.col("voted") == "right")
-    return sides.groupBy("item").agg(
+    totals = sides.groupBy("item").agg(
         F.sum(_as_long(counted_once)).alias("appearances"),
         F.sum(_as_long(F.coalesce(won, F.lit(False)))).alias("wins"),
     )
+    return totals.join(ids, "item", "left_semi")
 
 
 def item_votes_by_list(votes: DataFrame, lists: DataFrame) -> DataFrame:
@@ -153,9 +155,10 @@ def pick_list_check(votes: DataFrame, lists: DataFrame) -> DataFrame:
     seen = (
         item_sides(votes)
         .where(F.col("item").isNotNull())
-        .select(F.col("item").alias("near_id"), _near_key(F.col("item")).alias("key"))
-        .join(keys, "key", "left_semi")
+        .select(F.col("item").alias("near_id"))
         .distinct()
+        .select("near_id", _near_key(F.col("near_id")).alias("key"))
+        .join(keys, "key", "left_semi")
     )
     entries = lists.withColumn("key", _near_key(F.col("item_id")))
     near = (

@@ -32,14 +32,19 @@ from pairvote.sources import sinks
 UNSAFE_FIELD_PATTERN = "[,\\n\\r]"
 
 
-def export_lines(log: DataFrame) -> DataFrame:
-    """(vote_id, line, safe): each row as ``lid,rid,voted`` with NULL as ``\\N``; ``safe`` is
-    false when a field holds a comma or a line break and the line could not be read back."""
-    fields = [F.coalesce(F.col(c), F.lit(NULL_TOKEN)) for c in ("lid", "rid", "voted")]
+def exportable() -> F.Column:
+    """True when no field holds a comma or a line break, so the row's line reads back unchanged."""
     unsafe = F.lit(False)
     for c in ("lid", "rid", "voted"):
         unsafe = unsafe | F.coalesce(F.col(c).rlike(UNSAFE_FIELD_PATTERN), F.lit(False))
-    return log.select("vote_id", F.concat_ws(",", *fields).alias("line"), (~unsafe).alias("safe"))
+    return ~unsafe
+
+
+def export_lines(log: DataFrame) -> DataFrame:
+    """(vote_id, line, safe): each row as ``lid,rid,voted`` with NULL as ``\\N``, and whether
+    the line can be read back unchanged."""
+    fields = [F.coalesce(F.col(c), F.lit(NULL_TOKEN)) for c in ("lid", "rid", "voted")]
+    return log.select("vote_id", F.concat_ws(",", *fields).alias("line"), exportable().alias("safe"))
 
 
 def export_vote_lines(spark: SparkSession, log: DataFrame, out: str | None = None) -> DataFrame:
@@ -53,8 +58,7 @@ def export_vote_lines(spark: SparkSession, log: DataFrame, out: str | None = Non
     lines.write.mode("errorifexists").parquet(staged)
     written = spark.read.parquet(staged)
     written.where("safe").select("line").write.mode("errorifexists").text(f"{out}/lines")
-    quarantined = written.where(~F.col("safe")).select("vote_id")
-    log.join(quarantined, "vote_id", "left_semi").write.mode("errorifexists").parquet(f"{out}/quarantine")
+    log.where(~exportable()).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return written.where("safe").select("vote_id", "line")
 
 
@@ -100,12 +104,13 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, days) -> Non
     """
     days = sorted(str(d) for d in days)
     keyed = batch.withColumn(_BATCH, utc_day("received_at").cast("string")).where(F.col(_BATCH).isin(days))
+    # Copies collapse first (they are identical rows), so no vote's copies pile up in the join.
+    fields = F.struct(_BATCH, "lid", "rid", "voted", "voted_at", "received_at")
+    rows = keyed.distinct().groupBy("vote_id").agg(F.min(fields).alias("v")).select("vote_id", "v.*")
     stored = _read_or_none(spark, lambda: spark.read.parquet(target))
     if stored is not None:
         others = stored.where(~F.col(_BATCH).cast("string").isin(days)).select("vote_id")
-        keyed = keyed.join(others, "vote_id", "left_anti")
-    fields = F.struct(_BATCH, "lid", "rid", "voted", "voted_at", "received_at")
-    rows = keyed.groupBy("vote_id").agg(F.min(fields).alias("v")).select("vote_id", "v.*")
+        rows = rows.join(others, "vote_id", "left_anti")
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
