@@ -168,9 +168,14 @@ def head_to_head_by_list(votes: DataFrame, lists: DataFrame) -> DataFrame:
     side gives no rows. Rows are ordered by list, then lid and rid descending, voted ascending.
     """
     entries = lists.where(F.col("item_id").isNotNull()).select("list_name", "side", "item_id").distinct()
+    # Lists name popular items, so a shuffle join would pile their votes into a few tasks:
+    # the lists are counted and broadcast when that count allows.
+    bound = entries.count()
+    entries = _bounded_broadcast(entries, bound)
     left = entries.where(F.col("side") == "left").select("list_name", F.col("item_id").alias("lid"))
     right = entries.where(F.col("side") == "right").select("list_name", F.col("item_id").alias("rid"))
-    candidates = votes.select(*VOTE_COLUMNS).join(left.select("lid").distinct(), "lid", "left_semi")
+    candidates = votes.select(*VOTE_COLUMNS).join(_bounded_broadcast(left.select("lid").distinct(), bound), "lid",
+                                                   "left_semi")
     matched = (
         candidates.join(left, "lid")
         .join(right, ["list_name", "rid"])
