@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pairvote.functions.votes import decided_votes, loser, winner
 from pairvote.operators.pairs import rank_by_value
-from pairvote.session import ensure_checkpoint_dir
+from pairvote.session import ensure_checkpoint_dir, materialize
 
 DAMPING = 0.85
 # PageRank stops when the L1 change of the rank vector falls below this.
@@ -108,7 +108,7 @@ def comparison_components(votes: DataFrame, max_rounds: int = 100) -> DataFrame:
     both_ways = links.select(F.col("u").alias("a"), F.col("v").alias("b")).union(
         links.select(F.col("v").alias("a"), F.col("u").alias("b"))
     ).checkpoint(eager=True)
-    labels = nodes.select("item", F.col("item").alias("label")).checkpoint(eager=True)
+    labels = materialize(nodes.select("item", F.col("item").alias("label")), "component-labels")
     for round_no in range(1, max_rounds + 1):
         offered = both_ways.join(labels.select(F.col("item").alias("a"), "label"), "a").select(
             F.col("b").alias("item"), "label"
@@ -118,7 +118,8 @@ def comparison_components(votes: DataFrame, max_rounds: int = 100) -> DataFrame:
         jumped = spread.join(hop, "label", "left").select(
             "item", F.least(F.col("label"), F.coalesce("label2", F.col("label"))).alias("label")
         )
-        jumped = jumped.checkpoint(eager=True)
+        # A round reads the labels three times; writing them out keeps size estimates flat.
+        jumped = materialize(jumped, "component-labels")
         changed = jumped.join(labels.select("item", F.col("label").alias("old")), "item").where(
             F.col("label") != F.col("old")
         ).limit(1).count()

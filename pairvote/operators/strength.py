@@ -20,9 +20,9 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairvote.functions.votes import decided_votes, loser, winner
+from pairvote.functions.votes import decided_votes, loser, utc_day, week_monday, winner
 from pairvote.operators.quality import one_per_vote
-from pairvote.session import ensure_checkpoint_dir
+from pairvote.session import ensure_checkpoint_dir, materialize
 
 # Solver settings: tight enough that strengths settle well inside 1e-3 relative.
 SOLVER_TOL = 1e-12
@@ -156,11 +156,12 @@ def kemeny_consensus_ranking(votes: DataFrame, max_rounds: int = 500) -> DataFra
     strengths = fit_strengths(votes).strengths
     order = Window.orderBy(F.col("strength").desc(), F.col("item").asc())
     ranking = strengths.select("item", F.row_number().over(order).cast("int").alias("position"), "strength")
-    ranking = ranking.checkpoint(eager=True)
-    wins = pair_wins(votes).checkpoint(eager=True)
+    ranking = materialize(ranking, "ranking")
+    wins = materialize(pair_wins(votes), "pair-wins")
     still = 0
     for round_no in range(max_rounds):
-        moved = _swap_round(ranking, wins, round_no % 2).checkpoint(eager=True)
+        # A round reads the ranking three times; writing it out keeps estimates from compounding.
+        moved = materialize(_swap_round(ranking, wins, round_no % 2), "ranking")
         changed = moved.join(ranking.select("item", F.col("position").alias("old")), "item").where(
             F.col("position") != F.col("old")
         ).limit(1).count()
@@ -171,6 +172,62 @@ def kemeny_consensus_ranking(votes: DataFrame, max_rounds: int = 500) -> DataFra
     return ranking
 
 
+# Elo constants: starting rating, update factor and the rating difference that means 10:1 odds.
+ELO_START = 1500.0
+ELO_K = 32.0
+ELO_SCALE = 400.0
+
+
+def elo_period_ratings(log: DataFrame, period: str = "week") -> DataFrame:
+    """(item, rating, games): Elo ratings applied one rating period (UTC ``day`` or ``week``) at a time.
+
+    Decided votes between different items count once per vote_id. Within a period every
+    vote uses the ratings at the start of the period, and each item's changes are summed:
+    a win adds K * (1 - e) and a loss subtracts the same amount, with
+    e = 1 / (1 + 10^((r_loser - r_winner) / 400)). Votes are first counted per
+    (period, winner, loser), so each period is one join and one aggregate over item
+    pairs, spread over all items instead of replayed one vote at a time.
+    """
+    spark = log.sparkSession
+    ensure_checkpoint_dir(spark)
+    decided = one_per_vote(decided_votes(log).select("vote_id", "lid", "rid", "voted", "voted_at"))
+    day = utc_day("voted_at")
+    start = week_monday(day) if period == "week" else day
+    games = (
+        decided.groupBy(start.alias("period"), winner().alias("w"), loser().alias("l"))
+        .agg(F.count(F.lit(1)).cast("double").alias("n"))
+        .checkpoint(eager=True)
+    )
+    items = games.select(F.col("w").alias("item")).union(games.select(F.col("l").alias("item"))).distinct()
+    ratings = items.select("item", F.lit(ELO_START).alias("rating"), F.lit(0).cast("long").alias("games"))
+    ratings = materialize(ratings, "elo-ratings")
+    periods = [r.period for r in games.select("period").distinct().orderBy("period").collect()]
+    for p in periods:
+        batch = games.where(F.col("period") == F.lit(p))
+        rw = ratings.select(F.col("item").alias("w"), F.col("rating").alias("rw"))
+        rl = ratings.select(F.col("item").alias("l"), F.col("rating").alias("rl"))
+        scored = batch.join(rw, "w").join(rl, "l")
+        expected = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (F.col("rl") - F.col("rw")) / F.lit(ELO_SCALE)))
+        change = F.col("n") * F.lit(ELO_K) * (F.lit(1.0) - expected)
+        moves = scored.select(
+            F.inline(
+                F.array(
+                    F.struct(F.col("w").alias("item"), change.alias("d"), F.col("n").alias("g")),
+                    F.struct(F.col("l").alias("item"), (-change).alias("d"), F.col("n").alias("g")),
+                )
+            )
+        ).groupBy("item").agg(F.sum("d").alias("d"), F.sum("g").cast("long").alias("g"))
+        ratings = ratings.join(moves, "item", "left").select(
+            "item",
+            (F.col("rating") + F.coalesce("d", F.lit(0.0))).alias("rating"),
+            (F.col("games") + F.coalesce("g", F.lit(0).cast("long"))).alias("games"),
+        )
+        # Each period reads the previous ratings three times: writing them out keeps the
+        # plan and its size estimates from compounding period after period.
+        ratings = materialize(ratings, "elo-ratings")
+    return ratings
+
+
 # Votes cast before this instant (UTC) train the predictor; later ones are scored.
 PREDICT_SPLIT_MICROS = 1_483_228_800_000_000  # 2017-01-01T00:00:00Z
 

@@ -26,6 +26,10 @@ def predict_vote_winner(spark: SparkSession, folder: str) -> DataFrame:
     return strength.predict_vote_winner(log, work_dir(spark, "winner-model"))
 
 
+def elo_weekly_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return strength.elo_period_ratings(T.vote_log(spark, folder, ("vote_id", "lid", "rid", "voted", "voted_at")), "week")
+
+
 def pagerank_on_wins(spark: SparkSession, folder: str) -> DataFrame:
     return graph.pagerank_on_wins(T.votes(spark, folder))
 

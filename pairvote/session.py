@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -49,6 +49,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/rdd-checkpoints")
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared root and read it back.
+
+    This cuts the lineage like ``checkpoint()``, and the planner then sizes the result
+    from the written files instead of carrying estimates forward, which matters in loops
+    that join a result with itself round after round.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique table or view name."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

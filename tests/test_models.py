@@ -302,6 +302,31 @@ def test_kemeny_small_matches_brute_force(spark):
     assert _disagreements(got, d) == best
 
 
+def test_elo_periods_match_a_replay(spark, sf_small):
+    log = T.vote_log(spark, sf_small)
+    got = {r.item: (r.rating, r.games) for r in strength.elo_period_ratings(log, "week").collect()}
+    d = _decided(pd.read_parquet(os.path.join(sf_small, "pair_votes.parquet")), once=True).copy()
+    w, lo = _winner_loser(d)
+    d["w"], d["l"] = w, lo
+    day = pd.to_datetime(d.voted_at, utc=True).dt.floor("D")
+    d["week"] = day - pd.to_timedelta(day.dt.weekday, unit="D")
+    rating, games = defaultdict(lambda: 1500.0), Counter()
+    for _, week in sorted(d.groupby("week"), key=lambda t: t[0]):
+        change = Counter()
+        for a, b in zip(week.w, week.l):
+            e = 1 / (1 + 10 ** ((rating[b] - rating[a]) / 400))
+            change[a] += 32 * (1 - e)
+            change[b] -= 32 * (1 - e)
+            games[a] += 1
+            games[b] += 1
+        for item in set(week.w) | set(week.l):
+            rating[item] += change[item]
+    assert set(got) == set(games)
+    for item, (r, g) in got.items():
+        assert g == games[item]
+        assert r == pytest.approx(rating[item], abs=1e-6)
+
+
 def test_kemeny_on_transitive_votes_has_no_disagreement(spark):
     votes = spark.createDataFrame(
         [(1, "a", "b", "left"), (2, "b", "c", "left"), (3, "a", "c", "left"), (4, "c", "d", "left"),
