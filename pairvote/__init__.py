@@ -1,4 +1,4 @@
-"""pairvote: reports and pipelines over logs of pairwise preference votes, on Spark.
+"""pairvote: reports and data jobs over logs of pairwise preference votes, on Spark.
 
 Each vote names an item shown on the left (``lid``), one shown on the right (``rid``)
 and the side that won (``voted``). Every operator here is a function from DataFrames

@@ -6,10 +6,10 @@ constant ``NAME_SQL``; both run over the sf0.01 tables.
 
 import pytest
 
-from pairvote.plans import analytics, building_blocks, models, pipelines, reports
+from pairvote.plans import analytics, building_blocks, models, write_jobs, reports
 from sql_reference import assert_same_rows, duck_rows
 
-MODULES = (reports, analytics, models, pipelines, building_blocks)
+MODULES = (reports, analytics, models, write_jobs, building_blocks)
 
 
 def _pairs():
