@@ -116,6 +116,14 @@ def test_large_files_are_read_in_splits(spark, tmp_path):
     assert len([r for r in got if r[0] == "v/big.csv"]) == 3002
 
 
+def test_awkward_file_names_are_kept(spark, tmp_path):
+    root = str(tmp_path / "land ing")
+    _write_files(root, {"d x/a+b c%d.csv": b"q,r,left\n"})
+    whole = text.scan_landed_files(spark, root).collect()
+    split = text.scan_landed_files(spark, root, whole_file_limit=0).collect()
+    assert [r.file_name for r in whole] == [r.file_name for r in split] == ["d x/a+b c%d.csv"]
+
+
 def test_text_lines_reader(spark, tmp_path):
     root = str(tmp_path / "plain")
     _write_files(root, {"f.txt": b"a,b,left\r\n\nc,d,right\n"})
