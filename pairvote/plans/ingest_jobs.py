@@ -36,22 +36,52 @@ def _numbered(df: DataFrame, display: int, template: str, cols, order) -> DataFr
     return lines.select(F.lit(display).alias("display"), "seq", "line")
 
 
+class Leaders:
+    """The ``k`` most shown ids of each side, computed once and fetched (k rows per side).
+
+    The later displays reuse them as literals: the beaten lists and the head-to-head
+    then filter the votes with predicates that reach the Parquet scan, instead of
+    aggregating the whole log again for each display.
+    """
+
+    def __init__(self, votes: DataFrame, k: int):
+        spark = votes.sparkSession
+        left = R.top_left_items(votes, k).collect()
+        right = R.top_right_items(votes, k).collect()
+        self.left = spark.createDataFrame(left, "lid string, count long")
+        self.right = spark.createDataFrame(right, "rid string, count long")
+        self.left_ids = [r.lid for r in left]
+        self.right_ids = [r.rid for r in right]
+
+    def left_at(self, rank: int):
+        return self.left_ids[rank - 1] if len(self.left_ids) >= rank else None
+
+    def right_at(self, rank: int):
+        return self.right_ids[rank - 1] if len(self.right_ids) >= rank else None
+
+
 def text_displays(votes: DataFrame, k: int = 10) -> DataFrame:
-    """(display, seq, line) for the seven displays over ``votes(lid, rid, voted)``."""
+    """(display, seq, line) for the seven displays over ``votes(lid, rid, voted)``.
+
+    Displays 5 and 6 follow the second most shown left id and the most shown right id;
+    display 7 is the head-to-head between the two top-``k`` lists.
+    """
+    top = Leaders(votes, k)
     outcome = R.outcome_order()
     parts = [
         _numbered(R.total_votes(votes), 1, fmt.TOTAL_TEMPLATE, ["count"], [F.col("count")]),
         _numbered(R.votes_by_side(votes), 2, fmt.SIDE_COUNT_TEMPLATE, ["voted", "count"],
                   [F.col("voted").asc_nulls_first()]),
-        _numbered(R.top_left_items(votes, k), 3, fmt.LEFT_COUNT_TEMPLATE, ["lid", "count"],
+        _numbered(top.left, 3, fmt.LEFT_COUNT_TEMPLATE, ["lid", "count"],
                   [F.col("count").desc(), F.col("lid").asc_nulls_first()]),
-        _numbered(R.top_right_items(votes, k), 4, fmt.RIGHT_COUNT_TEMPLATE, ["rid", "count"],
+        _numbered(top.right, 4, fmt.RIGHT_COUNT_TEMPLATE, ["rid", "count"],
                   [F.col("count").desc(), F.col("rid").asc_nulls_first()]),
-        _numbered(R.beaten_by_leader(votes, "left", 2, k), 5, fmt.OUTCOME_TEMPLATE, R.VOTE_COLUMNS,
+        _numbered(R.beaten_from_left(votes, top.left_at(2), k), 5, fmt.OUTCOME_TEMPLATE, R.VOTE_COLUMNS,
                   [F.col("rid").desc_nulls_last()]),
-        _numbered(R.beaten_by_leader(votes, "right", 1, k), 6, fmt.OUTCOME_TEMPLATE, R.VOTE_COLUMNS,
+        _numbered(R.beaten_from_right(votes, top.right_at(1), k), 6, fmt.OUTCOME_TEMPLATE, R.VOTE_COLUMNS,
                   [F.col("lid").desc_nulls_last()]),
-        _numbered(R.head_to_head_top_k(votes, k), 7, fmt.OUTCOME_TEMPLATE, R.VOTE_COLUMNS, outcome),
+        _numbered(R.head_to_head(votes, top.left_ids, top.right_ids), 7, fmt.OUTCOME_TEMPLATE, R.VOTE_COLUMNS,
+                  outcome),
     ]
     out = parts[0]
     for part in parts[1:]:
@@ -103,13 +133,14 @@ def _display(df: DataFrame, display: int, order=None) -> DataFrame:
 def table_displays(votes: DataFrame, k: int = 10, sample: int = 10) -> DataFrame:
     """(display, seq, lid, rid, voted, count) for the six table-path displays."""
     sampled = sinks.preview_rows(votes.select(*R.VOTE_COLUMNS), sample)
+    top = Leaders(votes, k)
     parts = [
         _display(sampled.withColumn("_pos", F.monotonically_increasing_id()), 1, [F.col("_pos")]),
         _display(R.total_votes(votes), 2),
-        _display(R.top_left_items(votes, k), 3, [F.col("count").desc(), F.col("lid").asc_nulls_first()]),
-        _display(R.top_right_items(votes, k), 4, [F.col("count").desc(), F.col("rid").asc_nulls_first()]),
-        _display(R.beaten_by_leader(votes, "left", 2, k), 5, [F.col("rid").desc_nulls_last()]),
-        _display(R.beaten_by_leader(votes, "right", 1, k), 6, [F.col("lid").desc_nulls_last()]),
+        _display(top.left, 3, [F.col("count").desc(), F.col("lid").asc_nulls_first()]),
+        _display(top.right, 4, [F.col("count").desc(), F.col("rid").asc_nulls_first()]),
+        _display(R.beaten_from_left(votes, top.left_at(2), k), 5, [F.col("rid").desc_nulls_last()]),
+        _display(R.beaten_from_right(votes, top.right_at(1), k), 6, [F.col("lid").desc_nulls_last()]),
     ]
     out = parts[0]
     for part in parts[1:]:
