@@ -78,7 +78,11 @@ def fit_strengths(votes: DataFrame, prior_precision: float = 1.0) -> StrengthMod
         # +1 for the left item, -1 for the right one.
         return SparseVector(n, sorted([(i, 1.0), (j, -1.0)]))
 
-    data = rows.select(difference("li", "ri").alias("features"), "label", "weight")
+    # Each solver iteration is one job over every partition of the training rows; one
+    # partition per task slot keeps that fixed cost down without limiting parallelism.
+    data = rows.select(difference("li", "ri").alias("features"), "label", "weight").coalesce(
+        votes.sparkSession.sparkContext.defaultParallelism
+    )
     total = weights.agg(F.sum("weight")).first()[0] or 0.0
     regression = LogisticRegression(
         featuresCol="features",
