@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from pairvote.functions.votes import decided_votes, fold_ascii_case, is_decided, item_sides
 from pairvote.operators.relational import top_k
 
+# Largest id list joined with a broadcast hint.
+BROADCAST_LIMIT = 100_000
+
 
 def _as_long(cond) -> F.Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("long")
@@ -115,17 +118,26 @@ def list_item_totals(votes: DataFrame, ids: DataFrame) -> DataFrame:
     """(item, appearances, wins) for the ids in ``ids(item)``.
 
     appearances counts each row once even when the item is on both sides; wins adds
-    rows won from the left and rows won from the right. Totals are aggregated per item
-    before the join with ``ids``, so a heavily shown item reaches the join as one row.
+    rows won from the left and rows won from the right.
+
+    The ids are counted first. Within ``BROADCAST_LIMIT`` they are broadcast and the
+    votes are narrowed to them before aggregating (no shuffle of the votes, so a heavily
+    shown id stays spread over its tasks); beyond it, all items are aggregated first and
+    then joined, so a heavily shown id reaches the join as one row.
     """
     sides = item_sides(votes, "lid", "rid", "voted").where(F.col("item").isNotNull())
     counted_once = F.col("is_left") | F.col("lid").isNull() | (F.col("lid") != F.col("rid"))
     won = F.when(F.col("is_left"), F.col("voted") == "left").otherwise(F.col("voted") == "right")
-    totals = sides.groupBy("item").agg(
-        F.sum(_as_long(counted_once)).alias("appearances"),
-        F.sum(_as_long(F.coalesce(won, F.lit(False)))).alias("wins"),
-    )
-    return totals.join(ids, "item", "left_semi")
+
+    def totals(df):
+        return df.groupBy("item").agg(
+            F.sum(_as_long(counted_once)).alias("appearances"),
+            F.sum(_as_long(F.coalesce(won, F.lit(False)))).alias("wins"),
+        )
+
+    if ids.count() <= BROADCAST_LIMIT:
+        return totals(sides.join(F.broadcast(ids), "item", "left_semi"))
+    return totals(sides).join(ids, "item", "left_semi")
 
 
 def item_votes_by_list(votes: DataFrame, lists: DataFrame) -> DataFrame:
@@ -152,14 +164,15 @@ def pick_list_check(votes: DataFrame, lists: DataFrame) -> DataFrame:
     ids = lists.where(F.col("item_id").isNotNull()).select(F.col("item_id").alias("item")).distinct()
     totals = list_item_totals(votes, ids).select("item", F.col("appearances").alias("exact_votes"))
     keys = ids.select(_near_key(F.col("item")).alias("key")).distinct()
-    seen = (
-        item_sides(votes)
-        .where(F.col("item").isNotNull())
-        .select(F.col("item").alias("near_id"))
-        .distinct()
-        .select("near_id", _near_key(F.col("near_id")).alias("key"))
-        .join(keys, "key", "left_semi")
+    shown = item_sides(votes).where(F.col("item").isNotNull()).select(
+        F.col("item").alias("near_id"), _near_key(F.col("item")).alias("key")
     )
+    # As for the totals: narrow to the few list keys through a broadcast when the count
+    # allows, otherwise deduplicate the ids before the join.
+    if keys.count() <= BROADCAST_LIMIT:
+        seen = shown.join(F.broadcast(keys), "key", "left_semi").distinct()
+    else:
+        seen = shown.distinct().join(keys, "key", "left_semi")
     entries = lists.withColumn("key", _near_key(F.col("item_id")))
     near = (
         entries.join(seen, "key")

@@ -59,6 +59,21 @@ def test_per_item_reports_aggregate_before_the_shuffle(votes):
     assert plan.index("partial_sum") > plan.index("Exchange")
 
 
+def test_list_reports_agree_on_both_join_paths(spark, sf_small, votes, monkeypatch):
+    lists = T.pick_lists(spark, sf_small)
+
+    def collect():
+        by_list = sorted(map(tuple, items.item_votes_by_list(votes, lists).collect()), key=str)
+        check = sorted(map(tuple, items.pick_list_check(votes, lists).collect()), key=str)
+        return by_list, check
+
+    broadcast = collect()
+    plan = _plan(items.item_votes_by_list(votes, lists))
+    assert "BroadcastHashJoin" in plan
+    monkeypatch.setattr(items, "BROADCAST_LIMIT", 0)
+    assert collect() == broadcast
+
+
 def test_daily_leader_needs_no_window(spark, sf_small):
     log = T.vote_log(spark, sf_small, ("lid", "voted_at"))
     plan = _plan(timeline.daily_leader(log))
