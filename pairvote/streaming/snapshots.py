@@ -29,11 +29,15 @@ def last_epoch(spark: SparkSession, table: str) -> int | None:
     return epochs[-1] if epochs else None
 
 
+def write_commit(spark: SparkSession, table: str, epoch: int) -> None:
+    """Mark batch ``epoch`` as committed for ``table`` (one small JSON row)."""
+    spark.createDataFrame([(epoch,)], "epoch long").coalesce(1).write.mode("append").json(f"{table}/{_COMMITS}")
+
+
 def write_snapshot(df: DataFrame, table: str, epoch: int) -> None:
     """Write ``df`` as the table's version for batch ``epoch`` and commit it."""
     df.write.mode("overwrite").parquet(f"{table}/epoch={epoch}")
-    spark = df.sparkSession
-    spark.createDataFrame([(epoch,)], "epoch long").coalesce(1).write.mode("append").json(f"{table}/{_COMMITS}")
+    write_commit(df.sparkSession, table, epoch)
 
 
 def latest_snapshot(spark: SparkSession, table: str, schema: str) -> DataFrame:
