@@ -30,7 +30,7 @@ def item_appearances(votes: DataFrame) -> DataFrame:
     sides = item_sides(votes).where(F.col("item").isNotNull())
     return (
         sides.groupBy("item")
-        .agg(F.sum(_as_long(F.col("is_left"))).alias("left_count"), F.count(F.lit(1)).alias("total"))
+        .agg(F.count_if(F.col("is_left")).alias("left_count"), F.count(F.lit(1)).alias("total"))
         .select("item", "left_count", (F.col("total") - F.col("left_count")).alias("right_count"), "total")
     )
 
@@ -73,10 +73,10 @@ def item_side_win_rates(votes: DataFrame) -> DataFrame:
     sides = item_sides(decided_votes(votes), "voted")
     won = F.when(F.col("is_left"), F.col("voted") == "left").otherwise(F.col("voted") == "right")
     agg = sides.groupBy("item").agg(
-        F.sum(_as_long(F.col("is_left"))).alias("left_votes"),
-        F.sum(_as_long(F.col("is_left") & won)).alias("left_wins"),
-        F.sum(_as_long(~F.col("is_left"))).alias("right_votes"),
-        F.sum(_as_long(~F.col("is_left") & won)).alias("right_wins"),
+        F.count_if(F.col("is_left")).alias("left_votes"),
+        F.count_if(F.col("is_left") & won).alias("left_wins"),
+        F.count_if(~F.col("is_left")).alias("right_votes"),
+        F.count_if(~F.col("is_left") & won).alias("right_wins"),
     )
     return agg.select(
         "item",
@@ -104,8 +104,8 @@ def distinct_items(votes: DataFrame) -> DataFrame:
         .agg(F.max(F.col("is_left")).alias("on_left"), F.min(F.col("is_left")).alias("only_left"))
     )
     return per_item.agg(
-        F.sum(_as_long(F.col("on_left"))).alias("left_items"),
-        F.sum(_as_long(~F.col("only_left"))).alias("right_items"),
+        F.count_if(F.col("on_left")).alias("left_items"),
+        F.count_if(~F.col("only_left")).alias("right_items"),
         F.count(F.lit(1)).alias("items"),
     ).select(
         F.coalesce("left_items", F.lit(0).cast("long")).alias("left_items"),
@@ -131,8 +131,8 @@ def list_item_totals(votes: DataFrame, ids: DataFrame) -> DataFrame:
 
     def totals(df):
         return df.groupBy("item").agg(
-            F.sum(_as_long(counted_once)).alias("appearances"),
-            F.sum(_as_long(F.coalesce(won, F.lit(False)))).alias("wins"),
+            F.count_if(counted_once).alias("appearances"),
+            F.count_if(F.coalesce(won, F.lit(False))).alias("wins"),
         )
 
     if ids.count() <= BROADCAST_LIMIT:

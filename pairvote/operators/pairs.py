@@ -15,17 +15,13 @@ from pairvote.operators.items import item_appearances
 from pairvote.session import ensure_checkpoint_dir
 
 
-def _as_long(cond) -> F.Column:
-    return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("long")
-
-
 def pair_matchups(votes: DataFrame) -> DataFrame:
     """(item_a, item_b, votes, wins_a, wins_b) per unordered pair of different items with a decided vote."""
     decided = decided_votes(votes).select(
         F.least("lid", "rid").alias("item_a"), F.greatest("lid", "rid").alias("item_b"), winner().alias("winner")
     )
     agg = decided.groupBy("item_a", "item_b").agg(
-        F.count(F.lit(1)).alias("votes"), F.sum(_as_long(F.col("winner") == F.col("item_a"))).alias("wins_a")
+        F.count(F.lit(1)).alias("votes"), F.count_if(F.col("winner") == F.col("item_a")).alias("wins_a")
     )
     return agg.select("item_a", "item_b", "votes", "wins_a", (F.col("votes") - F.col("wins_a")).alias("wins_b"))
 
@@ -56,8 +52,8 @@ def contested_pairs(votes: DataFrame) -> DataFrame:
     """(lid, rid, left_wins, right_wins) for ordered pairs with both outcomes among decided votes."""
     rows = votes.where(F.col("lid").isNotNull() & F.col("rid").isNotNull() & is_decided())
     agg = rows.groupBy("lid", "rid").agg(
-        F.sum(_as_long(F.col("voted") == "left")).alias("left_wins"),
-        F.sum(_as_long(F.col("voted") == "right")).alias("right_wins"),
+        F.count_if(F.col("voted") == "left").alias("left_wins"),
+        F.count_if(F.col("voted") == "right").alias("right_wins"),
     )
     return agg.where((F.col("left_wins") > 0) & (F.col("right_wins") > 0))
 
@@ -67,7 +63,7 @@ def reversed_pairs(votes: DataFrame) -> DataFrame:
     rows = votes.where(F.col("lid").isNotNull() & F.col("rid").isNotNull() & (F.col("lid") != F.col("rid")))
     a, b = F.least("lid", "rid"), F.greatest("lid", "rid")
     agg = rows.groupBy(a.alias("a"), b.alias("b")).agg(
-        F.sum(_as_long(F.col("lid") == a)).alias("forward"), F.count(F.lit(1)).alias("n")
+        F.count_if(F.col("lid") == a).alias("forward"), F.count(F.lit(1)).alias("n")
     )
     both = agg.where((F.col("forward") > 0) & (F.col("forward") < F.col("n")))
     orientations = F.array(
@@ -94,7 +90,7 @@ def beaten_opponents_count(votes: DataFrame) -> DataFrame:
         .agg(F.max("won").alias("beat"), F.min("won").alias("never_lost"))
     )
     return per_opponent.groupBy("item").agg(
-        F.sum(_as_long(F.col("beat"))).alias("beaten"), F.sum(_as_long(~F.col("never_lost"))).alias("beaten_by")
+        F.count_if(F.col("beat")).alias("beaten"), F.count_if(~F.col("never_lost")).alias("beaten_by")
     )
 
 
@@ -119,9 +115,9 @@ def copeland_scores(votes: DataFrame) -> DataFrame:
         F.struct(F.col("item_b").alias("item"), (-outcome_a).alias("o")),
     )
     per_item = m.select(F.inline(views)).groupBy("item").agg(
-        F.sum(_as_long(F.col("o") > 0)).alias("majority_wins"),
-        F.sum(_as_long(F.col("o") < 0)).alias("majority_losses"),
-        F.sum(_as_long(F.col("o") == 0)).alias("draws"),
+        F.count_if(F.col("o") > 0).alias("majority_wins"),
+        F.count_if(F.col("o") < 0).alias("majority_losses"),
+        F.count_if(F.col("o") == 0).alias("draws"),
     )
     scored = per_item.withColumn("score", F.col("majority_wins") - F.col("majority_losses"))
     return rank_by_value(scored, "score").select(

@@ -30,10 +30,6 @@ from pairvote.functions.votes import (
 LATE_AFTER_SECONDS = 3600
 
 
-def _as_long(cond) -> F.Column:
-    return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("long")
-
-
 def one_per_vote(log: DataFrame) -> DataFrame:
     """Drop redelivered copies: one row per vote_id.
 
@@ -48,12 +44,12 @@ def vote_log_quality(log: DataFrame) -> DataFrame:
     delay = seconds_between("voted_at", "received_at")
     per_vote = log.groupBy("vote_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(_as_long(F.col("lid").isNull())).alias("null_lid"),
-        F.sum(_as_long(F.col("rid").isNull())).alias("null_rid"),
-        F.sum(_as_long(~F.coalesce(F.col("voted").isin("left", "right"), F.lit(False)))).alias("odd_side"),
-        F.sum(_as_long(F.coalesce(F.col("lid") == F.col("rid"), F.lit(False)))).alias("self_pairs"),
-        F.sum(_as_long(delay > LATE_AFTER_SECONDS)).alias("late"),
-        F.sum(_as_long(F.col("received_at") < F.col("voted_at"))).alias("early"),
+        F.count_if(F.col("lid").isNull()).alias("null_lid"),
+        F.count_if(F.col("rid").isNull()).alias("null_rid"),
+        F.count_if(~F.coalesce(F.col("voted").isin("left", "right"), F.lit(False))).alias("odd_side"),
+        F.count_if(F.coalesce(F.col("lid") == F.col("rid"), F.lit(False))).alias("self_pairs"),
+        F.count_if(delay > LATE_AFTER_SECONDS).alias("late"),
+        F.count_if(F.col("received_at") < F.col("voted_at")).alias("early"),
     )
     total = per_vote.agg(
         F.sum("rows").alias("rows"),
@@ -75,7 +71,7 @@ def late_votes_by_day(log: DataFrame) -> DataFrame:
     delay = seconds_between("voted_at", "received_at")
     return votes.groupBy(utc_day("voted_at").alias("day")).agg(
         F.count(F.lit(1)).alias("votes"),
-        F.sum(_as_long(delay > LATE_AFTER_SECONDS)).alias("late"),
+        F.count_if(delay > LATE_AFTER_SECONDS).alias("late"),
         F.max(delay).alias("max_delay_seconds"),
     )
 
@@ -110,8 +106,8 @@ def malformed_ids(votes: DataFrame) -> DataFrame:
     """(id, as_left, as_right) for non-NULL id values that are not well-formed item ids."""
     sides = item_sides(votes).where(F.col("item").isNotNull() & ~well_formed_id("item"))
     return sides.groupBy(F.col("item").alias("id")).agg(
-        F.sum(_as_long(F.col("is_left"))).alias("as_left"),
-        F.sum(_as_long(~F.col("is_left"))).alias("as_right"),
+        F.count_if(F.col("is_left")).alias("as_left"),
+        F.count_if(~F.col("is_left")).alias("as_right"),
     )
 
 
@@ -189,7 +185,7 @@ def votes_by_collector_day(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     return per_file.groupBy("collector", "vote_date").agg(
         F.count(F.lit(1)).alias("files"),
-        F.sum(_as_long(F.col("lines") == 0)).alias("empty_files"),
+        F.count_if(F.col("lines") == 0).alias("empty_files"),
         F.sum("lines").alias("lines"),
         F.max("landed_at").alias("last_landed_at"),
     )

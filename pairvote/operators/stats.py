@@ -20,10 +20,6 @@ from pairvote.operators.quality import one_per_vote
 UPSET_MIN_PRIOR = 20
 
 
-def _as_long(cond) -> F.Column:
-    return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("long")
-
-
 def _normal_test(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         n = pdf["n"].astype("float64")
@@ -43,7 +39,7 @@ def side_bias_test(log: DataFrame) -> DataFrame:
     """
     decided = one_per_vote(decided_votes(log).select("vote_id", "voted"))
     counts = decided.agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(_as_long(F.col("voted") == "left")), F.lit(0)).alias("left_wins")
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.count_if(F.col("voted") == "left"), F.lit(0)).alias("left_wins")
     )
     return counts.mapInPandas(_normal_test, "n long, left_wins long, left_share double, z double, p_value double")
 

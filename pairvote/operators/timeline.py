@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from pairvote.functions.votes import item_sides, utc_day, utc_hour, week_monday
 
 
-def _as_long(cond) -> F.Column:
-    return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("long")
-
-
 def _share(num: str, other: str) -> F.Column:
     den = F.col(num) + F.col(other)
     return F.when(den > 0, F.col(num) / den).otherwise(F.lit(None).cast("double"))
@@ -26,8 +22,8 @@ def _share(num: str, other: str) -> F.Column:
 def daily_votes_by_side(log: DataFrame) -> DataFrame:
     """(day, left, right, other, total, left_share) per UTC day of voted_at."""
     agg = log.groupBy(utc_day("voted_at").alias("day")).agg(
-        F.sum(_as_long(F.col("voted") == "left")).alias("left"),
-        F.sum(_as_long(F.col("voted") == "right")).alias("right"),
+        F.count_if(F.col("voted") == "left").alias("left"),
+        F.count_if(F.col("voted") == "right").alias("right"),
         F.count(F.lit(1)).alias("total"),
     )
     return agg.select(
@@ -44,8 +40,8 @@ def votes_per_hour_of_day(log: DataFrame) -> DataFrame:
     """(hour, votes, left, right, left_share) per UTC hour of the day, over the whole log."""
     agg = log.groupBy(utc_hour("voted_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("votes"),
-        F.sum(_as_long(F.col("voted") == "left")).alias("left"),
-        F.sum(_as_long(F.col("voted") == "right")).alias("right"),
+        F.count_if(F.col("voted") == "left").alias("left"),
+        F.count_if(F.col("voted") == "right").alias("right"),
     )
     return agg.select("hour", "votes", "left", "right", _share("left", "right").alias("left_share"))
 
