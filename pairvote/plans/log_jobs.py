@@ -28,6 +28,8 @@ from pairvote.operators.quality import one_per_vote
 from pairvote.session import work_dir
 from pairvote.sources import sinks
 
+# Largest landing manifest (files) joined with a broadcast hint.
+MANIFEST_BROADCAST_LIMIT = 1_000_000
 # Characters that cannot appear inside an exported field: the separator and line breaks.
 UNSAFE_FIELD_PATTERN = "[,\\n\\r]"
 
@@ -157,6 +159,10 @@ def landing_days(files: DataFrame) -> list[dt.date]:
 def stage_landed_votes(lines: DataFrame, files: DataFrame, path: str) -> None:
     """Parse every landed line once and store it by vote_date with its file's landing day."""
     tagged = files.select("file_name", "vote_date", utc_day("landed_at").alias("landed_day"))
+    # One file may hold a large share of the lines: the manifest (one row per file) is
+    # broadcast when its row count allows, so no file's lines are shuffled together.
+    if tagged.count() <= MANIFEST_BROADCAST_LIMIT:
+        tagged = F.broadcast(tagged)
     rows = parse_lenient_lines(lines).join(tagged, "file_name")
     rows.write.mode("overwrite").partitionBy("vote_date").parquet(path)
 
