@@ -135,6 +135,16 @@ def test_components_keep_isolated_items(spark):
     assert got == {"a": ("a", 3), "b": ("a", 3), "e": ("a", 3), "c": ("c", 1), "d": ("d", 1)}
 
 
+def test_components_on_a_long_chain(spark):
+    # Made-up chain n40 - n39 - ... - n00 plus a separate pair, ids listed from the far end.
+    names = [f"n{i:02d}" for i in range(40, -1, -1)]
+    rows = [(a, b, "left") for a, b in zip(names, names[1:])] + [("x", "y", "right")]
+    votes = spark.createDataFrame(rows, "lid string, rid string, voted string")
+    got = {r.item: (r.component, r.component_size) for r in graph.comparison_components(votes).collect()}
+    assert all(got[n] == ("n00", 41) for n in names)
+    assert got["x"] == ("x", 2) and got["y"] == ("x", 2)
+
+
 def test_reachability_breadth_first(spark):
     # Made-up votes forming a cycle a -> b -> c -> a plus an undecided vote.
     votes = spark.createDataFrame(
