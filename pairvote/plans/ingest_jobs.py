@@ -110,7 +110,7 @@ def load_vote_table(spark: SparkSession, landing: str, table: str | None = None,
     if location is None and not spark.catalog.tableExists(table):
         location = work_dir(spark, "vote-table")
     catalog.create_delimited_table(spark, table, ("lid", "rid", "voted"), ",", location)
-    catalog.load_overwrite(text.read_vote_text(spark, landing, "lenient"), table)
+    catalog.load_files_overwrite(spark, landing, table)
     return catalog.scan_delimited_table(spark, table)
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairvote.sources.text import read_vote_text
+
 # Storage options of the delimited vote table: comma-separated, every value quoted,
 # quotes doubled inside values, \N for NULL, lines ending in \n, blanks kept; quoted
 # values may hold line breaks, so files are parsed whole.
@@ -58,6 +60,14 @@ def load_overwrite(rows: DataFrame, table: str) -> None:
     rows.write.insertInto(table, overwrite=True)
 
 
+def load_files_overwrite(spark: SparkSession, path: str, table: str) -> None:
+    """Replace the table's contents with the lines of the files under ``path``, parsed leniently.
+
+    The files stay where they are; loading the same files again leaves the same rows.
+    """
+    load_overwrite(read_vote_text(spark, path, "lenient"), table)
+
+
 def scan_delimited_table(spark: SparkSession, table: str) -> DataFrame:
     """Read the catalog table back."""
     return spark.table(table)
