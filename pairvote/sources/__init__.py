@@ -1,0 +1,2 @@
+"""Reading and writing votes: Parquet tables, landed text files, the delimited catalog
+table and text report sinks."""
