@@ -28,6 +28,8 @@ from pairvote.functions.votes import (
 
 # A vote reaching the collector more than this many seconds after it was cast is late.
 LATE_AFTER_SECONDS = 3600
+# Largest number of case-collision groups joined with a broadcast hint.
+GROUP_BROADCAST_LIMIT = 100_000
 
 
 def one_per_vote(log: DataFrame) -> DataFrame:
@@ -85,18 +87,21 @@ def case_collision_ids(votes: DataFrame) -> DataFrame:
         .where(F.col("n") >= 2)
         .select("folded", "ids")
     )
-    # Each row counts once per folded value it touches; rows are counted per folded value
-    # before the join, so a heavily shown id arrives at the join as one row.
+    # Each row counts once per folded value it touches. Colliding groups are few: when their
+    # count allows, rows are narrowed to them through a broadcast before counting; otherwise
+    # rows are counted per folded value first, so a heavily shown id reaches the join as one row.
     row_keys = votes.select(
         F.explode(
             F.array_distinct(F.array_compact(F.array(fold_ascii_case("lid"), fold_ascii_case("rid"))))
         ).alias("folded")
     )
-    touched = (
-        row_keys.groupBy("folded")
-        .agg(F.count(F.lit(1)).alias("votes"))
-        .join(groups.select("folded"), "folded", "left_semi")
-    )
+    keys = groups.select("folded")
+    if keys.count() <= GROUP_BROADCAST_LIMIT:
+        touched = row_keys.join(F.broadcast(keys), "folded", "left_semi").groupBy("folded").agg(
+            F.count(F.lit(1)).alias("votes")
+        )
+    else:
+        touched = row_keys.groupBy("folded").agg(F.count(F.lit(1)).alias("votes")).join(keys, "folded", "left_semi")
     return groups.join(touched, "folded", "left").select(
         "folded", "ids", F.coalesce("votes", F.lit(0).cast("long")).alias("votes")
     )
