@@ -50,6 +50,21 @@ def test_mirror_law(golden):
     assert rows(R.top_right_items(mirrored, 3)) == rows(R.top_left_items(golden, 3))
 
 
+def test_sides_sum_to_the_total(golden):
+    assert sum(r["count"] for r in R.votes_by_side(golden).collect()) == R.total_votes(golden).first()[0]
+
+
+def test_mirror_law_for_beaten_lists(golden):
+    mirrored = golden.select(
+        F.col("rid").alias("lid"),
+        F.col("lid").alias("rid"),
+        F.when(F.col("voted") == "left", "right").when(F.col("voted") == "right", "left").alias("voted"),
+    )
+    left = [(lid, rid) for lid, rid, _ in rows(R.beaten_from_left(golden, "a"))]
+    right = [(rid, lid) for lid, rid, _ in rows(R.beaten_from_right(mirrored, "a"))]
+    assert left == right
+
+
 def test_doubling_doubles_counts(golden):
     doubled = golden.unionAll(golden)
     assert rows(R.total_votes(doubled)) == [(20,)]

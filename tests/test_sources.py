@@ -175,6 +175,26 @@ def test_table_report_displays(spark, tmp_path):
     assert [(lid, rid, voted) for _, lid, rid, voted, _ in shown[6]] == [("a", "b", "right")]
 
 
+def test_text_and_table_paths_agree_on_clean_input(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    rows = ["a,b,left", "a,b,left", "a,b,right", "a,B,left", "a,c,left", "b,a,right", "b,c,left", "B,a,right",
+            "c,a,left", "c,c,right"]
+    _write_files(root, {"v/a.csv": ("\n".join(rows) + "\n").encode()})
+    text_lines = {
+        (r.display, r.seq): r.line for r in ingest_jobs.text_vote_report(spark, root, str(tmp_path / "o"), k=2).collect()
+    }
+    table = {(r.display, r.seq): r for r in ingest_jobs.table_vote_report(
+        spark, root, "agreeing_votes", str(tmp_path / "t"), k=2).collect()}
+    assert text_lines[(1, 1)].endswith(str(table[(2, 1)]["count"]))
+    for text_display, table_display in ((3, 3), (4, 4), (5, 5), (6, 6)):
+        seqs = sorted(s for d, s in table if d == table_display)
+        assert seqs == sorted(s for d, s in text_lines if d == text_display)
+        for s in seqs:
+            r = table[(table_display, s)]
+            values = [v for v in (r.lid, r.rid, r.voted) if v is not None]
+            assert all(v in text_lines[(text_display, s)] for v in values)
+
+
 def test_catalog_table_round_trip_and_overwrite(spark, tmp_path):
     # Made-up awkward values: a leading byte-order mark, quotes, a comma, line breaks, blanks, NULL.
     rows = [("﻿a", 'b"q', "left"), ("x,y", "line\nbreak", "cr\rhere"), ("", None, " right "), ("\\", "a", None)]
