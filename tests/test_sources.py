@@ -208,6 +208,23 @@ def test_catalog_table_round_trip_and_overwrite(spark, tmp_path):
     assert sorted(got, key=str) == sorted(rows, key=str)
 
 
+def test_table_with_another_separator(spark, tmp_path):
+    # Made-up rows holding the usual comma, stored in a table separated by '|'.
+    rows = [("a,x", "b", "left"), ("c", None, "right")]
+    df = spark.createDataFrame(rows, "lid string, rid string, voted string")
+    catalog.create_delimited_table(spark, "piped_votes", ("lid", "rid", "voted"), "|", str(tmp_path / "piped"))
+    catalog.load_overwrite(df, "piped_votes")
+    assert sorted(map(tuple, catalog.scan_delimited_table(spark, "piped_votes").collect()), key=str) == sorted(
+        rows, key=str
+    )
+    written = "".join(p.read_text() for p in (tmp_path / "piped").glob("part-*"))
+    assert '"a,x"|"b"|"left"' in written
+    lines = spark.createDataFrame([("q|r|left|x",)], "value string")
+    assert [tuple(r) for r in text.parse_delimited_rows(lines, text.VOTE_NAMES, "|", "strict").collect()] == [
+        ("q", "r", "left")
+    ]
+
+
 def test_load_vote_table_is_idempotent(spark, tmp_path):
     root = str(tmp_path / "landing")
     _write_files(root, {"v/a.csv": b"a,b,left\r\na,b\n\n\\N,x,,\n"})
