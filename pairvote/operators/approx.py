@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pairvote.functions.votes import item_sides, seconds_between
 from pairvote.operators.items import item_appearances
 from pairvote.operators.quality import one_per_vote
+from pairvote.session import materialize
 
 # Relative standard error asked of HyperLogLog++.
 DISTINCT_RSD = 0.02
@@ -95,13 +96,18 @@ MG_COUNTERS = 2000
 def _misra_gries(counters: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
+        rows = 0
         for pdf in batches:
+            rows += len(pdf)
             counts = pdf["key"].dropna().value_counts()
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"key": summary.index.astype(object), "est": summary.values.astype("int64")})
+        entries = pd.DataFrame({"key": summary.index.astype(object), "est": summary.values.astype("int64"), "rows": 0})
+        # One extra entry without a key carries the partition's row count.
+        total = pd.DataFrame({"key": [None], "est": [0], "rows": [rows]})
+        yield pd.concat([entries, total], ignore_index=True)
 
     return summarize
 
@@ -109,20 +115,21 @@ def _misra_gries(counters: int):
 def approx_heavy_left_items(votes: DataFrame, share: float = HEAVY_SHARE, counters: int = MG_COUNTERS) -> DataFrame:
     """(lid, est_count) for left ids filling at least ``share`` of all rows.
 
-    One pass: each partition keeps a Misra-Gries summary of ``counters`` entries; the
-    summaries add up across partitions. The summed count undercounts by at most
-    N/(counters+1), so that bound is added back: the estimate is never below the true
-    count and at most N/(counters+1) above it.
+    One pass over the votes: each partition keeps a Misra-Gries summary of ``counters``
+    entries plus its row count. The summaries, at most ``counters`` rows per partition,
+    are written once; the row total N and the per-id sums both come from them. The summed
+    count undercounts by at most N/(counters+1), so that bound is added back: the
+    estimate is never below the true count and at most N/(counters+1) above it.
     """
-    # The row total is one number, counted first; the threshold and the error bound use it.
-    n = votes.count()
-    summaries = votes.select(F.col("lid").alias("key")).mapInPandas(
-        _misra_gries(counters), "key string, est long"
+    summaries = materialize(
+        votes.select(F.col("lid").alias("key")).mapInPandas(_misra_gries(counters), "key string, est long, rows long"),
+        "heavy-left-summaries",
     )
+    n = summaries.select(F.sum("rows")).scalar()
     merged = summaries.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("est").alias("est"))
-    est = (F.col("est") + F.lit(n // (counters + 1))).cast("long")
+    est = (F.col("est") + F.floor(n / F.lit(counters + 1))).cast("long")
     return merged.select(F.col("key").alias("lid"), est.alias("est_count")).where(
-        F.col("est_count") >= F.lit(share * n)
+        F.col("est_count") >= F.lit(share) * n
     )
 
 
