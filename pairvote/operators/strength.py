@@ -47,9 +47,10 @@ class StrengthModel:
         self.side = side
 
     def save(self, path: str) -> None:
-        self.indexer.write().overwrite().save(f"{path}/item_index")
-        self.regression.write().overwrite().save(f"{path}/regression")
-        self.strengths.write.mode("overwrite").parquet(f"{path}/strengths")
+        """Save the item index, the regression and the strengths under ``path`` (which must be new)."""
+        self.indexer.write().save(f"{path}/item_index")
+        self.regression.write().save(f"{path}/regression")
+        self.strengths.write.mode("errorifexists").parquet(f"{path}/strengths")
 
     def p_left(self, votes: DataFrame) -> DataFrame:
         """Add ``p_left`` = sigmoid(s_lid - s_rid + b); unseen items have strength 0."""

@@ -164,7 +164,7 @@ def stage_landed_votes(lines: DataFrame, files: DataFrame, path: str) -> None:
     if tagged.count() <= MANIFEST_BROADCAST_LIMIT:
         tagged = F.broadcast(tagged)
     rows = parse_lenient_lines(lines).join(tagged, "file_name")
-    rows.write.mode("overwrite").partitionBy("vote_date").parquet(path)
+    rows.write.mode("errorifexists").partitionBy("vote_date").parquet(path)
 
 
 def load_votes_for_day(staged: DataFrame, day: dt.date, target: str) -> None:
