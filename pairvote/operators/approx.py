@@ -24,6 +24,8 @@ from pairvote.session import materialize
 DISTINCT_RSD = 0.02
 # Below this estimate a distinct count is recomputed exactly.
 EXACT_BELOW = 1000
+# Largest set of ids joined with a broadcast hint.
+BROADCAST_LIMIT = 100_000
 # Quantile levels of the appearance and delay summaries.
 APPEARANCE_LEVELS = (0.5, 0.9, 0.99, 0.999)
 DELAY_LEVELS = (0.5, 0.9, 0.95, 0.99, 0.999)
@@ -74,6 +76,10 @@ def approx_distinct_opponents(votes: DataFrame, rsd: float = DISTINCT_RSD, exact
     # anti join keeps their rows out of the exact pass, and the pairs are deduplicated
     # before anything is counted.
     big = est.where(F.col("est") >= exact_below).select("item")
+    # These are the heavily shown items: broadcasting them (when their count allows) keeps
+    # their rows from being shuffled to one task just to be dropped.
+    if big.count() <= BROADCAST_LIMIT:
+        big = F.broadcast(big)
     exact = (
         met.join(big, "item", "left_anti")
         .distinct()
