@@ -90,44 +90,43 @@ def comparison_links(votes: DataFrame) -> DataFrame:
     return both.select(F.least("lid", "rid").alias("u"), F.greatest("lid", "rid").alias("v")).distinct()
 
 
-def comparison_components(votes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component): every node of ``links`` (u, v), labelled by the smallest node it is connected to.
+
+    Large-star and small-star steps in turn: each node first hangs its larger neighbours,
+    then its smaller ones, under the smallest node it sees. Paths shorten by a constant
+    factor or better each time, so long chains need few rounds. It runs until the links are
+    stars and no longer change. Links of a node with itself are ignored, as are those with NULL.
+    """
+    down = links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u <> v").distinct()
+    down = materialize(down, "component-links")
+    before = None
+    while True:
+        state = down.agg(F.count("*").alias("links"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("sum")).first()
+        if state == before:
+            return down.select(F.col("u").alias("node"), F.col("v").alias("component")).union(down.select("v", "v").distinct())
+        before = state
+        both = down.union(down.select("v", "u"))
+        lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        large = materialize(large, "component-links")
+        lowest = large.groupBy("u").agg(F.min("v").alias("low"))
+        small = large.join(lowest, "u").where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        down = materialize(small.union(lowest).distinct(), "component-links")
+
+
+def comparison_components(votes: DataFrame) -> DataFrame:
     """(item, component, component_size): connected components labelled by their smallest id.
 
-    Min-label propagation: each round every node takes the smallest label among itself
-    and its neighbours, and each node also jumps to its label's label, which halves long
-    chains; it stops when no label changes.
+    An item that never met another one is a component of its own.
     """
-    spark = votes.sparkSession
-    ensure_checkpoint_dir(spark)
-    nodes = (
-        votes.select(F.explode(F.array("lid", "rid")).alias("item"))
-        .where(F.col("item").isNotNull())
-        .distinct()
+    nodes = votes.select(F.explode(F.array("lid", "rid")).alias("item")).where(F.col("item").isNotNull()).distinct()
+    labels = connected_components(comparison_links(votes))
+    labelled = nodes.join(labels.withColumnRenamed("node", "item"), "item", "left").select(
+        "item", F.coalesce("component", "item").alias("component")
     )
-    links = comparison_links(votes)
-    both_ways = links.select(F.col("u").alias("a"), F.col("v").alias("b")).union(
-        links.select(F.col("v").alias("a"), F.col("u").alias("b"))
-    ).checkpoint(eager=True)
-    labels = materialize(nodes.select("item", F.col("item").alias("label")), "component-labels")
-    for round_no in range(1, max_rounds + 1):
-        offered = both_ways.join(labels.select(F.col("item").alias("a"), "label"), "a").select(
-            F.col("b").alias("item"), "label"
-        )
-        spread = labels.union(offered).groupBy("item").agg(F.min("label").alias("label"))
-        hop = spread.select(F.col("item").alias("label"), F.col("label").alias("label2"))
-        jumped = spread.join(hop, "label", "left").select(
-            "item", F.least(F.col("label"), F.coalesce("label2", F.col("label"))).alias("label")
-        )
-        # A round reads the labels three times; writing them out keeps size estimates flat.
-        jumped = materialize(jumped, "component-labels")
-        changed = jumped.join(labels.select("item", F.col("label").alias("old")), "item").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("item", F.col("label").alias("component"), "component_size")
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(sizes, "component").select("item", "component", "component_size")
 
 
 def beat_edges(votes: DataFrame) -> DataFrame:
