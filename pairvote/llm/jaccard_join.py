@@ -9,9 +9,9 @@ prefix are compared:
 2. Texts with the same prefix and set size form one group, which is joined as one.
 3. Groups that share a prefix shingle and fit in size are paired, each with its nearest
    neighbours in size, and so are the members of a group. Pairs are verified on whole sets.
-4. Where more texts meet in a shingle than were paired, connected ones need no more tests. All
-   remaining pairs of texts in different components are verified as well, so no link is lost,
-   and a large group of near copies doesn't cost all its pairs.
+4. Where more texts meet in a shingle than were paired, and they are not all connected yet, the
+   texts concerned are compared in full, in squares of a bounded number of texts. A square gives
+   back only links that join components, so no link is lost and no table ever holds all pairs.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 import functools
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
@@ -32,7 +33,13 @@ SKETCH_BITS, PIECE_BITS = 22, 16
 #: Each group or text is paired with so many neighbours in a block before components are formed.
 NEIGHBOURS = 3
 
-#: Rows of text handled at a time.
+#: Texts on one side of a square that is compared in one task.
+SQUARE = 200
+
+#: Columns of the table of texts and shingles that a square works on at a time.
+COLUMNS = 1 << 14
+
+#: Shingles that are counted at a time.
 BATCH_SHINGLES = 1 << 22
 
 LOWER = bytes(byte + 32 if 65 <= byte <= 90 else byte for byte in range(256))
@@ -119,7 +126,7 @@ def count_shingles(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def text_prefixes(texts: DataFrame, sketch: np.ndarray, width: int, percent: int) -> DataFrame:
-    """(doc_id, row, n, whole, prefix): set size, a hash of the whole set, and the prefix of each text."""
+    """(doc_id, row, n, whole, prefix, start): set size, a hash of the whole set, the prefix of each text, and a hash of prefix and size."""
     common = texts.sparkSession.sparkContext.broadcast(sketch)
     schema = T.StructType([texts.schema["doc_id"], T.StructField("row", T.LongType()), T.StructField("n", T.LongType()), T.StructField("whole", T.LongType()), T.StructField("prefix", T.ArrayType(T.LongType()))])
 
@@ -140,7 +147,7 @@ def text_prefixes(texts: DataFrame, sketch: np.ndarray, width: int, percent: int
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(prefixes), pa.int64()))
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(wholes, pa.int64()), lists], names=schema.names)
 
-    return texts.select("doc_id", "row", "text").mapInArrow(run, schema)
+    return texts.select("doc_id", "row", "text").mapInArrow(run, schema).withColumn("start", F.xxhash64("prefix", "n"))
 
 
 def neighbours(blocks: DataFrame, percent: int) -> DataFrame:
@@ -175,15 +182,20 @@ def neighbours(blocks: DataFrame, percent: int) -> DataFrame:
     return ordered.mapInArrow(run, "token long, a long, b long")
 
 
-def verified(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of row numbers whose whole sets are similar enough, as (u, v)."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+def shingle_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """(row, items): the whole sets of the texts whose row numbers are in ``wanted``, as 64-bit numbers."""
 
     def sets(batches):
         for batch in batches:
             found = [shingles(text.as_py(), width).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["row", "items"])
 
+    return materialize(texts.join(wanted, "row", "left_semi").select("row", "text").mapInArrow(sets, "row long, items binary"), "shingle-sets")
+
+
+def verify_pairs(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of row numbers whose whole sets are similar enough, as (u, v)."""
+
     def compare(batches):
         for batch in batches:
             keep = []
@@ -195,11 +207,59 @@ def verified(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
-    items = materialize(texts.join(wanted, "row").select("row", "text").mapInArrow(sets, "row long, items binary"), "shingle-sets")
+    items = shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), width)
     of = lambda name: items.select(F.col("row").alias(name), F.col("items").alias(f"items_{name}"))
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "items_a", "items_b").mapInArrow(compare, "u long, v long")
 
 
+def joining_links(square: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links between texts of different components in one square, as few as join what can be joined."""
+    sets = [np.frombuffer(items, np.uint64) for items in square["items"]]
+    sizes = np.array([len(items) for items in sets])
+    values, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = np.cumsum(counts > 1) - 1
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    common = counts[places] > 1
+    owner, column = owner[common], column[places[common]]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int((counts > 1).sum()), COLUMNS):
+        part = (column >= start) & (column < start + COLUMNS)
+        table = np.zeros((len(sets), COLUMNS), np.float32)
+        table[owner[part], column[part] - start] = 1
+        shared += table @ table.T
+    label = square["label"].to_numpy()
+    linked = (100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)) & (label[:, None] < label[None, :])
+    top = {name: name for name in label.tolist()}
+
+    def root(name):
+        while top[name] != name:
+            top[name] = name = top[top[name]]
+        return name
+
+    found = []
+    rows = square["row"].to_numpy()
+    for i, j in zip(*np.nonzero(linked)):
+        low, high = root(label[i]), root(label[j])
+        if low != high:
+            top[high] = low
+            found.append((rows[i], rows[j]))
+    return pd.DataFrame(found, columns=["u", "v"], dtype="int64")
+
+
+def compare_in_squares(texts: DataFrame, seats: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (u, v) that join components among the texts that meet in open blocks (token, id, label)."""
+    lowest = seats.groupBy("token").agg(F.min("id").alias("v"))
+    meeting = seats.join(lowest, "token").select(F.col("id").alias("u"), "v").distinct()
+    clusters = materialize(connected_components(meeting), "open-clusters")
+    sides = clusters.groupBy("component").agg(F.ceil(F.count("*") / SQUARE).alias("sides"))
+    placed = clusters.join(sides, "component").join(seats.select(F.col("id").alias("node"), "label").distinct(), "node").select(
+        F.col("node").alias("row"), "label", "component", F.pmod(F.xxhash64("node"), "sides").alias("side"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)).alias("other")
+    )
+    squares = placed.select("row", "label", "component", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"))
+    items = shingle_sets(texts, clusters.select(F.col("node").alias("row")), width)
+    return squares.join(items, "row").groupBy("component", "i", "j").applyInPandas(lambda square: joining_links(square, percent), "u long, v long")
+
+
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, row, n_shingles, component_id, group): each document's group of near duplicates.
 
@@ -217,20 +277,19 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     # One row for all texts with equal sets, then one group for all of those with the same prefix and size.
     equal = known.where("n > 0").groupBy("n", "whole").agg(F.min("row").alias("id"))
-    distinct_sets = materialize(
-        known.join(equal.select("id"), F.col("row") == F.col("id"), "left_semi").select(F.col("row").alias("id"), "n", "whole", F.xxhash64("prefix", "n").alias("start"), "prefix"), "distinct-sets"
-    )
+    equal = materialize(equal, "equal-sets")
+    distinct_sets = known.join(equal.select("id"), F.col("row") == F.col("id"), "left_semi").select(F.col("row").alias("id"), "n", "start")
     groups = distinct_sets.groupBy("start").agg(F.min("id").alias("head"), F.count("*").alias("members"))
-    members = distinct_sets.join(groups, "start").select("id", "n", "head", "members")
+    members = materialize(distinct_sets.join(groups, "start").select("id", "n", "head", "members"), "prefix-groups")
     shared = members.where("members > 1")
-    heads = distinct_sets.join(groups.select("head"), F.col("id") == F.col("head"), "left_semi")
+    heads = known.join(members.where("id = head").select("head"), F.col("row") == F.col("head"), "left_semi").select(F.col("row").alias("id"), "n", "prefix")
 
     # Blocks: the groups that share a prefix shingle, and the members of one group.
     blocks = heads.select(F.explode("prefix").alias("token"), "n", "id")
     met = materialize(neighbours(blocks, percent), "met-groups")
     inner = materialize(neighbours(shared.select(F.col("head").alias("token"), "n", "id"), percent), "met-members")
     first = materialize(met.union(inner).where("b is not null").select("a", "b").distinct(), "first-pairs")
-    links = materialize(verified(texts, first, width, percent), "near-links")
+    links = materialize(verify_pairs(texts, first, width, percent), "near-links")
     labels = materialize(connected_components(links), "near-components")
 
     # What the neighbours didn't settle: blocks with further pairs, or with groups of several members.
@@ -243,12 +302,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     seats = rows.join(labelled, "head").select("token", "id", "n", "label")
     mixed_tokens = seats.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("token")
     seats = materialize(seats.join(mixed_tokens, "token", "left_semi"), "open-blocks")
-    x, y = seats.alias("x"), seats.alias("y")
-    fits = (F.col("x.token") == F.col("y.token")) & (F.col("x.label") < F.col("y.label")) & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-    rest = x.join(y, fits).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    rest = materialize(rest.join(first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "remaining-pairs")
-    if not rest.isEmpty():
-        more = verified(texts, rest, width, percent)
+    if not seats.isEmpty():
+        more = materialize(compare_in_squares(texts, seats, width, percent), "joining-links")
         labels = materialize(connected_components(links.union(more)), "near-components")
 
     sets = known.select("doc_id", "row", "n", "whole")
