@@ -39,9 +39,8 @@ def split_fields(line, sep: str = ",") -> Column:
 
 
 def split_fields_strict(line, sep: str = ",") -> Column:
-    """Pieces as a JVM ``String.split`` gives them: trailing empty pieces dropped."""
-    trimmed = F.regexp_replace(_col(line), f"(?:{_regex_escape(sep)})+\\z", "")
-    return F.split(trimmed, _regex_escape(sep), -1)
+    """Pieces as a JVM ``String.split`` gives them: trailing empty pieces dropped. ``sep`` is one character."""
+    return F.split(F.rtrim(_col(line), F.lit(sep)), _regex_escape(sep), -1)
 
 
 def field_at(array, i: int) -> Column:
@@ -59,7 +58,7 @@ def strict_piece_count(line, sep: str = ",") -> Column:
     """Number of pieces left after dropping trailing empty ones (0 for an all-separator line)."""
     line = _col(line)
     return F.when(
-        F.regexp_replace(line, f"(?:{_regex_escape(sep)})+\\z", "") == F.lit(""),
+        F.rtrim(line, F.lit(sep)) == F.lit(""),
         F.when(line == F.lit(""), F.lit(1)).otherwise(F.lit(0)),
     ).otherwise(F.size(split_fields_strict(line, sep)))
 

@@ -9,6 +9,8 @@ individual votes.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,6 +82,8 @@ def pagerank_on_wins(votes: DataFrame, damping: float = DAMPING, tol: float = PA
         ranks, dangling_mass = new, stats["mass"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank still changes by {stats['delta']} after {max_rounds} rounds")
     result = ranks.select("item", "rank").checkpoint(eager=True)
     return rank_by_value(result, "rank", "position").select("item", "rank", "position")
 
@@ -135,8 +139,11 @@ def beat_edges(votes: DataFrame) -> DataFrame:
     return decided.select(winner().alias("src"), loser().alias("dst")).distinct()
 
 
-def beat_reachability(votes: DataFrame, start, max_rounds: int = 1000) -> DataFrame:
-    """(item, hops): items reachable from ``start`` along 'beat at least once' edges, breadth first."""
+def beat_reachability(votes: DataFrame, start) -> DataFrame:
+    """(item, hops): items reachable from ``start`` along 'beat at least once' edges, breadth first.
+
+    It goes on until a round reaches no new item.
+    """
     spark = votes.sparkSession
     ensure_checkpoint_dir(spark)
     schema = "item string, hops int"
@@ -145,7 +152,7 @@ def beat_reachability(votes: DataFrame, start, max_rounds: int = 1000) -> DataFr
     edges = beat_edges(votes).repartition("src").checkpoint(eager=True)
     reached = spark.createDataFrame([(start, 0)], schema)
     frontier = reached.select("item")
-    for hops in range(1, max_rounds + 1):
+    for hops in itertools.count(1):
         step = (
             frontier.join(edges, frontier.item == edges.src)
             .select(F.col("dst").alias("item"))

@@ -119,8 +119,14 @@ def upset_votes(log: DataFrame, min_prior: int = UPSET_MIN_PRIOR) -> DataFrame:
 
 
 def sample_votes(log: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; the same seed and input give the same rows."""
-    return log.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept independently with probability ``fraction``; the same seed and input give the same rows.
+
+    A row is chosen by a hash of its place in its Parquet file, so the sample doesn't depend
+    on how the files are split over tasks. ``log`` must come straight from Parquet files.
+    """
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    buckets = 1 << 30
+    return log.where(F.pmod(place, F.lit(buckets)) < F.lit(round(fraction * buckets)))
 
 
 def sample_votes_per_day(log: DataFrame, k: int = 100, seed: int = 17) -> DataFrame:

@@ -14,6 +14,8 @@ of one row per vote.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.linalg import SparseVector, VectorUDT
@@ -146,7 +148,7 @@ def _swap_round(ranking: DataFrame, wins: DataFrame, parity: int) -> DataFrame:
     )
 
 
-def kemeny_consensus_ranking(votes: DataFrame, max_rounds: int = 500) -> DataFrame:
+def kemeny_consensus_ranking(votes: DataFrame) -> DataFrame:
     """(item, position, strength): one ranking of all items in decided votes that no swap of
     two neighbours can improve.
 
@@ -164,7 +166,7 @@ def kemeny_consensus_ranking(votes: DataFrame, max_rounds: int = 500) -> DataFra
     ranking = materialize(ranking, "ranking")
     wins = materialize(pair_wins(votes), "pair-wins")
     still = 0
-    for round_no in range(max_rounds):
+    for round_no in itertools.count():
         # A round reads the ranking three times; writing it out keeps estimates from compounding.
         moved = materialize(_swap_round(ranking, wins, round_no % 2), "ranking")
         changed = moved.join(ranking.select("item", F.col("position").alias("old")), "item").where(

@@ -109,7 +109,8 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_fields(spark: SparkSession, folder: str) -> DataFrame:
     lines = T.vote_lines(spark, folder)
-    return lines.select(F.explode(P.split_fields(P.strip_cr("value"))).alias("field"))
+    line = P.strip_cr("value")
+    return lines.where(P.strict_piece_count(line) > 0).select(F.explode(P.split_fields_strict(line)).alias("field"))
 
 
 def field_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +141,9 @@ def _fresh_table(spark: SparkSession) -> str:
 
 
 def create_delimited_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of a table that was created, loaded with the votes and then created again, which changes nothing."""
     table = _fresh_table(spark)
+    catalog.load_overwrite(_votes(spark, folder), table)
     catalog.create_delimited_table(spark, table)
     return rel.count_rows(catalog.scan_delimited_table(spark, table))
 
@@ -184,7 +187,10 @@ SELECT lid, rid, voted FROM pair_votes ORDER BY lid DESC NULLS LAST, rid DESC NU
 PREVIEW_ROWS_SQL = """
 SELECT lid, rid, voted FROM pair_votes ORDER BY lid ASC NULLS FIRST, rid ASC NULLS FIRST, voted ASC NULLS FIRST LIMIT 20
 """
-SPLIT_FIELDS_SQL = f"SELECT unnest(string_split({_LINE}, ',')) AS field FROM vote_lines"
+SPLIT_FIELDS_SQL = f"""
+SELECT unnest(string_split(rtrim({_LINE}, ','), ',')) AS field FROM vote_lines
+WHERE rtrim({_LINE}, ',') <> '' OR {_LINE} = ''
+"""
 FIELD_AT_SQL = f"SELECT string_split({_LINE}, ',')[2] AS field FROM vote_lines"
 FORMAT_ROWS_SQL = """
 SELECT 'lid:' || coalesce(lid, 'null') || '    rid: ' || coalesce(rid, 'null') || '       voted:' || coalesce(voted, 'null')
@@ -193,6 +199,6 @@ FROM pair_votes
 """
 APPLY_STRING_SCHEMA_SQL = "SELECT CAST(line_no AS VARCHAR) AS lid, file_name AS rid, value AS voted FROM vote_lines"
 TEMP_VIEW_SQL_SQL = "SELECT rid, count(*) AS count FROM pair_votes GROUP BY rid"
-CREATE_DELIMITED_TABLE_SQL = "SELECT count(*) AS count FROM pair_votes WHERE false"
+CREATE_DELIMITED_TABLE_SQL = "SELECT count(*) AS count FROM pair_votes"
 LOAD_OVERWRITE_SQL = "SELECT lid, rid, voted, count(*) AS count FROM pair_votes GROUP BY lid, rid, voted"
 SCAN_DELIMITED_TABLE_SQL = "SELECT lid, rid, voted FROM pair_votes"

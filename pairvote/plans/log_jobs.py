@@ -7,6 +7,8 @@
   overwriting only the days whose files it loads.
 * ``quarantine_bad_lines``: clean votes to one table, bad lines with their problem to another.
 * ``write_report_lines``: any report's rows as labelled text lines.
+* ``clean_vote_log``: repaired votes to one table, unusable ones to another.
+* ``reconcile_vote_exports``: logged votes counted against those in the landed files.
 
 Every job writes with Spark's file committers, so a failed task or a lost executor
 leaves no partial output, and every rerun of a step rewrites the same output.
@@ -21,11 +23,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairvote.functions import format as fmt
-from pairvote.functions.parsing import NULL_TOKEN, field_at, lenient_field, line_problem, split_fields, strip_cr
+from pairvote.functions.parsing import (
+    ITEM_ID_PATTERN,
+    NULL_TOKEN,
+    SIDES,
+    field_at,
+    lenient_field,
+    line_problem,
+    split_fields,
+    strip_cr,
+)
 from pairvote.functions.votes import utc_day
 from pairvote.operators import reports as R
 from pairvote.operators.quality import one_per_vote
-from pairvote.session import work_dir
+from pairvote.session import materialize, work_dir
 from pairvote.sources import sinks
 
 # Largest landing manifest (files) joined with a broadcast hint.
@@ -75,67 +86,48 @@ def dedup_vote_log(spark: SparkSession, log: DataFrame, out: str | None = None)
 # Batch merge keyed by vote_id.
 
 _BATCH = "batch_day"
-# Completion marks live beside the partitions; Spark skips folders starting with "_".
-_DONE = "_merged_batches"
 
 
-def _read_or_none(spark: SparkSession, reader):
+def _missing(spark: SparkSession, votes: DataFrame, target: str) -> DataFrame:
+    """The rows of ``votes`` whose vote_id is not in the table at ``target`` yet."""
     try:
-        return reader()
+        stored = spark.read.parquet(target).select("vote_id")
     except AnalysisException:
-        return None
+        return votes
+    return votes.join(stored, "vote_id", "left_anti")
 
 
-def done_batches(spark: SparkSession, target: str) -> set[str]:
-    """Day batches already merged into ``target`` (one small row per batch)."""
-    marks = _read_or_none(spark, lambda: spark.read.schema("batch string").json(f"{target}/{_DONE}"))
-    return set() if marks is None else {r.batch for r in marks.collect()}
+def merge_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
+    """Insert the votes of ``batch`` whose vote_id is not stored yet; stored votes stay as they are.
 
-
-def _mark_done(spark: SparkSession, target: str, days) -> None:
-    marks = spark.createDataFrame([(d,) for d in days], "batch string").coalesce(1)
-    marks.write.mode("append").json(f"{target}/{_DONE}")
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, target: str, days) -> None:
-    """Merge the votes of one or more day batches into ``target`` on vote_id.
-
-    A vote_id already stored under another batch is left as it is; within the batch, the
-    earliest day's row is kept. Only the batches' own partitions are rewritten, so
-    rerunning a batch writes the same rows again; the completion mark comes last.
+    New rows are added to the partition of the UTC day on which they were received. A job
+    that stops leaves either all of a batch or nothing, so running it again is safe. If a
+    vote_id has several rows in the batch, the earliest day's is taken.
     """
-    days = sorted(str(d) for d in days)
-    keyed = batch.withColumn(_BATCH, utc_day("received_at").cast("string")).where(F.col(_BATCH).isin(days))
-    # Copies collapse first (they are identical rows), so no vote's copies pile up in the join.
     fields = F.struct(_BATCH, "lid", "rid", "voted", "voted_at", "received_at")
-    rows = keyed.distinct().groupBy("vote_id").agg(F.min(fields).alias("v")).select("vote_id", "v.*")
-    stored = _read_or_none(spark, lambda: spark.read.parquet(target))
-    if stored is not None:
-        others = stored.where(~F.col(_BATCH).cast("string").isin(days)).select("vote_id")
-        rows = rows.join(others, "vote_id", "left_anti")
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(_BATCH)
-        .parquet(target)
-    )
-    _mark_done(spark, target, days)
+    keyed = batch.withColumn(_BATCH, utc_day("received_at").cast("string"))
+    rows = keyed.groupBy("vote_id").agg(F.min(fields).alias("v")).select("vote_id", "v.*")
+    _missing(spark, rows, target).write.mode("append").partitionBy(_BATCH).parquet(target)
 
 
 def merge_vote_batches(spark: SparkSession, log: DataFrame, target: str | None = None,
                        days_per_run: int = 31) -> DataFrame:
-    """Apply every day batch of ``log`` not merged yet, in date order; returns the target table.
+    """Merge the day batches of ``log`` into the table at ``target``, in date order; returns the table.
 
-    A restart resumes from the first batch without a completion mark. ``days_per_run``
-    consecutive day batches are merged in one Spark job, which gives the same rows as
-    merging them one by one because a present vote_id is never replaced.
+    A batch is pending as long as it has a vote that is not stored, so votes that reach the
+    log after their day was merged are added by the next run, and a run after a stop goes on
+    where the last one ended. ``days_per_run`` pending days are merged in one Spark job.
     """
     target = target or work_dir(spark, "merged-votes")
-    days = [r[0] for r in log.select(utc_day("received_at").cast("string").alias("d")).distinct().orderBy("d").collect()]
-    done = done_batches(spark, target)
-    pending = [d for d in days if d not in done]
+    received = _missing(spark, log.select("vote_id", utc_day("received_at").alias("day")), target)
+    pending = [r.day for r in received.select("day").distinct().orderBy("day").collect()]
+    if not pending:
+        merge_batch(spark, log.limit(0), target)
     for i in range(0, len(pending), days_per_run):
-        merge_batch(spark, log, target, pending[i:i + days_per_run])
+        first, last = pending[i], pending[min(i + days_per_run, len(pending)) - 1]
+        midnight = dt.time(tzinfo=dt.timezone.utc)
+        start, end = dt.datetime.combine(first, midnight), dt.datetime.combine(last + dt.timedelta(days=1), midnight)
+        merge_batch(spark, log.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end))), target)
     return spark.read.parquet(target).select("vote_id", "lid", "rid", "voted", "voted_at", "received_at")
 
 
@@ -264,3 +256,46 @@ def write_outcome_lines(spark: SparkSession, outcomes: DataFrame, out: str | Non
     numbered = spark.read.parquet(f"{out}/numbered")
     sinks.write_report_lines(numbered, f"{out}/lines")
     return numbered.select("seq", "line")
+
+
+# ---------------------------------------------------------------------------------------
+# Cleaning the log and checking it against the exported files.
+
+_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def clean_vote_log(spark: SparkSession, log: DataFrame, out: str | None = None) -> DataFrame:
+    """Write repaired votes to ``<out>/votes`` and unusable ones to ``<out>/quarantine``; returns the former.
+
+    Ids and sides lose surrounding spaces, and sides their capitals. A vote stays unusable if
+    an id isn't well-formed ('id') or the side isn't left or right ('side'); it is quarantined
+    with its original values and that problem. Each vote_id is in one of the two, once.
+    """
+    out = out or work_dir(spark, "clean-votes")
+    ids = [F.trim(c) for c in ("lid", "rid")]
+    side = F.translate(F.trim("voted"), _CAPITALS, _CAPITALS.lower())
+    bad_id = ~(ids[0].rlike(ITEM_ID_PATTERN) & ids[1].rlike(ITEM_ID_PATTERN))
+    problem = F.when(F.coalesce(bad_id, F.lit(True)), "id").when(F.coalesce(~side.isin(*SIDES), F.lit(True)), "side")
+    judged = materialize(one_per_vote(log).withColumn("problem", problem), "judged-votes")
+    judged.where("problem is not null").write.mode("errorifexists").parquet(f"{out}/quarantine")
+    clean = judged.where("problem is null").withColumns({"lid": ids[0], "rid": ids[1], "voted": side}).drop("problem")
+    clean.write.mode("errorifexists").parquet(f"{out}/votes")
+    return spark.read.parquet(f"{out}/votes").select(*log.columns)
+
+
+def reconcile_vote_exports(log: DataFrame, lines: DataFrame, files: DataFrame) -> DataFrame:
+    """(day, logged, exported, matched, missing, extra): logged votes beside those in the day's landed files.
+
+    Votes of a day match one to one if lid, rid and voted are equal, NULL included. Equal votes
+    are counted on either side first, so the smaller count is the number of matches and no
+    votes are joined one by one.
+    """
+    logged = one_per_vote(log).select(utc_day("voted_at").alias("day"), "lid", "rid", "voted", F.lit(1).alias("logged"), F.lit(0).alias("exported"))
+    days = files.select("file_name", F.col("vote_date").alias("day"))
+    if files.count() <= MANIFEST_BROADCAST_LIMIT:
+        days = F.broadcast(days)
+    exported = parse_lenient_lines(lines).join(days, "file_name").select("day", "lid", "rid", "voted", F.lit(0).alias("logged"), F.lit(1).alias("exported"))
+    no_votes = files.select(F.col("vote_date").alias("day"), *(F.lit(None).cast("string").alias(c) for c in ("lid", "rid", "voted")), F.lit(0).alias("logged"), F.lit(0).alias("exported"))
+    equal = logged.union(exported).union(no_votes).groupBy("day", "lid", "rid", "voted").agg(F.sum("logged").alias("logged"), F.sum("exported").alias("exported"))
+    by_day = equal.groupBy("day").agg(F.sum("logged").alias("logged"), F.sum("exported").alias("exported"), F.sum(F.least("logged", "exported")).alias("matched"))
+    return by_day.select("*", (F.col("logged") - F.col("matched")).alias("missing"), (F.col("exported") - F.col("matched")).alias("extra"))

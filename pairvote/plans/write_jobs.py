@@ -37,6 +37,14 @@ def write_report_lines(spark: SparkSession, folder: str, k: int = 10) -> DataFra
     return log_jobs.write_outcome_lines(spark, R.head_to_head_top_k(T.votes(spark, folder), k))
 
 
+def clean_vote_log(spark: SparkSession, folder: str) -> DataFrame:
+    return log_jobs.clean_vote_log(spark, T.vote_log(spark, folder))
+
+
+def reconcile_vote_exports(spark: SparkSession, folder: str) -> DataFrame:
+    return log_jobs.reconcile_vote_exports(T.vote_log(spark, folder), T.vote_lines(spark, folder), T.vote_files(spark, folder))
+
+
 # Reference SQL (DuckDB dialect).
 
 EXPORT_VOTE_LINES_SQL = r"""
@@ -78,3 +86,30 @@ SELECT CAST(row_number() OVER (ORDER BY lid DESC NULLS LAST, rid DESC NULLS LAST
          AS line
 FROM h
 """
+
+CLEAN_VOTE_LOG_SQL = """
+SELECT * FROM (SELECT DISTINCT vote_id, trim(lid, ' ') AS lid, trim(rid, ' ') AS rid,
+                      translate(trim(voted, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS voted, voted_at, received_at
+               FROM pair_votes)
+WHERE regexp_full_match(lid, '[A-Za-z0-9_-]{11}') AND regexp_full_match(rid, '[A-Za-z0-9_-]{11}') AND voted IN ('left', 'right')
+"""
+
+# Equal votes of a day are numbered on either side, and those with the same number match.
+RECONCILE_VOTE_EXPORTS_SQL = r"""
+WITH l AS (SELECT file_name,
+                  string_split(CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END, ',') AS f
+           FROM vote_lines),
+x AS (SELECT vote_date AS day, nullif(f[1], '\N') AS lid, nullif(f[2], '\N') AS rid, nullif(f[3], '\N') AS voted
+      FROM l JOIN vote_files USING (file_name)),
+v AS (SELECT DISTINCT vote_id, lid, rid, voted, CAST(voted_at AS DATE) AS day FROM pair_votes),
+nx AS (SELECT *, row_number() OVER (PARTITION BY day, lid, rid, voted) AS n FROM x),
+nv AS (SELECT *, row_number() OVER (PARTITION BY day, lid, rid, voted) AS n FROM v),
+m AS (SELECT nv.day, count(*) AS matched FROM nv JOIN nx ON nv.day = nx.day AND nv.n = nx.n AND nv.lid IS NOT DISTINCT FROM nx.lid
+      AND nv.rid IS NOT DISTINCT FROM nx.rid AND nv.voted IS NOT DISTINCT FROM nx.voted GROUP BY nv.day),
+d AS (SELECT day FROM v UNION SELECT vote_date FROM vote_files),
+cv AS (SELECT day, count(*) AS logged FROM v GROUP BY day),
+cx AS (SELECT day, count(*) AS exported FROM x GROUP BY day)
+SELECT day, coalesce(logged, 0), coalesce(exported, 0), coalesce(matched, 0), coalesce(logged, 0) - coalesce(matched, 0),
+       coalesce(exported, 0) - coalesce(matched, 0)
+FROM d LEFT JOIN cv USING (day) LEFT JOIN cx USING (day) LEFT JOIN m USING (day)
+"""

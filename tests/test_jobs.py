@@ -34,26 +34,31 @@ def _rows(df):
 
 def test_merge_batches_rerun_and_resume(spark, small_log, tmp_path):
     target = str(tmp_path / "merged")
-    log_jobs.merge_batch(spark, small_log, target, ["2017-01-01"])
-    assert log_jobs.done_batches(spark, target) == {"2017-01-01"}
-    # Rerunning a batch writes the same rows again.
-    log_jobs.merge_batch(spark, small_log, target, ["2017-01-01"])
-    # Resuming applies only the batches not marked done.
+    log_jobs.merge_batch(spark, small_log.where("vote_id < 3"), target)
+    log_jobs.merge_batch(spark, small_log.where("vote_id < 3"), target)
     final = log_jobs.merge_vote_batches(spark, small_log, target, days_per_run=1)
-    assert log_jobs.done_batches(spark, target) == {"2017-01-01", "2017-01-02", "2017-01-03"}
     want = _rows(small_log.distinct())
     assert _rows(final) == want
-    again = log_jobs.merge_vote_batches(spark, small_log, target)
-    assert _rows(again) == want
+    assert _rows(log_jobs.merge_vote_batches(spark, small_log, target)) == want
+
+
+def test_votes_that_arrive_after_their_day_was_merged(spark, small_log, tmp_path):
+    target = str(tmp_path / "merged")
+    log_jobs.merge_vote_batches(spark, small_log.where("vote_id <> 3"), target)
+    assert _rows(log_jobs.merge_vote_batches(spark, small_log, target)) == _rows(small_log.distinct())
+
+
+def test_merging_an_empty_log(spark, small_log, tmp_path):
+    assert log_jobs.merge_vote_batches(spark, small_log.limit(0), str(tmp_path / "merged")).count() == 0
 
 
 def test_merge_keeps_a_stored_vote(spark, small_log, tmp_path):
     target = str(tmp_path / "merged")
-    log_jobs.merge_batch(spark, small_log, target, ["2017-01-02"])
+    log_jobs.merge_batch(spark, small_log, target)
     later = small_log.where("vote_id = 2").selectExpr(
         "vote_id", "'changed' AS lid", "rid", "voted", "voted_at", "received_at + INTERVAL 2 DAYS AS received_at"
     )
-    log_jobs.merge_batch(spark, later, target, ["2017-01-04"])
+    log_jobs.merge_batch(spark, later, target)
     stored = spark.read.parquet(target).where("vote_id = 2").collect()
     assert len(stored) == 1 and stored[0].lid == "b"
 

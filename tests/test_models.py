@@ -268,6 +268,25 @@ def test_sample_votes(log, log_pd):
     assert set(a.vote_id) <= set(log_pd.vote_id)
 
 
+def test_sample_does_not_depend_on_file_splits(spark, sf_mid):
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    found = []
+    for split in ("128m", "100k"):
+        spark.conf.set(size, split)
+        found.append(sorted(r.vote_id for r in stats.sample_votes(spark.read.parquet(f"{sf_mid}/pair_votes.parquet")).collect()))
+    spark.conf.set(size, before)
+    assert found[0] == found[1] != []
+
+
+def test_components_of_a_chain_with_far_apart_small_ids(spark):
+    names = [f"i{k:03d}" for k in range(2, 300)]
+    chain = ["i000", *names[::2], *names[1::2][::-1], "i001"]
+    votes = spark.createDataFrame([(a, b, "left") for a, b in zip(chain, chain[1:])], "lid string, rid string, voted string")
+    got = graph.comparison_components(votes).collect()
+    assert len(got) == 300 and {(r.component, r.component_size) for r in got} == {("i000", 300)}
+
+
 def test_sample_votes_per_day(log, log_pd):
     got = stats.sample_votes_per_day(log, k=100).toPandas()
     d = log_pd.drop_duplicates("vote_id")
