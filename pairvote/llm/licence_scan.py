@@ -3,8 +3,9 @@
 A logistic regression over word n-grams judges each paragraph (a line of text) that holds a
 word from the licence vocabulary. It is trained on pieces of well-known notices and, as the
 class 'unknown', on sentences that use the same words otherwise and on notices whose words are
-out of order. A family is reported only above a probability that no held-out 'unknown' paragraph
-reached, and only if the paragraph's word sequences are found in that family's notices.
+out of order. Held-out 'unknown' paragraphs set the probability above which a family is believed,
+between 0.5 and 0.9, and it is reported only if the paragraph shares enough word pairs with one
+of that family's notices.
 """
 
 from __future__ import annotations
