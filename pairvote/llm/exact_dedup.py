@@ -42,8 +42,8 @@ def duplicate_groups(docs: DataFrame, fan_in: int = 16) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256, row): the group of every row by its whole text.
 
     Texts are equal when they differ only in white space. Of equal texts, the row with the
-    longest original text stays, then the smallest doc_id (null ids last), then the first row
-    read. A null text counts as empty, and all empty texts are one group. Repeated rows are
+    longest original text stays, then the smallest doc_id (null ids last), then the smallest row
+    number. A null text counts as empty, and all empty texts are one group. Repeated rows are
     members like any others: one of them stays. ``row`` is the row's number by
     :func:`pairvote.llm.tables.numbered`. Columns other than ``doc_id`` and ``text`` are
     ignored; an empty table gives no rows.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, functions as F
 
 
@@ -16,12 +17,17 @@ def text_or_empty(column: str = "text") -> Column:
 
 
 def numbered(docs: DataFrame, name: str) -> DataFrame:
-    """``docs`` with a row number that is the same each time the same files are scanned.
+    """``docs`` with a row number that is the same each time the same table is read.
 
-    It tells repeated rows apart. The frame must come straight from files or a local
-    table, without a shuffle, so that a second scan deals out the same partitions.
+    It tells repeated rows apart. In Parquet files it is a 64-bit hash of the row's file and
+    place there, which doesn't depend on how the files are split or how many executors there
+    are. Other frames, such as local ones, are numbered as they are dealt out to tasks; they
+    must not come from a shuffle.
     """
-    return docs.withColumn(name, F.monotonically_increasing_id())
+    try:
+        return docs.withColumn(name, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return docs.withColumn(name, F.monotonically_increasing_id())
 
 
 def unused_name(frame: DataFrame, name: str) -> str:
