@@ -8,7 +8,8 @@ prefix are compared:
    size, which lets every task hold it; it only sets the order, so its errors cost time, never links.
 2. Texts with the same prefix and set size form one group, which is joined as one.
 3. Groups that share a prefix shingle and fit in size are paired, each with its nearest
-   neighbours in size, and so are the members of a group. Pairs are verified on whole sets.
+   neighbours in size, and so are the members of a group. Outlines of the sets, a bit or two per
+   shingle, rule out most pairs that are too different; the others are verified on whole sets.
 4. Where more texts meet in a shingle than were paired, and they are not all connected yet, the
    texts concerned are compared in full, in squares of a bounded number of texts. A square gives
    back only links that join components, so no link is lost and no table ever holds all pairs.
@@ -17,6 +18,7 @@ prefix are compared:
 from __future__ import annotations
 
 import functools
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -39,6 +41,9 @@ SQUARE = 200
 #: Columns of the table of texts and shingles that a square works on at a time.
 COLUMNS = 1 << 14
 
+#: Up to so many row numbers are sent to every task, to pick texts without shuffling all of them.
+SENT_ROWS = 2_000_000
+
 #: Shingles that are counted at a time.
 BATCH_SHINGLES = 1 << 22
 
@@ -106,13 +111,13 @@ def count_shingles(texts: DataFrame, width: int) -> np.ndarray:
             counts += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=cells)
         if counts.any():
             for k in range(cells // piece):
-                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([counts[k * piece : (k + 1) * piece].astype("<u4").tobytes()], pa.binary())], names=["piece", "counts"])
+                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([zlib.compress(counts[k * piece : (k + 1) * piece].astype("<u4").tobytes(), 1)], pa.binary())], names=["piece", "counts"])
 
     def total(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                sums[k] = sums.get(k, 0) + np.frombuffer(counts, "<u4").astype(np.int64)
+                sums[k] = sums.get(k, 0) + np.frombuffer(zlib.decompress(counts), "<u4").astype(np.int64)
         for k, counts in sums.items():
             scale = np.minimum(255, 6 * np.log2(1 + counts)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([scale.tobytes()], pa.binary())], names=["piece", "counts"])
@@ -125,14 +130,30 @@ def count_shingles(texts: DataFrame, width: int) -> np.ndarray:
     return sketch
 
 
+def outline(found: np.ndarray) -> bytes:
+    """For each remainder of the hashes by a power of two, whether an odd number of them has it.
+
+    There are at least as many bits as hashes. Two sets differ in no fewer hashes than their
+    outlines differ in bits.
+    """
+    bits = 1 << max(6, (len(found) - 1).bit_length())
+    return np.packbits(np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def differing_bits(x: bytes, y: bytes) -> int:
+    """In how many bits two outlines differ, the longer one folded to the length of the other."""
+    x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0) ^ x).sum())
+
+
 def text_prefixes(texts: DataFrame, sketch: np.ndarray, width: int, percent: int) -> DataFrame:
-    """(doc_id, row, n, whole, prefix, start): set size, a hash of the whole set, the prefix of each text, and a hash of prefix and size."""
+    """(doc_id, row, n, whole, outline, prefix, start): set size, a hash of the whole set, its outline, the prefix of each text, and a hash of prefix and size."""
     common = texts.sparkSession.sparkContext.broadcast(sketch)
-    schema = T.StructType([texts.schema["doc_id"], T.StructField("row", T.LongType()), T.StructField("n", T.LongType()), T.StructField("whole", T.LongType()), T.StructField("prefix", T.ArrayType(T.LongType()))])
+    schema = T.StructType([texts.schema["doc_id"], T.StructField("row", T.LongType()), T.StructField("n", T.LongType()), T.StructField("whole", T.LongType()), T.StructField("outline", T.BinaryType()), T.StructField("prefix", T.ArrayType(T.LongType()))])
 
     def run(batches):
         for batch in batches:
-            sizes, wholes, prefixes, offsets = [], [], [], [0]
+            sizes, wholes, outlines, prefixes, offsets = [], [], [], [], [0]
             for text in batch.column(2):
                 found = shingles(text.as_py(), width)
                 n = len(found)
@@ -141,11 +162,12 @@ def text_prefixes(texts: DataFrame, sketch: np.ndarray, width: int, percent: int
                 first = np.argpartition(rank, length - 1)[:length] if n else []
                 sizes.append(n)
                 wholes.append(int(mixed(found + ODD).sum(dtype=np.uint64).astype(np.int64)))
+                outlines.append(outline(found))
                 prefixes.append(np.sort(found[first]).astype(np.int64))
                 offsets.append(offsets[-1] + length)
             if sizes:
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(prefixes), pa.int64()))
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(wholes, pa.int64()), lists], names=schema.names)
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(wholes, pa.int64()), pa.array(outlines, pa.binary()), lists], names=schema.names)
 
     return texts.select("doc_id", "row", "text").mapInArrow(run, schema).withColumn("start", F.xxhash64("prefix", "n"))
 
@@ -190,9 +212,28 @@ def shingle_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             found = [shingles(text.as_py(), width).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["row", "items"])
 
+    wanted = materialize(wanted.distinct(), "wanted-texts")
+    if wanted.count() <= SENT_ROWS:
+        wanted = F.broadcast(wanted)
     return materialize(texts.join(wanted, "row", "left_semi").select("row", "text").mapInArrow(sets, "row long, items binary"), "shingle-sets")
 
 
+def possible_pairs(known: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of row numbers that may be similar enough by their sizes and outlines; no similar pair is lost."""
+
+    def compare(batches):
+        for batch in batches:
+            a, b, sizes, *outlines = batch.columns
+            differ = np.array([differing_bits(x.as_py(), y.as_py()) for x, y in zip(*outlines)], np.int64)
+            sizes = sizes.to_numpy()
+            shared = (sizes - differ) // 2
+            yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"]).filter(pa.array(100 * shared >= percent * (sizes - shared)))
+
+    of = lambda name: known.select(F.col("row").alias(name), F.col("n").alias(f"n_{name}"), F.col("outline").alias(f"outline_{name}"))
+    both = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("sizes"), "outline_a", "outline_b")
+    return both.mapInArrow(compare, "a long, b long")
+
+
 def verify_pairs(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of row numbers whose whole sets are similar enough, as (u, v)."""
 
@@ -207,7 +248,7 @@ def verify_pairs(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
-    items = shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), width)
+    items = shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("row")), width)
     of = lambda name: items.select(F.col("row").alias(name), F.col("items").alias(f"items_{name}"))
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "items_a", "items_b").mapInArrow(compare, "u long, v long")
 
@@ -289,7 +330,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     met = materialize(neighbours(blocks, percent), "met-groups")
     inner = materialize(neighbours(shared.select(F.col("head").alias("token"), "n", "id"), percent), "met-members")
     first = materialize(met.union(inner).where("b is not null").select("a", "b").distinct(), "first-pairs")
-    links = materialize(verify_pairs(texts, first, width, percent), "near-links")
+    possible = materialize(possible_pairs(known, first, percent), "possible-pairs")
+    links = materialize(verify_pairs(texts, possible, width, percent), "near-links")
     labels = materialize(connected_components(links), "near-components")
 
     # What the neighbours didn't settle: blocks with further pairs, or with groups of several members.
@@ -298,7 +340,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     open_tokens = met.where("b is null").select("token").union(
         met.where("b is not null").select("token", F.explode(F.array("a", "b")).alias("a")).join(several, "a", "left_semi").select("token")
     ).distinct()
-    rows = blocks.join(open_tokens, "token", "left_semi").select("token", F.col("id").alias("head")).union(inner.where("b is null").select(F.col("token"), F.col("token").alias("head")).distinct())
+    # A group that fits none in its block in size isn't in ``met``, and needn't be.
+    met_rows = met.join(open_tokens, "token", "left_semi").select("token", F.explode(F.array("a", F.coalesce("b", "a"))).alias("head")).distinct()
+    rows = met_rows.union(inner.where("b is null").select(F.col("token"), F.col("token").alias("head")).distinct())
     seats = rows.join(labelled, "head").select("token", "id", "n", "label")
     mixed_tokens = seats.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("token")
     seats = materialize(seats.join(mixed_tokens, "token", "left_semi"), "open-blocks")
