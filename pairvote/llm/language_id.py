@@ -6,14 +6,15 @@ word greedily into such longest pieces gives a phrase count per language. A phra
 logarithm of the known text's length (the bits that point into it), and the language with
 the lowest cost wins.
 
-Phrases end where words end, so a word's counts depend on the word alone and are remembered.
+Phrases end where words end, so a word's counts depend on the word alone. Each task remembers
+them until it ends, so that later work in the same Python process has the memory to itself.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ UNDETERMINED = "und"
 LONGEST_LEARNED = 40
 
 #: A parser starts afresh beyond so many remembered words or letters.
-MOST_WORDS, MOST_LETTERS = 700_000, 50_000_000
+MOST_WORDS, MOST_LETTERS = 400_000, 20_000_000
 
 
 def learn(labelled: DataFrame, languages: int = 100, texts: int = 300, words: int = 6000) -> dict[str, str]:
@@ -60,7 +61,6 @@ def learn(labelled: DataFrame, languages: int = 100, texts: int = 300, words: in
     return {row.lang: " " + " ".join(w.word for w in row.words) + " " for row in known.collect()}
 
 
-@functools.lru_cache(maxsize=256)
 def suffix_automaton(text: str) -> list[dict[str, int]]:
     """Transitions of the suffix automaton of ``text``: from state 0, exactly its substrings can be read."""
     moves, link, length, last = [{}], [-1], [0], 0
@@ -132,12 +132,6 @@ class Parser(dict):
         return np.frombuffer(self.table, np.int32).reshape(-1, len(self.automata) + 1)[places].sum(axis=0, dtype=np.int64)
 
 
-@functools.lru_cache(maxsize=2)
-def parser(known: tuple[tuple[str, str], ...]) -> Parser:
-    """One parser per Python worker and model, kept between tasks."""
-    return Parser(known)
-
-
 def language(known: dict[str, str]):
     """A function of a text column that gives (lang_pred, score, phrase_letters); see :func:`identify`."""
     names = sorted(known)
@@ -152,9 +146,10 @@ def language(known: dict[str, str]):
         second = np.delete(costs, best).min() if len(costs) > 1 else math.inf
         return names[best], float(1 - costs[best] / second), float(letters / counts[best])
 
-    def judge_all(texts: pd.Series) -> pd.DataFrame:
-        parse = parser(model)
-        return pd.DataFrame([judge(parse, text) for text in texts], columns=["lang_pred", "score", "phrase_letters"])
+    def judge_all(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        parse = Parser(model)
+        for texts in batches:
+            yield pd.DataFrame([judge(parse, text) for text in texts], columns=["lang_pred", "score", "phrase_letters"])
 
     return pandas_udf(judge_all, "lang_pred string, score double, phrase_letters double")
 
