@@ -22,8 +22,8 @@ from pairvote.session import materialize
 
 # Relative standard error asked of HyperLogLog++.
 DISTINCT_RSD = 0.02
-# Below this estimate a distinct count is recomputed exactly.
-EXACT_BELOW = 1000
+# Below this estimate a distinct count is recomputed exactly: up to a hundred values always are.
+EXACT_BELOW = 150
 # Largest set of ids joined with a broadcast hint.
 BROADCAST_LIMIT = 100_000
 # Quantile levels of the appearance and delay summaries.
@@ -71,7 +71,7 @@ def approx_distinct_opponents(votes: DataFrame, rsd: float = DISTINCT_RSD, exact
             )
         )
     )
-    est = met.groupBy("item").agg(F.approx_count_distinct("opponent", rsd).alias("est"))
+    est = materialize(met.groupBy("item").agg(F.approx_count_distinct("opponent", rsd).alias("est")), "opponent-estimates")
     # Items with many opponents are the few heavily shown ones; removing them with an
     # anti join keeps their rows out of the exact pass, and the pairs are deduplicated
     # before anything is counted.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairvote.functions.votes import decided_votes, loser, winner
-from pairvote.operators.pairs import rank_by_value
+from pairvote.operators.pairs import total_before
 from pairvote.session import ensure_checkpoint_dir, materialize
 
 DAMPING = 0.85
@@ -85,7 +85,9 @@ def pagerank_on_wins(votes: DataFrame, damping: float = DAMPING, tol: float = PA
     else:
         raise RuntimeError(f"PageRank still changes by {stats['delta']} after {max_rounds} rounds")
     result = ranks.select("item", "rank").checkpoint(eager=True)
-    return rank_by_value(result, "rank", "position").select("item", "rank", "position")
+    values = result.groupBy("rank").agg(F.count(F.lit(1)).alias("items"))
+    places = total_before(values, [F.col("rank").desc()], F.col("items"), "higher")
+    return result.join(places, "rank").select("item", "rank", (F.col("higher") + 1).cast("int").alias("position"))
 
 
 def comparison_links(votes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pairvote.functions.votes import decided_votes, is_decided, winner
 from pairvote.operators.items import item_appearances
-from pairvote.session import ensure_checkpoint_dir
+from pairvote.session import ensure_checkpoint_dir, materialize
 
 
 def pair_matchups(votes: DataFrame) -> DataFrame:
@@ -106,6 +106,24 @@ def rank_by_value(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
     return df.join(ranks, value)
 
 
+def total_before(rows: DataFrame, order: list, amount, name: str) -> DataFrame:
+    """Add ``name`` = the sum of ``amount`` over all rows that come earlier in ``order``.
+
+    The rows are dealt out in ranges of the order and written; each range is summed by
+    itself and starts from the total of the ranges before it. Only those totals, one row
+    per range, meet in one task. Rows that tie in ``order`` must be in no particular order.
+    """
+    ranged = rows.withColumn("_amount", amount).repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, "ordered-ranges")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_range").agg(F.sum("_amount").alias("_total")).select(
+        "_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start")
+    )
+    within = F.sum("_amount").over(Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    summed = ranged.withColumn("_within", F.coalesce(within, F.lit(0))).join(starts, "_range")
+    return summed.withColumn(name, F.col("_start") + F.col("_within")).drop("_amount", "_range", "_start", "_within")
+
+
 def copeland_scores(votes: DataFrame) -> DataFrame:
     """(item, majority_wins, majority_losses, draws, score, rank) from pairwise majorities."""
     m = pair_matchups(votes)

@@ -19,10 +19,11 @@ import itertools
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairvote.functions.votes import decided_votes, loser, utc_day, week_monday, winner
+from pairvote.operators.pairs import total_before
 from pairvote.operators.quality import one_per_vote
 from pairvote.session import ensure_checkpoint_dir, materialize
 
@@ -98,6 +99,8 @@ def fit_strengths(votes: DataFrame, prior_precision: float = 1.0) -> StrengthMod
         tol=SOLVER_TOL,
         maxIter=SOLVER_MAX_ITER,
     ).fit(data)
+    if regression.summary.totalIterations >= SOLVER_MAX_ITER:
+        raise RuntimeError(f"the strengths have not settled after {SOLVER_MAX_ITER} iterations")
     coef = regression.coefficients.toArray().tolist()
     spark = votes.sparkSession
     table = spark.createDataFrame(list(zip(labels, [float(c) for c in coef])), "item string, strength double")
@@ -161,8 +164,8 @@ def kemeny_consensus_ranking(votes: DataFrame) -> DataFrame:
     spark = votes.sparkSession
     ensure_checkpoint_dir(spark)
     strengths = fit_strengths(votes).strengths
-    order = Window.orderBy(F.col("strength").desc(), F.col("item").asc())
-    ranking = strengths.select("item", F.row_number().over(order).cast("int").alias("position"), "strength")
+    placed = total_before(strengths, [F.col("strength").desc(), F.col("item").asc()], F.lit(1), "higher")
+    ranking = placed.select("item", (F.col("higher") + 1).cast("int").alias("position"), "strength")
     ranking = materialize(ranking, "ranking")
     wins = materialize(pair_wins(votes), "pair-wins")
     still = 0
