@@ -151,7 +151,8 @@ def language(known: dict[str, str]):
         for texts in batches:
             yield pd.DataFrame([judge(parse, text) for text in texts], columns=["lang_pred", "score", "phrase_letters"])
 
-    return pandas_udf(judge_all, "lang_pred string, score double, phrase_letters double")
+    # Spark would repeat a deterministic function in every filter and column that uses its result.
+    return pandas_udf(judge_all, "lang_pred string, score double, phrase_letters double").asNondeterministic()
 
 
 def identify(docs: DataFrame, known: dict[str, str]) -> DataFrame:
