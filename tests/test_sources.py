@@ -95,33 +95,54 @@ def test_landed_files_keep_every_byte(spark, tmp_path):
     assert problems[("votes/d1/b.csv", 2)] == "blank"
 
 
-def test_large_files_are_read_in_splits(spark, tmp_path):
+def test_files_read_the_same_in_splits(spark, tmp_path):
     root = str(tmp_path / "landing")
-    # A made-up landed file with a byte-order mark, CRLF ends, a blank line and a last
-    # line without a terminator, plus a small file.
+    # Files made up for the test: byte-order marks, CRLF ends, a blank line, invalid UTF-8,
+    # last lines without a terminator, and a file that holds only a mark.
     body = ["aaaaaaaaaaa,bbbbbbbbbbb,left"] + [f"id{i:09d},x{i % 13:010d},right" for i in range(3000)]
-    big = ("﻿" + "\r\n".join(body[:1500]) + "\r\n\r\n" + "\n".join(body[1500:])).encode()
-    _write_files(root, {"v/big.csv": big, "v/small.csv": b"q,r,left\n", "v/empty.csv": b""})
-    whole = sorted(map(tuple, text.scan_landed_files(spark, root).collect()), key=str)
+    big = ("\ufeff" + "\r\n".join(body[:1500]) + "\r\n\r\n" + "\n".join(body[1500:])).encode()
+    _write_files(root, {
+        "v/big.csv": big, "v/plain.csv": big[3:] + b"\n", "v/small.csv": b"q,r,left\n", "v/empty.csv": b"",
+        "v/invalid.csv": b"a\xff,b,left\n" * 2000, "v/mark.csv": b"\xef\xbb\xbf", "v/mark_line.csv": b"\xef\xbb\xbf\n",
+    })
+
+    def read():
+        rows = text.scan_landed_files(spark, root).select("file_name", "line_no", F.hex(F.col("value").cast("binary")))
+        return sorted(map(tuple, rows.collect()))
+
+    whole = read()
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
     try:
         blocks = spark.read.text(os.path.join(root, "v", "big.csv")).select("_metadata.file_block_start")
         assert blocks.distinct().count() > 3
-        got = sorted(map(tuple, text.scan_landed_files(spark, root, whole_file_limit=100).collect()), key=str)
+        assert read() == whole
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    lines = {name: [bytes.fromhex(value) for file, _, value in whole if file == f"v/{name}.csv"] for name in ("big", "plain", "invalid", "mark", "mark_line", "empty")}
+    expected = [line.encode() for line in body[:1500] + [""] + body[1500:]]
+    assert lines["plain"] == expected
+    assert lines["big"] == [b"\xef\xbb\xbf" + expected[0]] + expected[1:]
+    assert lines["invalid"] == [b"a\xff,b,left"] * 2000
+    assert lines["mark"] == lines["mark_line"] == [b"\xef\xbb\xbf"]
+    assert lines["empty"] == []
+
+
+def test_other_splits_than_counted_fail(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    _write_files(root, {"v/a.csv": b"aaaaaaaaaaa,bbbbbbbbbbb,left\n" * 3000})
+    lines = text.scan_landed_files(spark, root)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        with pytest.raises(PySparkException, match="after their lines were counted"):
+            lines.count()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert got == whole
-    first = [r for r in got if r[0] == "v/big.csv" and r[1] == 1]
-    assert first == [("v/big.csv", 1, "﻿aaaaaaaaaaa,bbbbbbbbbbb,left")]
-    assert len([r for r in got if r[0] == "v/big.csv"]) == 3002
 
 
 def test_awkward_file_names_are_kept(spark, tmp_path):
     root = str(tmp_path / "land ing")
-    _write_files(root, {"d x/a+b c%d.csv": b"q,r,left\n"})
-    whole = text.scan_landed_files(spark, root).collect()
-    split = text.scan_landed_files(spark, root, whole_file_limit=0).collect()
-    assert [r.file_name for r in whole] == [r.file_name for r in split] == ["d x/a+b c%d.csv"]
+    _write_files(root, {"d x/a+b c%d.csv": b"q,r,left\n", "d x/m+ %.csv": b"\xef\xbb\xbf"})
+    assert sorted(r.file_name for r in text.scan_landed_files(spark, root).collect()) == ["d x/a+b c%d.csv", "d x/m+ %.csv"]
 
 
 def test_text_lines_reader(spark, tmp_path):
