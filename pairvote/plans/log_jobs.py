@@ -128,7 +128,9 @@ def merge_vote_batches(spark: SparkSession, log: DataFrame, target: str | None =
         midnight = dt.time(tzinfo=dt.timezone.utc)
         start, end = dt.datetime.combine(first, midnight), dt.datetime.combine(last + dt.timedelta(days=1), midnight)
         merge_batch(spark, log.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end))), target)
-    return spark.read.parquet(target).select("vote_id", "lid", "rid", "voted", "voted_at", "received_at")
+    # An empty table has no files to take the columns from.
+    columns = log.select("vote_id", "lid", "rid", "voted", "voted_at", "received_at")
+    return spark.read.schema(columns.schema).parquet(target).select(columns.columns)
 
 
 # ---------------------------------------------------------------------------------------
