@@ -1,9 +1,11 @@
 """Finding licence notices in texts and naming their licence family.
 
-A logistic regression over word n-grams judges each paragraph (a line of text) that holds a
-word from the licence vocabulary. It is trained on pieces of well-known notices and, as the
-class 'unknown', on sentences that use the same words otherwise and on notices whose words are
-out of order. Held-out 'unknown' paragraphs set the probability above which a family is believed,
+Lines are joined to paragraphs, as notices are often wrapped, and paragraphs are cut where a
+sentence or a family's name ends, so that a part names one family at most. A logistic regression
+over word n-grams judges each part that shares a telling term with any notice. It is trained on
+pieces of well-known notices and, as the class 'unknown', on sentences that use the same words
+otherwise, on pieces that several families' notices have, and on notices whose words are out of
+order. Held-out 'unknown' paragraphs set the probability above which a family is believed,
 between 0.5 and 0.9, and it is reported only if the paragraph shares enough word pairs with one
 of that family's notices.
 """
@@ -11,12 +13,18 @@ of that family's notices.
 from __future__ import annotations
 
 import random
+import re
+from bisect import bisect_right
+from collections.abc import Iterator
+from itertools import accumulate, groupby
 
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.functions import pandas_udf
 
 from pairvote.llm.tables import numbered, text_or_empty
 
@@ -26,7 +34,7 @@ UNKNOWN = "unknown"
 NOTICES = {
     "AGPL": (
         "Licensed under the GNU Affero General Public License", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
-        "SPDX-License-Identifier: AGPL",
+        "SPDX-License-Identifier: AGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
     ),
     "Apache": (
         "Licensed under the Apache License, Version", "you may not use this file except in compliance with the License", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE",
@@ -44,8 +52,13 @@ NOTICES = {
     "GPL": (
         "Licensed under the GNU General Public License, version", "This work is licensed under the GNU General Public License, version", "SPDX-License-Identifier: GPL", "Released under the GNU General Public License",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License",
+    ),
+    "LGPL": (
+        "Licensed under the GNU Lesser General Public License", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation", "SPDX-License-Identifier: LGPL",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
     ),
-    "LGPL": ("Licensed under the GNU Lesser General Public License", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation", "SPDX-License-Identifier: LGPL"),
     "MIT": (
         "Released under the MIT License", "Licensed under the MIT License", "This project is licensed under the MIT License", "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
@@ -54,6 +67,14 @@ NOTICES = {
     "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License", "Licensed under the Mozilla Public License", "SPDX-License-Identifier: MPL"),
 }
 
+#: Short names of the families. The first group says enough by itself, the second only within a phrase.
+SHORT_NAMES = {
+    "AGPL": ("AGPL", "AGPLv", "GNU AGPL"), "GPL": ("GPL", "GPLv", "GNU GPL"), "LGPL": ("LGPL", "LGPLv", "GNU LGPL"), "MPL": ("MPL", "MPLv", "Mozilla Public License"),
+    "CC BY": ("CC BY",), "CC BY-NC": ("CC BY-NC",), "CC BY-SA": ("CC BY-SA",),
+}
+NAMES_IN_PHRASES = {"Apache": ("Apache",), "BSD": ("BSD",), "MIT": ("MIT",)}
+PHRASES = ("{} License", "{} licensed", "License: {}", "Licence: {}", "Dual licensing: {}", "Licensed under {}", "Distributed under the {}", "Released under the {}", "under the terms of the {}", "under the {} license", "or {} license")
+
 #: Sentences with the same words that grant nothing.
 OTHER_SENTENCES = (
     "She renewed her driving licence last week", "The city issued a license to sell food at the market", "All rights reserved", "Copyright of the photographs belongs to the museum",
@@ -63,8 +84,90 @@ OTHER_SENTENCES = (
     "The source of the river lies under the mountain", "Creative people need common ground", "Redistribution of wealth was the subject of the debate", "They study and work at the MIT campus in Massachusetts",
 )
 
-#: A paragraph without any of these holds no notice of the families above.
-LICENCE_WORDS = r"(?i)licen[sc]e|creative\s+commons|redistribut|permission|copyright"
+#: Words that say nothing about licences, not even in pairs.
+FUNCTION_WORDS = frozenset("a all an and any are as at be by for from in is it may must not of on or other that the their this to under with you".split())
+
+#: Where a part of a paragraph ends: after a sentence, or after a family's name and what belongs to it.
+PART_END = re.compile(
+    r"[.!?](?=\s)|\b(?:GNU\s+(?:(?:Lesser|Library|Affero)\s+)?General\s+Public|Mozilla\s+Public|Creative\s+Commons\s+Attribution(?:\W+(?:NonCommercial|ShareAlike|NoDerivatives|NoDerivs))*"
+    r"|CC\W+BY(?:\W+(?:NC|SA|ND)\b)*|[AL]?GPL|MPL|Apache|BSD|MIT)(?:v?[\d.]*\d\+?)?(?:\W+(?:(?:v|version\s+)?\d[\d.]*\b|International|Unported|Software(?=\s+Licen)|Clause|Licen[sc]ed?\b))*",
+    re.IGNORECASE,
+)
+
+#: At most so many words are judged together. A window begins at least every half of that.
+WINDOW = 60
+
+#: A window of the last words of a part sees a name without what comes long before it.
+LAST_WORDS = 10
+
+
+def phrased_names() -> list[tuple[str, str]]:
+    """(family, notice) for the short names, alone and in phrases."""
+    alone = [(family, name) for family, names in SHORT_NAMES.items() for name in names]
+    return alone + [(family, phrase.format(name)) for family, names in (SHORT_NAMES | NAMES_IN_PHRASES).items() for name in names for phrase in PHRASES]
+
+
+def all_notices() -> list[tuple[str, str]]:
+    """(family, notice) of all notices, long and short."""
+    return [(family, notice) for family, notices in NOTICES.items() for notice in notices] + phrased_names()
+
+
+def telling_terms() -> str:
+    """A pattern for the word pairs and single-word names of all notices, but for pairs of function words.
+
+    Parts without a match have at most phrases such as 'under the' in common with a notice.
+    """
+    followers: dict[str, set[str]] = {}
+    alone = set()
+    for _, notice in all_notices():
+        parts = re.findall("[a-z]+", notice.lower())
+        alone.update(parts if len(parts) == 1 else ())
+        for first, second in zip(parts, parts[1:]):
+            if not {first, second} <= FUNCTION_WORDS:
+                followers.setdefault(first, set()).add(second)
+    pairs = (f"{first}[^a-zA-Z]++(?:{'|'.join(sorted(seconds))})" for first, seconds in sorted(followers.items()))
+    return f"(?i)(?<![a-zA-Z])(?:{'|'.join([*sorted(alone), *pairs])})(?![a-zA-Z])"
+
+
+def windows(text: str) -> Iterator[tuple[int, int, str]]:
+    """(part, line, paragraph): windows over the parts of all paragraphs, with the line where each begins.
+
+    A notice can follow other words without a full stop, so every line of a part begins a
+    window. Of windows with the same number ``part``, the first that is a notice is the whole one.
+
+    Lines without letters or digits, such as the bare comment signs in a file's header, end a
+    paragraph. A heading like 'License' belongs to the paragraph that follows.
+    """
+    part = 0
+    heading: list[tuple[int, str]] = []
+    for has_words, lines in groupby(enumerate(re.split(r"\r\n?|\n", text)), lambda line: re.search(r"[^\W_]", line[1]) is not None):
+        if not has_words:
+            continue
+        paragraph = heading + list(lines)
+        if not heading and len(paragraph) == 1 and re.fullmatch(r"\W*(?:\w+\W+)?licen[sc](?:e|es|ing)\W*", paragraph[0][1], re.IGNORECASE):
+            heading = paragraph
+            continue
+        heading = []
+        joined = " ".join(line for _, line in paragraph)
+        starts = [0, *accumulate(len(line) + 1 for _, line in paragraph)]
+        begin = 0
+        for end in [*(match.end() for match in PART_END.finditer(joined)), len(joined)]:
+            found = [(match.start() + begin, match.end() + begin) for match in re.finditer("[A-Za-z]+", joined[begin:end])]
+            line_of = [bisect_right(starts, first) - 1 for first, _ in found]
+            new_lines = (k for k in range(1, len(found)) if line_of[k] != line_of[k - 1])
+            for k in sorted({*range(0, len(found), WINDOW // 2), *new_lines, max(len(found) - LAST_WORDS, 0)}) if found else ():
+                yield part + k // WINDOW, paragraph[line_of[k]][0], joined[found[k][0] : found[min(k + WINDOW, len(found)) - 1][1]]
+            part += len(found) // WINDOW + 1
+            begin = end
+
+
+def text_windows(text: str) -> Column:
+    """The result of :func:`windows` for each text of a column."""
+
+    def cut(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: [{"part": part, "line": line, "paragraph": words} for part, line, words in windows(text)])
+
+    return pandas_udf(cut, "array<struct<part:int,line:int,paragraph:string>>")(text)
 
 
 def words(text: Column) -> Column:
@@ -88,7 +191,9 @@ def features(paragraphs: DataFrame) -> DataFrame:
 def training_paragraphs(seed: int = 5, pieces: int = 12) -> list[tuple[str, str, bool]]:
     """(paragraph, family, held_out): notices whole and in pieces, and what is to be told apart from them."""
     draw = random.Random(seed)
-    rows = []
+    rows = [(notice, family, False) for family, notice in phrased_names()] * 4
+    plain = lambda text: f" {' '.join(re.findall('[a-z]+', text.lower()))} "
+    known = {family: [plain(notice) for notice in notices] for family, notices in NOTICES.items()}
     for family, notices in NOTICES.items():
         for notice in notices:
             parts = notice.split()
@@ -97,7 +202,8 @@ def training_paragraphs(seed: int = 5, pieces: int = 12) -> list[tuple[str, str,
                 kept = draw.randint(min(len(parts), 5), len(parts))
                 start = 0 if family.startswith("CC") else draw.randint(0, len(parts) - kept)
                 piece = notice if len(parts) < 6 else " ".join(parts[start : start + kept])
-                rows.append((piece, family, k % 4 == 0))
+                shared = any(plain(piece) in other for name, others in known.items() if name != family for other in others)
+                rows.append((piece, UNKNOWN if shared else family, k % 4 == 0))
                 rows.append((" ".join(draw.sample(parts, len(parts))), UNKNOWN, k % 4 == 0))
     for sentence in OTHER_SENTENCES:
         parts = sentence.split()
@@ -121,24 +227,28 @@ def find_licences(docs: DataFrame, least_shared: float = 0.6) -> DataFrame:
     """(doc_id, licences, notices) for every row, from its whole text.
 
     ``licences`` has the families found, sorted; ``notices`` has (line, family, probability,
-    shared) in order, where ``shared`` is the part of the paragraph's word pairs that occur in
+    shared) in order, where ``line`` is the one in which the notice begins and ``shared`` is the
+    part of the paragraph's word pairs that occur in
     notices of the family, or of a notice's pairs that occur in the paragraph. Both are empty where nothing is found, as in null and empty texts.
     Repeated rows and null ids keep rows of their own; columns other than ``doc_id`` and
     ``text`` are ignored.
     """
     model, names, sure = train(docs.sparkSession)
     texts = numbered(docs.select("doc_id", text_or_empty().alias("text")), "row")
-    lines = texts.where(F.col("text").rlike(LICENCE_WORDS)).select("row", F.posexplode(F.split("text", r"\r?\n|\r")).alias("line", "paragraph"))
-    judged = model.transform(features(lines.where(F.col("paragraph").rlike(LICENCE_WORDS))))
+    telling = telling_terms()
+    cut = texts.where(F.col("text").rlike(telling)).select("row", F.inline(text_windows("text")))
+    judged = model.transform(features(cut.where(F.col("paragraph").rlike(telling))))
     family = F.element_at(F.array(*map(F.lit, names)), (F.col("prediction") + 1).cast("int"))
-    found = judged.select("row", "line", family.alias("family"), F.array_max(vector_to_array("probability")).alias("probability"), sequences(F.col("words"), 2).alias("pairs"))
-    templates = features(docs.sparkSession.createDataFrame([(name, notice) for name, notices in NOTICES.items() for notice in notices], "family string, paragraph string")).select(
-        "family", sequences(F.col("words"), 2).alias("notice")
+    found = judged.select("row", "part", "line", F.length("paragraph").alias("size"), family.alias("family"), F.array_max(vector_to_array("probability")).alias("probability"), sequences(F.col("words"), 2).alias("pairs"), "words")
+    templates = features(docs.sparkSession.createDataFrame(all_notices(), "family string, paragraph string")).select(
+        "family", F.when(F.size("words") == 1, F.col("words")).otherwise(sequences(F.col("words"), 2)).alias("notice")
     )
-    shared = F.size(F.array_intersect("pairs", "notice")) / F.least(F.size(F.array_distinct("pairs")), F.size(F.array_distinct("notice")))
+    common = F.size(F.array_intersect(F.concat("words", "pairs"), "notice"))
+    shared = common / F.greatest(F.least(F.size(F.array_distinct("pairs")), F.size(F.array_distinct("notice"))), F.lit(1))
     confirmed = (
         found.where((F.col("family") != UNKNOWN) & (F.col("probability") > sure)).join(F.broadcast(templates), "family")
-        .groupBy("row", "line", "family", "probability").agg(F.max(shared).alias("shared")).where(F.col("shared") >= least_shared)
+        .groupBy("row", "part", "line", "size", "family", "probability").agg(F.max(shared).alias("shared")).where(F.col("shared") >= least_shared)
+        .groupBy("row", "part").agg(F.min(F.struct("line", -F.col("size"), "family", "probability", "shared")).alias("whole")).select("row", "whole.*")
     )
     by_row = confirmed.groupBy("row").agg(
         F.array_sort(F.collect_set("family")).alias("licences"), F.array_sort(F.collect_list(F.struct("line", "family", "probability", "shared"))).alias("notices")
