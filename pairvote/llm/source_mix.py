@@ -5,6 +5,8 @@ many words. The mix is a row of slots, one block each. Slot i stands at the frac
 i times the golden ratio; these points fill the unit interval evenly at every length, so
 mapping them through the sources' cumulative weights keeps each stretch of the mix near the
 target weights. The r-th slot of a source takes its r-th block, starting over after the last.
+A source whose last block is short, or which few points meet, gets the slots that it lacks for
+its target at evenly spread places.
 
 Only built-in functions are used. Ranks and running totals are taken in two steps, within
 small groups and then over the groups' totals, so a source that holds most rows is spread out.
@@ -54,6 +56,24 @@ def _ranges(groups: DataFrame, amount: Column, name: str) -> DataFrame:
     return groups.withColumn(name, F.coalesce(F.sum(amount).over(before), F.lit(0)))
 
 
+def _complete(slots: DataFrame, targets: DataFrame, block_words: int, length: int) -> DataFrame:
+    """(slot, group, place): ``slots`` numbered anew, with those added that sources lack for their targets."""
+    size, target = F.col("source_size"), F.col("target")
+    passes = F.floor(target / size)
+    needed = passes * F.ceil(size / block_words) + F.ceil((target - passes * size) / block_words - 1e-9)
+    lacking = targets.where("target > 0").join(slots.groupBy("place").count(), "place", "left").select("place", (needed - F.coalesce("count", F.lit(0))).cast("long").alias("lacks")).where("lacks > 0")
+    first = F.pmod((F.col("place") + 1) * GOLDEN, F.lit(1.0))  # so that the sources' added slots don't meet
+    added = lacking.select("place", "lacks", first.alias("first"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("lacks") - 1)).alias("k")).select(
+        "place", (length * (F.col("k") + F.col("first")) / F.col("lacks")).alias("at")
+    )
+    every = slots.select("place", F.col("slot").cast("double").alias("at")).unionByName(added).withColumn("stretch", F.floor(F.col("at") / GROUP_ROWS))
+    before = W.partitionBy().orderBy("stretch").rowsBetween(W.unboundedPreceding, -1)  # one row per stretch
+    counts = every.groupBy("stretch").count().select("stretch", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
+    within = F.row_number().over(W.partitionBy("stretch").orderBy("at", "place")) - 1
+    numbers = every.withColumn("within", within).join(counts, "stretch").select((F.col("earlier") + F.col("within")).alias("slot"), "place")
+    return numbers.withColumn("group", F.floor(F.col("slot") / GROUP_ROWS))
+
+
 def schedule(targets: DataFrame, block_words: int = 128) -> DataFrame:
     """(slot, place, block, words): the block at each slot of the mix and how many of its words are taken.
 
@@ -64,8 +84,9 @@ def schedule(targets: DataFrame, block_words: int = 128) -> DataFrame:
     edges = [0.0]
     for row in used:
         edges.append(edges[-1] + row.target / total)
-    slots = targets.sparkSession.range(int(-(-total // block_words))).select(
-        F.col("id").alias("slot"), F.floor(F.col("id") / GROUP_ROWS).alias("group"), F.pmod(F.col("id") * GOLDEN, F.lit(1.0)).alias("point")
+    length = int(-(-total // block_words))
+    slots = targets.sparkSession.range(length).select(
+        F.col("id").alias("slot"), F.pmod(F.col("id") * GOLDEN, F.lit(1.0)).alias("point")
     )
     if not used:
         return slots.select("slot", F.lit(0).alias("place"), F.lit(0).cast("long").alias("block"), F.lit(0).cast("double").alias("words"))
@@ -73,6 +94,7 @@ def schedule(targets: DataFrame, block_words: int = 128) -> DataFrame:
     mapped = Bucketizer(splits=[*edges[:-1], 2.0, 3.0], inputCol="point", outputCol="interval").transform(slots)
     places = F.array(*(F.lit(row.place) for row in used))
     mapped = mapped.withColumn("place", F.element_at(places, (F.least("interval", F.lit(last)) + 1).cast("int")))
+    mapped = _complete(mapped, targets, block_words, length)
     counts = _ranges(mapped.groupBy("place", "group").count(), F.col("count"), "earlier").drop("count")
     within = F.row_number().over(W.partitionBy("place", "group").orderBy("slot")) - 1
     ranked = mapped.withColumn("within", within).join(counts, ["place", "group"]).withColumn("rank", F.col("earlier") + F.col("within"))

@@ -24,6 +24,15 @@ def test_taken_words_come_near_the_targets(spark):
     assert abs(head - 300 * 128) < 0.05 * 300 * 128
 
 
+def test_small_sources_reach_their_targets(spark):
+    sizes = [("large", 1_000_000), *((f"small{k}", 20) for k in range(12)), *((f"two blocks{k}", 140) for k in range(12)), ("thirty", 30)]
+    targets = M.source_targets(spark.createDataFrame(sizes, "source string, size long"))
+    slots = M.schedule(targets).toPandas()
+    taken = slots.groupby("place")["words"].sum()
+    assert all(abs(taken.get(r.place, 0) - r.target) < 1 for r in targets.collect())
+    assert slots["slot"].is_unique and slots["slot"].max() < 1.02 * len(slots)
+
+
 def test_odd_rows(odd_docs, no_docs):
     sizes, pieces = M.mix(odd_docs)
     found = M.words_taken(sizes, pieces).collect()
