@@ -33,23 +33,21 @@ LONGEST_LEARNED = 40
 MOST_WORDS, MOST_LETTERS = 400_000, 20_000_000
 
 
-def learn(labelled: DataFrame, languages: int = 100, texts: int = 300, words: int = 6000) -> dict[str, str]:
+def learn(labelled: DataFrame, texts: int = 300, words: int = 6000) -> dict[str, str]:
     """Known text per language from labelled rows (text, lang).
 
-    The sample is bounded: the ``languages`` most frequent labels, for each the ``texts``
-    different texts with the smallest hashes, and of those the ``words`` most frequent words.
+    Every label is learned. The sample of each is bounded: the ``texts`` different texts with
+    the smallest hashes, and of those the ``words`` most frequent words.
     Null labels and null texts teach nothing.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text", F.xxhash64("text").alias("pick"))
-    by_label = rows.groupBy("lang").count()
-    common = by_label.orderBy(F.desc("count"), "lang").limit(languages).select("lang")
     picks = (
         rows.select("lang", "pick").distinct()
         .withColumn("place", F.row_number().over(W.partitionBy("lang").orderBy("pick")))
-        .where(F.col("place") <= texts).join(common, "lang").select("lang", "pick")
+        .where(F.col("place") <= texts).select("lang", "pick")
     )
     spoken = (
-        rows.join(F.broadcast(picks), ["lang", "pick"])  # at most languages * texts rows
+        rows.join(F.broadcast(picks), ["lang", "pick"])  # at most ``texts`` rows per label
         .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")).alias("word"))
         .withColumn("word", F.regexp_replace("word", r"\p{M}+", ""))
         .where(F.length("word").between(1, LONGEST_LEARNED))

@@ -26,6 +26,16 @@ def test_odd_rows(odd_docs, no_docs):
     assert {r.lang_pred for r in L.identify(odd_docs, {}).collect()} == {"und"}
 
 
+def test_every_label_is_learned(spark):
+    # Made-up languages, each in letters of its own.
+    rows = [(k, " ".join(chr(0x4E00 + 20 * k + j) * 2 for j in range(20)), f"l{k:03}") for k in range(170)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    known = L.learn(docs)
+    assert sorted(known) == [lang for _, _, lang in rows]
+    assert {(r.doc_id, r.lang_pred) for r in L.identify(docs, known).collect()} == {(k, lang) for k, _, lang in rows}
+    assert L.keep_known(docs, known).count() == len(rows)
+
+
 def test_keeping_known_languages_changes_only_missing_labels(odd_docs):
     kept = L.keep_known(odd_docs, L.learn(odd_docs))
     assert kept.columns == odd_docs.columns
