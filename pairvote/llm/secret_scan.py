@@ -5,15 +5,17 @@ fitting encoding (hexadecimal, base32, letters, letters and digits, base64) says
 characters a random key would draw evenly. Three tests then look at it: chi-squared for even
 use of the alphabet, the number of runs above and below the alphabet's middle, and the
 correlation of neighbouring characters. A candidate is reported if none of them rules out
-randomness and its letters are too evenly spread for an ordinary word.
+randomness and an ordinary word is too unlikely to look like it: words keep to letters or digits
+and to one case for a while, and some letters rarely follow others.
 
-How unlikely an ordinary word is to be so even depends on its length, and a corpus has very
-many words. So false discoveries are controlled over the whole table, for each class of
+How unlike a word a key is depends on its length, and a corpus has very many words. So false discoveries are controlled over the whole table, for each class of
 lengths by itself. Only built-in functions are used.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
 from pairvote.llm.tables import numbered, text_or_empty
@@ -38,8 +40,17 @@ ENCODINGS = (
     ("^[A-Za-z0-9+/]+$", UPPER + LOWER + DIGITS + "+/"), ("^[A-Za-z0-9_-]+$", UPPER + LOWER + DIGITS + "-_"), ("^.+$", UPPER + LOWER + DIGITS + "+/-_"),
 )
 
-#: Chance that two letters of ordinary text are the same.
-TEXT_COINCIDENCE = 0.065
+#: How rare each letter is after each other in ordinary words: row a, b, ... z for the letter before, in natural logarithms.
+LETTER_PAIRS = (
+    "43334535374232537232445546 24342455245244246334356636 25442552373344246332356647 24431445266344346333355657 34333345475332445222544356 34442245276344247333355647 35441543376343347233355655 25442555275444247343465646 34333435465331346322546564 "
+    "24432545363444248434255757 34441445265343346423454647 25432555275244247433356637 23442555275434227434356647 35322425364444346432445656 44334445464332337233343556 25442454375254236233455647 44444455476354444333155756 25342445274434247333455647 "
+    "35342453274344335432355647 25342453275444346233455646 33343446376232437222556566 24441455276444347434555646 24442453275443246234555567 34342354375434426432555436 34343445365333326322544534 25441455286444346443466544"
+).split()
+
+#: How often a digit, a small letter, a capital and a sign follow each of these in ordinary words, names and paths.
+KINDS = (DIGITS, LOWER, UPPER, "+/-_")
+KIND_PAIRS = ((0.88, 0.03, 0.03, 0.06), (0.01, 0.93, 0.03, 0.03), (0.02, 0.25, 0.70, 0.03), (0.20, 0.60, 0.15, 0.05))
+SYMBOLS = "".join(KINDS)
 
 SPAN = "array<struct<start:int,end:int,found:string>>"
 
@@ -76,6 +87,18 @@ def lower_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(-1.5976 * bounded - 0.07056 * bounded * bounded * bounded))
 
 
+def pair_chances() -> list[float]:
+    """Logarithm of the chance of each of SYMBOLS after each of them in ordinary text, row by row."""
+    chances = []
+    for before in SYMBOLS:
+        kind_before = next(k for k, symbols in enumerate(KINDS) if before in symbols)
+        row = [math.exp(-int(rarity)) for rarity in LETTER_PAIRS[LOWER.index(before.lower())]] if before.isalpha() else [1.0] * len(LOWER)
+        for kind, symbols in enumerate(KINDS):
+            within = [share / sum(row) for share in row] if symbols.isalpha() else [1 / len(symbols)] * len(symbols)
+            chances += [math.log(KIND_PAIRS[kind_before][kind] * share) for share in within]
+    return chances
+
+
 def test_randomness(candidates: DataFrame) -> DataFrame:
     """Adds to rows with ``found``: n, chance_random (the least of the three tests, times three) and chance_ordinary."""
     alphabet = F.coalesce(*(F.when(F.col("found").rlike(pattern), F.lit(letters)) for pattern, letters in ENCODINGS))
@@ -91,13 +114,16 @@ def test_randomness(candidates: DataFrame) -> DataFrame:
         "changes": F.expr("double(size(filter(neighbours, x -> x < 0)))"),
         "together": F.expr("aggregate(neighbours, 0D, (s, x) -> s + x)"),
     })
+    # If a random key is r times as likely to be this candidate as ordinary text is, then ordinary text gets such a ratio with a chance of 1 / r at most.
+    chances = F.split(F.lit(" ".join(f"{chance:.3f}" for chance in pair_chances())), " ").cast("array<double>")
+    symbols = F.transform("letters", lambda letter: F.instr(F.lit(SYMBOLS), letter))
+    after = F.zip_with(F.slice("symbols", 1, F.size("symbols") - 1), F.slice("symbols", 2, F.size("symbols") - 1), lambda a, b: F.element_at(chances, (a - 1) * len(SYMBOLS) + b))
+    sums = sums.withColumn("symbols", symbols).withColumn("as_text", F.aggregate(after, F.lit(0.0), lambda total, chance: total + chance))
     n, k, steps = F.col("n"), F.col("k"), F.col("n") - 1
     uneven = lower_tail(-(F.col("chi") - (k - 1)) / F.sqrt(2 * (k - 1)))
     runs = 2 * lower_tail(-F.abs(2 * F.col("changes") - steps) / F.sqrt(steps))
     serial = 2 * lower_tail(-F.abs(F.col("together")) / (F.sqrt(steps) * (k * k - 1) / 12))
-    # In ordinary text, letters meet themselves more often, and more so the longer the word.
-    extra = n * F.greatest(k * TEXT_COINCIDENCE - 1, F.lit(0.0))
-    ordinary = lower_tail((F.col("chi") - (k - 1) - extra) / F.sqrt(2 * (k - 1 + 2 * extra)))
+    ordinary = F.exp(F.greatest(F.least(F.col("as_text") + steps * F.log(k), F.lit(0.0)), F.lit(-600.0)))
     return sums.withColumns({"chance_random": 3 * F.least(uneven, runs, serial), "chance_ordinary": ordinary}).select(
         *candidates.columns, "n", "chance_random", "chance_ordinary"
     )
