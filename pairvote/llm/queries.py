@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pairvote.llm import exact_dedup, jaccard_join, language_id, licence_scan, packing, secret_scan, source_mix, url_filter
+from pairvote.llm import exact_dedup, jaccard_join, language_id, licence_scan, packing, pair_index, secret_scan, source_mix, url_filter
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +86,14 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     Columns: doc_id, licences, notices (line, family, probability, shared).
     """
     return licence_scan.find_licences(_documents(spark, folder))
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many byte-level BPE tokens each document has, with digests of its token ids and of the text they decode to.
+
+    Columns: doc_id, n_tokens, ids_sha256 (of the decimal ids, joined by commas), decoded_sha256.
+    """
+    decoded = pair_index.decode(pair_index.encode(_documents(spark, folder)))
+    # Written as "[1, 2, 3]", which needs no string for every id.
+    ids = F.replace(F.btrim(F.col("tokens").cast("string"), F.lit("[]")), F.lit(" "), F.lit(""))
+    return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
