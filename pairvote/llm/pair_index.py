@@ -27,7 +27,7 @@ from pairvote.llm.tokens import SPLIT_PATTERN, read_tokenizer, token_ranks, toke
 #: Pieces that are looked up together; a longer text is encoded in parts.
 PIECES_PER_STEP = 1 << 19
 #: Tokens remembered for pieces met before; beyond that a task starts to learn its pieces anew.
-TOKENS_KEPT = 1 << 23
+TOKENS_KEPT = 1 << 22
 #: Stands for "this pair cannot merge", after all ranks.
 NO_RANK = np.iinfo(np.int32).max
 
@@ -240,8 +240,9 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
             known = (ids >= 0) & (ids < len(written))
             ids = np.where(known, ids, 0)
             ends = np.append(0, np.cumsum(lengths[ids] * known))[np.cumsum(sizes)].tolist()
-            text = b"".join(written.take(pa.array(ids[known])).to_numpy(zero_copy_only=False))
-            texts = [text[start:end].decode("utf-8", "replace") for start, end in zip([0, *ends], ends)]
+            # What is taken lies side by side in one buffer.
+            text = memoryview(written.take(pa.array(ids[known])).buffers()[2] or b"")
+            texts = [str(text[start:end], "utf-8", "replace") for start, end in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
 
     return encoded.mapInArrow(run, schema)
