@@ -25,7 +25,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from pairvote.llm.tables import numbered, text_or_empty, without_rows
+from pairvote.llm.tables import freeing, numbered, text_or_empty, without_rows
 from pairvote.operators.graph import connected_components
 from pairvote.session import materialize
 
@@ -64,7 +64,6 @@ def mixed(values: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * ODD)
 
 
-@functools.lru_cache(maxsize=64)
 def powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The first 2**bits powers of an odd number modulo 2**64, and their inverses."""
     inverse = pow(int(ODD), -1, 1 << 64)
@@ -72,6 +71,10 @@ def powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.concatenate([one, np.full((1 << bits) - 1, base, np.uint64)])) for base in (int(ODD), inverse))
 
 
+#: The powers for texts of up to 64 KB are kept; longer texts are rare enough to make them anew.
+KEPT_POWERS = functools.cache(lambda: powers(16))
+
+
 def shingles(text: str, width: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of all runs of ``width`` words, or of all words if there are fewer."""
     data = np.frombuffer(text.encode().translate(LOWER), np.uint8)
@@ -80,7 +83,7 @@ def shingles(text: str, width: int) -> np.ndarray:
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.empty(0, np.uint64)
-    up, down = powers(max(10, len(data).bit_length()))
+    up, down = KEPT_POWERS() if len(data) <= 1 << 16 else powers(len(data).bit_length())
     running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * up[: len(data)])])
     words = mixed((running[ends] - running[starts]) * down[starts])
     width = min(width, len(words))
@@ -123,7 +126,7 @@ def count_shingles(texts: DataFrame, width: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([scale.tobytes()], pa.binary())], names=["piece", "counts"])
 
     schema = "piece int, counts binary"
-    summed = texts.select("text").mapInArrow(count, schema).repartition("piece").mapInArrow(total, schema)
+    summed = texts.select("text").mapInArrow(freeing(count), schema).repartition("piece").mapInArrow(freeing(total), schema)
     sketch = np.zeros(cells, np.uint8)
     for row in summed.toLocalIterator():
         sketch[row.piece * piece : (row.piece + 1) * piece] = np.frombuffer(row.counts, np.uint8)
@@ -169,7 +172,7 @@ def text_prefixes(texts: DataFrame, sketch: np.ndarray, width: int, percent: int
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(prefixes), pa.int64()))
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(wholes, pa.int64()), pa.array(outlines, pa.binary()), lists], names=schema.names)
 
-    return texts.select("doc_id", "row", "text").mapInArrow(run, schema).withColumn("start", F.xxhash64("prefix", "n"))
+    return texts.select("doc_id", "row", "text").mapInArrow(freeing(run), schema).withColumn("start", F.xxhash64("prefix", "n"))
 
 
 def neighbours(blocks: DataFrame, percent: int) -> DataFrame:
@@ -201,7 +204,7 @@ def neighbours(blocks: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(a), pa.array(b, mask=~paired)], names=["token", "a", "b"])
 
     ordered = blocks.select("token", "n", "id").repartition("token").sortWithinPartitions("token", "n", "id")
-    return ordered.mapInArrow(run, "token long, a long, b long")
+    return ordered.mapInArrow(freeing(run), "token long, a long, b long")
 
 
 def shingle_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -215,7 +218,7 @@ def shingle_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     wanted = materialize(wanted.distinct(), "wanted-texts")
     if wanted.count() <= SENT_ROWS:
         wanted = F.broadcast(wanted)
-    return materialize(texts.join(wanted, "row", "left_semi").select("row", "text").mapInArrow(sets, "row long, items binary"), "shingle-sets")
+    return materialize(texts.join(wanted, "row", "left_semi").select("row", "text").mapInArrow(freeing(sets), "row long, items binary"), "shingle-sets")
 
 
 def possible_pairs(known: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -231,7 +234,7 @@ def possible_pairs(known: DataFrame, pairs: DataFrame, percent: int) -> DataFram
 
     of = lambda name: known.select(F.col("row").alias(name), F.col("n").alias(f"n_{name}"), F.col("outline").alias(f"outline_{name}"))
     both = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("sizes"), "outline_a", "outline_b")
-    return both.mapInArrow(compare, "a long, b long")
+    return both.mapInArrow(freeing(compare), "a long, b long")
 
 
 def verify_pairs(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -250,7 +253,7 @@ def verify_pairs(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -
 
     items = shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("row")), width)
     of = lambda name: items.select(F.col("row").alias(name), F.col("items").alias(f"items_{name}"))
-    return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "items_a", "items_b").mapInArrow(compare, "u long, v long")
+    return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "items_a", "items_b").mapInArrow(freeing(compare), "u long, v long")
 
 
 def joining_links(square: pd.DataFrame, percent: int) -> pd.DataFrame:

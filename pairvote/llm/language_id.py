@@ -21,12 +21,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window as W, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from pairvote.llm.tables import unused_name
+from pairvote.llm.tables import freeing, unused_name
 
 #: The answer for texts without letters.
 UNDETERMINED = "und"
 
-#: Words longer than this are not learned.
+#: Longer runs of letters, as in scripts without spaces, are learned in pieces of this length.
 LONGEST_LEARNED = 40
 
 #: A parser starts afresh beyond so many remembered words or letters.
@@ -49,8 +49,7 @@ def learn(labelled: DataFrame, texts: int = 300, words: int = 6000) -> dict[str,
     spoken = (
         rows.join(F.broadcast(picks), ["lang", "pick"])  # at most ``texts`` rows per label
         .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")).alias("word"))
-        .withColumn("word", F.regexp_replace("word", r"\p{M}+", ""))
-        .where(F.length("word").between(1, LONGEST_LEARNED))
+        .withColumn("word", F.explode(F.regexp_extract_all(F.regexp_replace("word", r"\p{M}+", ""), F.lit(rf".{{1,{LONGEST_LEARNED}}}"), 0)))
     )
     ranked = spoken.groupBy("lang", "word").count().withColumn(
         "place", F.row_number().over(W.partitionBy("lang").orderBy(F.desc("count"), "word"))
@@ -102,7 +101,7 @@ def phrases(word: str, moves: list[dict[str, int]]) -> int:
 
 
 class Parser(dict):
-    """Places of words in ``table``, which has each word's letters and its phrases per language."""
+    """Places of words in ``table``, which has each word's length, with its ends, and its phrases per language."""
 
     def __init__(self, known: tuple[tuple[str, str], ...]):
         super().__init__()
@@ -116,12 +115,12 @@ class Parser(dict):
         bounded = f" {letters} "
         place = self[word] = len(self)
         self.letters += len(word)
-        self.table.append(len(letters))
+        self.table.append(len(bounded) if letters else 0)
         self.table.extend([phrases(bounded, moves) if letters else 0 for moves in self.automata])
         return place
 
     def counts(self, text: str) -> np.ndarray:
-        """Letters of the whole text, then its phrases per language."""
+        """Letters and word ends of the whole text, then its phrases per language."""
         words = text.lower().replace(".", " ").replace(",", " ").split()
         if len(self) + len(words) > MOST_WORDS or self.letters > MOST_LETTERS:
             self.clear()
@@ -149,8 +148,11 @@ def language(known: dict[str, str]):
         for texts in batches:
             yield pd.DataFrame([judge(parse, text) for text in texts], columns=["lang_pred", "score", "phrase_letters"])
 
+    def judged(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        return freeing(judge_all)(batches)
+
     # Spark would repeat a deterministic function in every filter and column that uses its result.
-    return pandas_udf(judge_all, "lang_pred string, score double, phrase_letters double").asNondeterministic()
+    return pandas_udf(judged, "lang_pred string, score double, phrase_letters double").asNondeterministic()
 
 
 def identify(docs: DataFrame, known: dict[str, str]) -> DataFrame:
@@ -158,7 +160,7 @@ def identify(docs: DataFrame, known: dict[str, str]) -> DataFrame:
 
     ``score`` is 0 when two languages fit equally well and nears 1 as the second falls
     behind; with a single known language it is 1. ``phrase_letters`` is the mean length of
-    the winner's phrases: near 1 when the text is in none of the known languages. A null text,
+    the winner's phrases, both ends of a word included: near 1 when the text is in none of the known languages. A null text,
     one without letters, and any text when no language is known give 'und' with score 0.
     Equal costs go to the first language in code-point order. Repeated rows and null ids get
     rows of their own; columns other than ``doc_id`` and ``text`` are ignored.
@@ -166,15 +168,13 @@ def identify(docs: DataFrame, known: dict[str, str]) -> DataFrame:
     return docs.select("doc_id", language(known)("text").alias("found")).select("doc_id", "found.*")
 
 
-def keep_known(docs: DataFrame, known: dict[str, str], least_letters: float = 1.3, short: int = 40) -> DataFrame:
+def keep_known(docs: DataFrame, known: dict[str, str], least_letters: float = 1.3) -> DataFrame:
     """The documents that are in a known language, with all their columns; a missing ``lang`` is filled in.
 
     Dropped are texts that are 'und' and those whose phrases are shorter than ``least_letters``
-    on average, which no known language explains. Texts of under ``short`` characters say too
-    little for that and stay.
+    on average, which no known language explains.
     """
     found = unused_name(docs, "found")
     judged = docs.withColumn(found, language(known)("text"))
-    explained = (F.col(f"{found}.phrase_letters") >= least_letters) | (F.length("text") < short)
-    kept = judged.where((F.col(f"{found}.lang_pred") != UNDETERMINED) & explained)
+    kept = judged.where((F.col(f"{found}.lang_pred") != UNDETERMINED) & (F.col(f"{found}.phrase_letters") >= least_letters))
     return kept.withColumn("lang", F.coalesce("lang", f"{found}.lang_pred")).select(*docs.columns)

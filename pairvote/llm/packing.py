@@ -11,7 +11,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from pairvote.llm.tables import text_or_empty
+from pairvote.llm.tables import freeing, text_or_empty
 from pairvote.llm.tokens import encoder, packed, read_tokenizer, tokenizer_file
 
 PIECES_PER_BATCH = 20_000
@@ -69,7 +69,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, longest: int = 2048, end
         columns = [ids.take(pa.array(rows)), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(tokens, pa.binary()), pa.array(total, pa.int64())]
         return pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    sequences = docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(cut, schema)
+    sequences = docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(freeing(cut), schema)
     return sequences.select("*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
 
 

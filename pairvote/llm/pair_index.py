@@ -21,8 +21,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, types as T
 
-from pairvote.llm.tables import text_or_empty
-from pairvote.llm.tokens import SPLIT_PATTERN, read_tokenizer, token_ranks, tokenizer_file
+from pairvote.llm.tables import freeing, text_or_empty
+from pairvote.llm.tokens import SPLIT_PATTERN, read_tokenizer, special_tokens, token_ranks, tokenizer_file
 
 #: Pieces that are looked up together; a longer text is encoded in parts.
 PIECES_PER_STEP = 1 << 19
@@ -106,7 +106,7 @@ class PieceEncoder:
 
     def __init__(self, content: str):
         self._merges = PairMerges(content)
-        self._special = {token["content"]: token["id"] for token in json.loads(content)["added_tokens"]}
+        self._special = special_tokens(content)
         named = "|".join(map(regex.escape, sorted(self._special, key=len, reverse=True)))
         # Special tokens come first, and no other piece may run into one.
         self._split_special = regex.compile(f"({named})") if named else None
@@ -193,7 +193,7 @@ def piece_encoder(content: str) -> PieceEncoder:
 def token_bytes(content: str) -> pa.Array:
     """The bytes that each token id stands for; special tokens stand for their names."""
     written = {number: token for token, number in token_ranks(content).items()}
-    written |= {token["id"]: token["content"].encode() for token in json.loads(content)["added_tokens"]}
+    written |= {number: name.encode() for name, number in special_tokens(content).items()}
     return pa.array([written.get(number, b"") for number in range(max(written) + 1)], pa.large_binary())
 
 
@@ -217,7 +217,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
             flat = np.concatenate(tokens) if tokens else np.empty(0, np.int32)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(starts, flat)], names=schema.names)
 
-    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(run, schema)
+    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(freeing(run), schema)
 
 
 def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -245,4 +245,4 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
             texts = [str(text[start:end], "utf-8", "replace") for start, end in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
 
-    return encoded.mapInArrow(run, schema)
+    return encoded.mapInArrow(freeing(run), schema)

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
+import gc
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -45,3 +51,21 @@ def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """
     row = unused_name(docs, "row")
     return numbered(docs, row).join(dropped.select(F.col("row").alias(row)), row, "left_anti").select(*docs.columns)
+
+
+def freeing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``task``, a function of a task's batches, handing the memory it used back to the system at its end.
+
+    Spark keeps Python workers for later stages, beside the memory that those need themselves.
+    """
+
+    @functools.wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
+
+    return run

@@ -29,7 +29,7 @@ def token_ranks(content: str) -> dict[bytes, int]:
 
     The file writes each byte as a visible character: printable Latin-1 characters stand for
     themselves, the other bytes for the characters from U+0100 on. Special tokens are left
-    out, so their strings in a text are ordinary text.
+    out; see :func:`special_tokens`.
     """
     own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = sorted(set(range(256)) - set(own))
@@ -39,13 +39,18 @@ def token_ranks(content: str) -> dict[bytes, int]:
     return {bytes(map(byte_of.get, token)): number for token, number in parsed["model"]["vocab"].items() if token not in special}
 
 
+def special_tokens(content: str) -> dict[str, int]:
+    """Ids of the tokens that stand for a name in the text, such as ``<|endoftext|>``, and not for its letters."""
+    return {token["content"]: token["id"] for token in json.loads(content)["added_tokens"]}
+
+
 @functools.lru_cache(maxsize=2)
 def encoder(content: str) -> Callable[[str], array]:
     """A function from a text to its token ids; built once per Python worker and vocabulary."""
     import tiktoken
 
-    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=token_ranks(content), special_tokens={})
-    return lambda text: array("I", encoding.encode_ordinary(text))
+    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=token_ranks(content), special_tokens=special_tokens(content))
+    return lambda text: array("I", encoding.encode(text, allowed_special="all"))
 
 
 def packed(ids: array) -> bytes:

@@ -48,3 +48,11 @@ def test_held_out_accuracy(spark, sf_mid):
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     found = L.identify(docs.where(fold == 0), L.learn(docs.where(fold != 0))).join(docs.select("doc_id", "lang"), "doc_id")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
+
+
+def test_long_runs_of_letters_are_learned(spark):
+    # Invented text in a script without spaces.
+    text = "".join(chr(0x0E01 + (7 * k * k + k) % 40) for k in range(300))
+    docs = spark.createDataFrame([(1, text, "th"), (2, "plain words of another language", "en"), (3, text[50:120], None), (4, "A", None), (5, "ЖЖЖЖ ЖЖЖ", None)], "doc_id int, text string, lang string")
+    kept = L.keep_known(docs, L.learn(docs)).collect()
+    assert {r.doc_id: r.lang for r in kept} == {1: "th", 2: "en", 3: "th", 4: "en"}

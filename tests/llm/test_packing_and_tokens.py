@@ -5,14 +5,13 @@ import pytest
 from pairvote.llm import packing, token_rollup as R
 from pairvote.llm.tokens import encoder, packed, read_tokenizer, tokenizer_file
 
-TEXTS = ["", " ", "Hello  world\n\n it's 3rd <|endoftext|> of\tJune", "naïve café … 北京  x", "a" * 3000, " lead and trail "]
+TEXTS = ["", " ", "Hello  world\n\n it's 3rd <|endoftext|> of\tJune<|endoftext|>", "naïve café … 北京  x", "a" * 3000, " lead and trail "]
 
 
 def test_ids_are_those_of_the_tokenizer():
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     encode = encoder(read_tokenizer(tokenizer_file()))
     for text in TEXTS:
         assert list(encode(text)) == tokenizer.encode(text, add_special_tokens=False).ids
