@@ -15,13 +15,15 @@ every display reads only the columns it needs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairvote.functions import format as fmt
 from pairvote.operators import reports as R
 from pairvote.session import unique_name, work_dir
-from pairvote.sources import catalog, sinks, text
+from pairvote.sources import catalog, plain_table, sinks, text
 
 VIEW_NAME = "votes"
 
@@ -114,6 +116,22 @@ def load_vote_table(spark: SparkSession, landing: str, table: str | None = None,
     return catalog.scan_delimited_table(spark, table)
 
 
+def load_plain_vote_table(spark: SparkSession, landings: list[str], table: str | None = None,
+                          location: str | None = None) -> DataFrame:
+    """Create the plain vote table if absent, overwrite it with every line landed in any of the folders, and return its files' lines.
+
+    The table's files have no quotes or escapes, so tools that only split on commas can read them.
+    Columns: line.
+    """
+    table = table or unique_name("plain_votes")
+    if location is None and not spark.catalog.tableExists(plain_table.lines_table(table)):
+        location = work_dir(spark, "plain-vote-table")
+    plain_table.create_plain_table(spark, table, location=location)
+    votes = reduce(DataFrame.unionByName, [text.read_vote_text(spark, folder, "lenient") for folder in landings])
+    plain_table.load_plain_overwrite(votes, table)
+    return plain_table.stored_lines(spark, table)
+
+
 _TABLE_COLUMNS = ["display", "seq", "lid", "rid", "voted", "count"]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairvote.operators import approx, graph, stats, strength
+from pairvote.operators import agreement, approx, graph, stats, strength
 from pairvote.plans.reports import pick_list_item
 from pairvote.session import work_dir
 from pairvote.sources import tables as T
@@ -43,6 +43,11 @@ def beat_reachability(spark: SparkSession, folder: str) -> DataFrame:
     return graph.beat_reachability(T.votes(spark, folder), start)
 
 
+def ranking_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the most shown items are also those that win."""
+    return agreement.ranking_agreement(T.vote_log(spark, folder, ("vote_id", "lid", "rid", "voted")))
+
+
 def side_bias_test(spark: SparkSession, folder: str) -> DataFrame:
     return stats.side_bias_test(T.vote_log(spark, folder, ("vote_id", "lid", "rid", "voted")))
 
@@ -108,3 +113,20 @@ r(item, hops) AS (
   SELECT e.d, r.hops + 1 FROM r JOIN e ON e.s = r.item WHERE r.hops < 40)
 SELECT item, CAST(min(hops) AS INTEGER) AS hops FROM r GROUP BY item
 """
+
+RANKING_AGREEMENT_SQL = f"""
+WITH d AS ({_DECIDED_ONCE}),
+s AS (SELECT lid AS item, voted = 'left' AS won FROM d UNION ALL SELECT rid, voted = 'right' FROM d),
+i AS (SELECT count(*)::DOUBLE AS shown, count_if(won)::DOUBLE AS wins, count_if(won) / count(*) AS share FROM s GROUP BY item),
+m AS (SELECT 'shown' AS measure_a, 'wins' AS measure_b, shown AS a, wins AS b FROM i
+      UNION ALL SELECT 'shown', 'win_share', shown, share FROM i
+      UNION ALL SELECT 'wins', 'win_share', wins, share FROM i),
+v AS (SELECT measure_a, measure_b, a, b, count(*) AS n FROM m GROUP BY ALL),
+p AS (SELECT x.measure_a, x.measure_b, sum(CASE WHEN x.b > y.b THEN x.n * y.n ELSE 0 END) AS c,
+             sum(CASE WHEN x.b < y.b THEN x.n * y.n ELSE 0 END) AS d, sum(x.n * y.n) AS ca
+      FROM v x JOIN v y ON x.measure_a = y.measure_a AND x.measure_b = y.measure_b AND x.a > y.a GROUP BY ALL),
+b AS (SELECT measure_a, measure_b, (sum(n) * sum(n) - sum(n * n)) / 2 AS cb
+      FROM (SELECT measure_a, measure_b, b, sum(n) AS n FROM v GROUP BY ALL) GROUP BY ALL)
+SELECT measure_a, measure_b, CAST(c AS BIGINT) AS concordant, CAST(d AS BIGINT) AS discordant, (c - d) / sqrt(ca * cb) AS tau
+FROM p JOIN b USING (measure_a, measure_b)
+"""
