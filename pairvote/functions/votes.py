@@ -64,11 +64,6 @@ def utc_hour(ts) -> Column:
     return F.pmod(F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_HOUR)), F.lit(24)).cast("int")
 
 
-def utc_hour_bucket(ts) -> Column:
-    """Whole hours since the epoch: a fine time bucket for splitting hot keys."""
-    return F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_HOUR))
-
-
 def week_monday(day) -> Column:
     """The Monday that starts the week of a date (1970-01-01 was a Thursday)."""
     d = F.unix_date(_col(day))

@@ -13,8 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairvote.functions.votes import decided_votes, loser, utc_day, utc_hour_bucket, winner
+from pairvote.functions.votes import decided_votes, loser, utc_day, winner
 from pairvote.operators.quality import one_per_vote
+from pairvote.session import materialize
 
 # A vote is an upset only when both items already had this many decided votes.
 UPSET_MIN_PRIOR = 20
@@ -48,65 +49,40 @@ def upset_votes(log: DataFrame, min_prior: int = UPSET_MIN_PRIOR) -> DataFrame:
     """(vote_id, winner, loser, winner_rate, loser_rate) for decided votes won by the item
     with the lower win rate over strictly earlier decided votes (by voted_at, then vote_id).
 
-    Running counts per item are split by hour. One window pass partitioned by (item, hour)
-    gives both what came before the vote within its hour and the hour's totals; a window
-    over each item's hourly totals (one row per hour) gives what came before the hour. A
-    heavily shown item is thus spread over many small window partitions instead of one.
+    The rows of both items are dealt out in ranges of (item, time) and written. Each range is
+    counted by itself, and starts from the item's totals in the ranges before it, so a heavily
+    shown item is spread over as many tasks as its votes fill, however short the time they fell in.
     Winner and loser rows of a vote meet again in one numeric aggregate keyed by the vote.
     """
     votes = one_per_vote(decided_votes(log).select("vote_id", "lid", "rid", "voted", "voted_at"))
-    sides = votes.select(
-        "vote_id",
-        "voted_at",
-        winner().alias("winner"),
-        loser().alias("loser"),
-        utc_hour_bucket("voted_at").alias("hour"),
-        F.inline(
-            F.array(
-                F.struct(winner().alias("item"), F.lit(1).alias("win"), F.lit(True).alias("is_winner")),
-                F.struct(loser().alias("item"), F.lit(0).alias("win"), F.lit(False).alias("is_winner")),
-            )
-        ),
-    )
-    hour = Window.partitionBy("item", "hour")
-    within = hour.orderBy("voted_at", "vote_id").rowsBetween(Window.unboundedPreceding, -1)
-    running = sides.select(
-        "vote_id",
-        "winner",
-        "loser",
-        "item",
-        "hour",
-        "is_winner",
-        F.coalesce(F.sum("win").over(within), F.lit(0)).alias("w_wins"),
-        F.count(F.lit(1)).over(within).alias("w_games"),
-        F.sum("win").over(hour).alias("h_wins"),
-        F.count(F.lit(1)).over(hour).alias("h_games"),
+    sides = votes.select("vote_id", "voted_at", F.inline(F.array(
+        F.struct(winner().alias("item"), F.lit(1).alias("win")), F.struct(loser().alias("item"), F.lit(0).alias("win")),
+    )))
+    ranged = materialize(sides.repartitionByRange("item", "voted_at", "vote_id").withColumn("range", F.spark_partition_id()), "vote-ranges")
+    within = Window.partitionBy("range", "item").orderBy("voted_at", "vote_id").rowsBetween(Window.unboundedPreceding, -1)
+    running = ranged.select(
+        "vote_id", "item", "win", "range",
+        F.coalesce(F.sum("win").over(within), F.lit(0)).alias("r_wins"), F.count(F.lit(1)).over(within).alias("r_games"),
     )
-    hourly = running.select("item", "hour", "h_wins", "h_games").dropDuplicates(["item", "hour"])
-    before_hour = Window.partitionBy("item").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = hourly.select(
-        "item",
-        "hour",
-        F.coalesce(F.sum("h_wins").over(before_hour), F.lit(0)).alias("p_wins"),
-        F.coalesce(F.sum("h_games").over(before_hour), F.lit(0)).alias("p_games"),
+    earlier = Window.partitionBy("item").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy("item", "range").agg(F.sum("win").alias("wins"), F.count(F.lit(1)).alias("games")).select(
+        "item", "range",
+        F.coalesce(F.sum("wins").over(earlier), F.lit(0)).alias("b_wins"), F.coalesce(F.sum("games").over(earlier), F.lit(0)).alias("b_games"),
     )
-    prior = running.join(prefix, ["item", "hour"]).select(
-        "vote_id",
-        "winner",
-        "loser",
-        "is_winner",
-        (F.col("p_wins") + F.col("w_wins")).alias("wins"),
-        (F.col("p_games") + F.col("w_games")).alias("games"),
+    prior = running.join(before, ["item", "range"]).select(
+        "vote_id", "item", "win", (F.col("b_wins") + F.col("r_wins")).alias("wins"), (F.col("b_games") + F.col("r_games")).alias("games"),
     )
 
-    def side(flag, c):
-        return F.max(F.when(F.col("is_winner") == flag, F.col(c)))
+    def side(win, c):
+        return F.max(F.when(F.col("win") == win, F.col(c)))
 
-    both = prior.groupBy("vote_id", "winner", "loser").agg(
-        side(True, "wins").alias("ww"),
-        side(True, "games").alias("wg"),
-        side(False, "wins").alias("lw"),
-        side(False, "games").alias("lg"),
+    both = prior.groupBy("vote_id").agg(
+        side(1, "item").alias("winner"),
+        side(0, "item").alias("loser"),
+        side(1, "wins").alias("ww"),
+        side(1, "games").alias("wg"),
+        side(0, "wins").alias("lw"),
+        side(0, "games").alias("lg"),
     )
     rated = both.where((F.col("wg") >= min_prior) & (F.col("lg") >= min_prior)).select(
         "vote_id",

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pairvote.functions.votes import decided_votes, loser, utc_day, week_monday, winner
 from pairvote.operators.pairs import total_before
 from pairvote.operators.quality import one_per_vote
-from pairvote.session import ensure_checkpoint_dir, materialize
+from pairvote.session import ensure_checkpoint_dir, materialize, work_dir
 
 # Solver settings: tight enough that strengths settle well inside 1e-3 relative.
 SOLVER_TOL = 1e-12
@@ -186,6 +186,23 @@ def kemeny_consensus_ranking(votes: DataFrame) -> DataFrame:
 ELO_START = 1500.0
 ELO_K = 32.0
 ELO_SCALE = 400.0
+# Files into which one period's games are written.
+FILES_PER_PERIOD = 16
+
+
+def games_by_period(log: DataFrame, period: str = "week") -> DataFrame:
+    """(w, l, n, period): decided votes, one per vote_id, counted per winner, loser and UTC ``day`` or ``week``.
+
+    They are stored in a folder per period, so that what reads one period opens its files only.
+    """
+    decided = one_per_vote(decided_votes(log).select("vote_id", "lid", "rid", "voted", "voted_at"))
+    day = utc_day("voted_at")
+    start = week_monday(day) if period == "week" else day
+    games = decided.groupBy(start.alias("period"), winner().alias("w"), loser().alias("l")).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    path = work_dir(log.sparkSession, "games")
+    # A period is written by several tasks, but not by all.
+    games.repartition("period", F.pmod(F.xxhash64("w", "l"), F.lit(FILES_PER_PERIOD))).write.partitionBy("period").parquet(path)
+    return log.sparkSession.read.schema("w string, l string, n double, period date").parquet(path)
 
 
 def elo_period_ratings(log: DataFrame, period: str = "week") -> DataFrame:
@@ -198,16 +215,7 @@ def elo_period_ratings(log: DataFrame, period: str = "week") -> DataFrame:
     (period, winner, loser), so each period is one join and one aggregate over item
     pairs, spread over all items instead of replayed one vote at a time.
     """
-    spark = log.sparkSession
-    ensure_checkpoint_dir(spark)
-    decided = one_per_vote(decided_votes(log).select("vote_id", "lid", "rid", "voted", "voted_at"))
-    day = utc_day("voted_at")
-    start = week_monday(day) if period == "week" else day
-    games = (
-        decided.groupBy(start.alias("period"), winner().alias("w"), loser().alias("l"))
-        .agg(F.count(F.lit(1)).cast("double").alias("n"))
-        .checkpoint(eager=True)
-    )
+    games = games_by_period(log, period)
     items = games.select(F.col("w").alias("item")).union(games.select(F.col("l").alias("item"))).distinct()
     ratings = items.select("item", F.lit(ELO_START).alias("rating"), F.lit(0).cast("long").alias("games"))
     ratings = materialize(ratings, "elo-ratings")

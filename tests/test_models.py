@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from pairvote.operators import approx, graph, stats, strength
 from pairvote.sources import tables as T
@@ -365,3 +366,25 @@ def test_kemeny_on_transitive_votes_has_no_disagreement(spark):
     ranking = strength.kemeny_consensus_ranking(votes)
     assert [r.item for r in ranking.orderBy("position").collect()] == ["a", "b", "c", "d"]
     assert strength.disagreements(votes, ranking).first()[0] == 0
+
+
+def test_a_period_reads_only_its_own_games(spark, sf_small):
+    games = strength.games_by_period(spark.read.parquet(f"{sf_small}/pair_votes.parquet"), "week")
+    week = games.agg({"period": "min"}).first()[0]
+    one = games.where(F.col("period") == F.lit(week))
+    assert "PartitionFilters: [isnotnull(period" in one._jdf.queryExecution().executedPlan().toString()
+    assert 0 < one.count() < games.count()
+
+
+def test_a_busy_instant_of_one_item_is_counted_in_several_ranges(spark):
+    # Invented votes: one item plays all its games within two seconds, and loses the last one.
+    rows = [(k, "star" if k % 2 else f"x{k % 3}", f"x{k % 3}" if k % 2 else "star", "left" if k % 2 else "right", f"2017-01-01 00:00:0{k // 300}") for k in range(600)]
+    rows.append((600, "star", "x1", "right", "2017-01-01 00:00:05"))
+    votes = spark.createDataFrame(rows, "vote_id long, lid string, rid string, voted string, at string").withColumn("voted_at", F.to_timestamp("at"))
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        found = stats.upset_votes(votes).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert [tuple(r) for r in found] == [(600, "x1", "star", 0.0, 1.0)]
