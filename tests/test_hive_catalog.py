@@ -33,7 +33,16 @@ CHILD = textwrap.dedent(
     catalog.load_overwrite(df, "hive_votes")
     catalog.create_delimited_table(spark, "hive_votes")
     got = [list(r) for r in catalog.scan_delimited_table(spark, "hive_votes").collect()]
-    print(json.dumps({"catalog": spark.conf.get("spark.sql.catalogImplementation"), "rows": got}))
+    from pairvote.sources import plain_table
+    # Made-up values again, now without line breaks.
+    plain = spark.createDataFrame([("\\ufeffa", "b", "left"), ("x", None, ""), ('"q"q"', "#", "")], df.schema).coalesce(1)
+    for _ in range(2):
+        plain_table.create_plain_table(spark, "hive_plain_votes")
+        plain_table.load_plain_overwrite(plain, "hive_plain_votes")
+    plain_table.create_plain_table(spark, "hive_plain_votes")
+    unquoted = [list(r) for r in spark.table("hive_plain_votes").collect()]
+    lines = [r.line for r in plain_table.stored_lines(spark, "hive_plain_votes").collect()]
+    print(json.dumps({"plain": unquoted, "lines": lines, "catalog": spark.conf.get("spark.sql.catalogImplementation"), "rows": got}))
     spark.stop()
     """
 )
@@ -53,3 +62,5 @@ def test_table_round_trip_with_hive_support(tmp_path):
     assert result["catalog"] == "hive"
     expected = [["﻿a", "b", "left"], ["x", None, ""], ['q"q', "line\nbreak", "right"]]
     assert sorted(result["rows"], key=str) == sorted(expected, key=str)
+    assert sorted(result["plain"], key=str) == sorted([["\ufeffa", "b", "left"], ["x", None, ""], ['"q"q"', "#", ""]], key=str)
+    assert sorted(result["lines"]) == sorted(["\ufeffa,b,left", "x,\\N,", '"q"q",#,'])
