@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairvote.functions.votes import item_sides, utc_day, utc_hour, week_monday
+from pairvote.functions.votes import decided_votes, item_sides, utc_day, utc_hour, week_monday, winner
+from pairvote.operators.quality import one_per_vote
 
 
 def _share(num: str, other: str) -> F.Column:
@@ -122,3 +123,24 @@ def latest_vote_per_pair(log: DataFrame) -> DataFrame:
     rows = log.where(F.col("lid").isNotNull() & F.col("rid").isNotNull())
     latest = rows.groupBy("lid", "rid").agg(F.max(F.struct("voted_at", "vote_id", "voted")).alias("v"))
     return latest.select("lid", "rid", "v.vote_id", "v.voted", "v.voted_at")
+
+
+def vote_bursts(log: DataFrame, minutes: int = 60) -> DataFrame:
+    """(item, wins, peak_wins, peak_start): the ``minutes`` in which each item won most decided votes, wherever they start.
+
+    Copies of a vote_id count once, and of equally busy spans the earliest is given. Wins are first
+    counted per instant. A span that starts in one slot of the clock ends in the next at the
+    latest, so each slot is searched by itself, together with a copy of the one after it; an item
+    that wins all the time is spread over its slots.
+    """
+    span = minutes * 60_000_000
+    decided = one_per_vote(decided_votes(log).select("vote_id", "lid", "rid", "voted", "voted_at"))
+    instants = decided.groupBy(winner().alias("item"), F.unix_micros("voted_at").alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    slot = F.floor(F.col("at") / F.lit(span))
+    seen = instants.select("item", "at", "n", slot.alias("own"), F.explode(F.array(slot, slot - 1)).alias("slot"))
+    ahead = Window.partitionBy("item", "slot").orderBy("at").rangeBetween(0, span - 1)
+    starts = seen.withColumn("within", F.sum("n").over(ahead)).where(F.col("own") == F.col("slot"))
+    peak = F.max(F.struct("within", (-F.col("at")).alias("sooner")))
+    return starts.groupBy("item").agg(F.sum("n").alias("wins"), peak.alias("peak")).select(
+        "item", "wins", F.col("peak.within").alias("peak_wins"), F.timestamp_micros(-F.col("peak.sooner")).alias("peak_start")
+    )

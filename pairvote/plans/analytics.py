@@ -108,6 +108,11 @@ def new_items_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.new_items_by_day(_log(spark, folder, "lid", "rid", "voted_at"))
 
 
+def vote_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """The hour in which each item won most votes, so that vote stuffing shows."""
+    return timeline.vote_bursts(T.vote_log(spark, folder, ("vote_id", "lid", "rid", "voted", "voted_at")))
+
+
 def latest_vote_per_pair(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.latest_vote_per_pair(_log(spark, folder, "vote_id", "lid", "rid", "voted", "voted_at"))
 
@@ -440,3 +445,12 @@ SELECT f.collector, f.vote_date, count(*) AS files, count(*) FILTER (WHERE c.n I
        coalesce(sum(c.n), 0)::BIGINT AS lines, max(f.landed_at) AS last_landed_at
 FROM vote_files f LEFT JOIN c ON c.file_name = f.file_name GROUP BY 1, 2
 """
+
+VOTE_BURSTS_SQL = """
+WITH d AS (SELECT DISTINCT vote_id, lid, rid, voted, voted_at FROM pair_votes
+           WHERE lid IS NOT NULL AND rid IS NOT NULL AND lid <> rid AND voted IN ('left', 'right')),
+w AS (SELECT CASE WHEN voted = 'left' THEN lid ELSE rid END AS item, voted_at, epoch_us(voted_at) AS micros FROM d),
+s AS (SELECT item, voted_at, count(*) OVER (PARTITION BY item ORDER BY micros RANGE BETWEEN CURRENT ROW AND 3599999999 FOLLOWING) AS n FROM w),
+r AS (SELECT *, count(*) OVER (PARTITION BY item) AS wins, row_number() OVER (PARTITION BY item ORDER BY n DESC, voted_at) AS place FROM s)
+SELECT item, wins, n AS peak_wins, voted_at AS peak_start FROM r WHERE place = 1
+"""
