@@ -161,7 +161,8 @@ def scan(docs: DataFrame, false_share: float = 0.001, least_chance: float = 0.00
         ),
         "secret-candidates",
     )
-    tested = test_randomness(scanned.select("row", F.inline("long"))).where(F.col("chance_random") >= least_chance)
+    # Written before it is filtered: Spark would put the tests into the filter, and repeat them for every character.
+    tested = materialize(test_randomness(scanned.select("row", F.inline("long"))).drop("found"), "tested-candidates").where(F.col("chance_random") >= least_chance)
     span = F.struct("start", F.lit(len(KNOWN_FORMS)).alias("order"), F.lit(RANDOM).alias("kind"), "end")
     found = discoveries(tested, false_share).groupBy("row").agg(F.collect_list(span).alias("random"))
     spans = F.when(F.isnull("random"), F.col("known")).otherwise(F.array_sort(F.concat("known", "random")))
