@@ -34,46 +34,71 @@ UNKNOWN = "unknown"
 NOTICES = {
     "AGPL": (
         "Licensed under the GNU Affero General Public License", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
-        "SPDX-License-Identifier: AGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
     ),
     "Apache": (
         "Licensed under the Apache License, Version", "you may not use this file except in compliance with the License", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE",
-        'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS', "SPDX-License-Identifier: Apache",
+        'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS',
         "See the License for the specific language governing permissions and limitations under the License", "Released under the Apache License",
     ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", "Released under the BSD License", "Licensed under the BSD License",
-        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer", "SPDX-License-Identifier: BSD Clause",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software",
     ),
+    "Boost": (
+        "Distributed under the Boost Software License, Version", "Licensed under the Boost Software License",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+    ),
     "CC BY": ("Licensed under CC BY", "This work is licensed under a Creative Commons Attribution International License", "Creative Commons Attribution License"),
     "CC BY-NC": ("Licensed under CC BY-NC", "This work is licensed under a Creative Commons Attribution-NonCommercial International License", "Creative Commons Attribution-NonCommercial License"),
+    "CC BY-NC-ND": ("Licensed under CC BY-NC-ND", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives International License", "Creative Commons Attribution-NonCommercial-NoDerivatives License"),
+    "CC BY-NC-SA": ("Licensed under CC BY-NC-SA", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike International License", "Creative Commons Attribution-NonCommercial-ShareAlike License"),
+    "CC BY-ND": ("Licensed under CC BY-ND", "This work is licensed under a Creative Commons Attribution-NoDerivatives International License", "Creative Commons Attribution-NoDerivatives License"),
     "CC BY-SA": ("Licensed under CC BY-SA", "This work is licensed under a Creative Commons Attribution-ShareAlike International License", "Creative Commons Attribution-ShareAlike License"),
+    "CC0": (
+        "Licensed under CC0 Universal", "This work is marked with CC0", "Creative Commons CC0 Universal Public Domain Dedication", "Released under CC0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+    ),
+    "EPL": (
+        "Licensed under the Eclipse Public License", "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
+        "Released under the Eclipse Public License",
+    ),
     "GPL": (
-        "Licensed under the GNU General Public License, version", "This work is licensed under the GNU General Public License, version", "SPDX-License-Identifier: GPL", "Released under the GNU General Public License",
+        "Licensed under the GNU General Public License, version", "This work is licensed under the GNU General Public License, version", "Released under the GNU General Public License",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License",
     ),
+    "ISC": ("Released under the ISC License", "Licensed under the ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     "LGPL": (
-        "Licensed under the GNU Lesser General Public License", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation", "SPDX-License-Identifier: LGPL",
+        "Licensed under the GNU Lesser General Public License", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation", 
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
     ),
     "MIT": (
-        "Released under the MIT License", "Licensed under the MIT License", "This project is licensed under the MIT License", "SPDX-License-Identifier: MIT",
+        "Released under the MIT License", "Licensed under the MIT License", "This project is licensed under the MIT License", 
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
     ),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License", "Licensed under the Mozilla Public License", "SPDX-License-Identifier: MPL"),
+    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License", "Licensed under the Mozilla Public License"),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain", "Released under the Unlicense", "For more information, please refer to https://unlicense.org",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means",
+    ),
+    "zlib": (
+        "Released under the zlib License", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software",
+        "The origin of this software must not be misrepresented; you must not claim that you wrote the original software",
+    ),
 }
 
 #: Short names of the families. The first group says enough by itself, the second only within a phrase.
 SHORT_NAMES = {
     "AGPL": ("AGPL", "AGPLv", "GNU AGPL"), "GPL": ("GPL", "GPLv", "GNU GPL"), "LGPL": ("LGPL", "LGPLv", "GNU LGPL"), "MPL": ("MPL", "MPLv", "Mozilla Public License"),
-    "CC BY": ("CC BY",), "CC BY-NC": ("CC BY-NC",), "CC BY-SA": ("CC BY-SA",),
+    "EPL": ("EPL", "EPLv", "Eclipse Public License"), "Unlicense": ("Unlicense",), "CC0": ("CC0",),
+    "CC BY": ("CC BY",), "CC BY-NC": ("CC BY-NC",), "CC BY-NC-ND": ("CC BY-NC-ND",), "CC BY-NC-SA": ("CC BY-NC-SA",), "CC BY-ND": ("CC BY-ND",), "CC BY-SA": ("CC BY-SA",),
 }
-NAMES_IN_PHRASES = {"Apache": ("Apache",), "BSD": ("BSD",), "MIT": ("MIT",)}
-PHRASES = ("{} License", "{} licensed", "License: {}", "Licence: {}", "Dual licensing: {}", "Licensed under {}", "Distributed under the {}", "Released under the {}", "under the terms of the {}", "under the {} license", "or {} license")
+NAMES_IN_PHRASES = {"Apache": ("Apache",), "BSD": ("BSD", "BSD Clause"), "Boost": ("BSL", "Boost", "Boost Software"), "ISC": ("ISC",), "MIT": ("MIT",), "zlib": ("zlib",)}
+PHRASES = ("SPDX-License-Identifier: {}", "{} License", "{} licensed", "License: {}", "Licence: {}", "Dual licensing: {}", "Licensed under {}", "Distributed under the {}", "Released under the {}", "under the terms of the {}", "under the {} license", "or {} license")
 
 #: Sentences with the same words that grant nothing.
 OTHER_SENTENCES = (
@@ -82,18 +107,29 @@ OTHER_SENTENCES = (
     "A new public library opened under the bridge", "The court found that the copyright had expired", "The general public was invited to the work", "Version two of the program was released under pressure",
     "The pilot lost his license after the accident", "Permission to use the hall must be obtained in writing", "The restaurant was licensed under an old law", "This notice is subject to change without warning",
     "The source of the river lies under the mountain", "Creative people need common ground", "Redistribution of wealth was the subject of the debate", "They study and work at the MIT campus in Massachusetts",
+    "Please send a cc by mail to everyone in the office", "The eclipse was seen by the general public", "The new software gave sales a boost", "The photographs are in the public domain", "The archive is unpacked with zlib",
 )
 
+#: Names of families that name something else, as far as a part of a sentence shows them.
+OTHER_MENTIONS = ("the {}", "at the {}", "of the {}", "by {}", "with {}", "They met the {}", "It was built by the {}")
+
 #: Words that say nothing about licences, not even in pairs.
 FUNCTION_WORDS = frozenset("a all an and any are as at be by for from in is it may must not of on or other that the their this to under with you".split())
 
+#: Letters make a word; only in CC0 does a digit belong to the name.
+WORD = "cc0|[a-z]+"
+
 #: Where a part of a paragraph ends: after a sentence, or after a family's name and what belongs to it.
 PART_END = re.compile(
-    r"[.!?](?=\s)|\b(?:GNU\s+(?:(?:Lesser|Library|Affero)\s+)?General\s+Public|Mozilla\s+Public|Creative\s+Commons\s+Attribution(?:\W+(?:NonCommercial|ShareAlike|NoDerivatives|NoDerivs))*"
-    r"|CC\W+BY(?:\W+(?:NC|SA|ND)\b)*|[AL]?GPL|MPL|Apache|BSD|MIT)(?:v?[\d.]*\d\+?)?(?:\W+(?:(?:v|version\s+)?\d[\d.]*\b|International|Unported|Software(?=\s+Licen)|Clause|Licen[sc]ed?\b))*",
+    r"[.!?](?=\s)|\b(?:GNU\s+(?:(?:Lesser|Library|Affero)\s+)?General\s+Public|(?:Mozilla|Eclipse)\s+Public|Boost\s+Software|Creative\s+Commons\s+Attribution(?:\W+(?:NonCommercial|ShareAlike|NoDerivatives|NoDerivs))*"
+    r"|(?-i:CC)\W+BY(?:\W+(?:NC|SA|ND)\b)*|CC0|[AL]?GPL|[EM]PL|Apache|BS[DL]|MIT|ISC|zlib|Unlicense)(?:v?[\d.]*\d\+?)?(?:\W+(?:(?:v|version\s+)?\d[\d.]*\b|International|Unported|Software(?=\s+Licen)|Clause|Licen[sc]ed?\b))*",
     re.IGNORECASE,
 )
 
+#: Identifiers after the first of an expression such as 'MIT OR Apache-2.0' are read as if the tag stood before each.
+IDENTIFIER_TAG = "SPDX-License-Identifier:"
+NEXT_IDENTIFIER = re.compile(r"[\s)]+(?:OR|AND)[\s(]+")
+
 #: At most so many words are judged together. A window begins at least every half of that.
 WINDOW = 60
 
@@ -120,7 +156,7 @@ def telling_terms() -> str:
     followers: dict[str, set[str]] = {}
     alone = set()
     for _, notice in all_notices():
-        parts = re.findall("[a-z]+", notice.lower())
+        parts = re.findall(WORD, notice.lower())
         alone.update(parts if len(parts) == 1 else ())
         for first, second in zip(parts, parts[1:]):
             if not {first, second} <= FUNCTION_WORDS:
@@ -150,13 +186,16 @@ def windows(text: str) -> Iterator[tuple[int, int, str]]:
         heading = []
         joined = " ".join(line for _, line in paragraph)
         starts = [0, *accumulate(len(line) + 1 for _, line in paragraph)]
-        begin = 0
+        begin, tagged = 0, False
         for end in [*(match.end() for match in PART_END.finditer(joined)), len(joined)]:
-            found = [(match.start() + begin, match.end() + begin) for match in re.finditer("[A-Za-z]+", joined[begin:end])]
+            following = NEXT_IDENTIFIER.match(joined, begin, end) if tagged else None
+            tagged = following is not None or IDENTIFIER_TAG in joined[begin:end]
+            tag, begin = (f"{IDENTIFIER_TAG} ", following.end()) if following else ("", begin)
+            found = [(match.start() + begin, match.end() + begin) for match in re.finditer(WORD, joined[begin:end], re.IGNORECASE)]
             line_of = [bisect_right(starts, first) - 1 for first, _ in found]
             new_lines = (k for k in range(1, len(found)) if line_of[k] != line_of[k - 1])
             for k in sorted({*range(0, len(found), WINDOW // 2), *new_lines, max(len(found) - LAST_WORDS, 0)}) if found else ():
-                yield part + k // WINDOW, paragraph[line_of[k]][0], joined[found[k][0] : found[min(k + WINDOW, len(found)) - 1][1]]
+                yield part + k // WINDOW, paragraph[line_of[k]][0], tag + joined[found[k][0] : found[min(k + WINDOW, len(found)) - 1][1]]
             part += len(found) // WINDOW + 1
             begin = end
 
@@ -172,7 +211,7 @@ def text_windows(text: str) -> Column:
 
 def words(text: Column) -> Column:
     """Lower-case words; numbers and punctuation only separate them."""
-    return F.filter(F.split(F.lower(text), r"[^a-z]+"), lambda word: word != "")
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
 def sequences(words: Column, length: int) -> Column:
@@ -192,19 +231,23 @@ def training_paragraphs(seed: int = 5, pieces: int = 12) -> list[tuple[str, str,
     """(paragraph, family, held_out): notices whole and in pieces, and what is to be told apart from them."""
     draw = random.Random(seed)
     rows = [(notice, family, False) for family, notice in phrased_names()] * 4
-    plain = lambda text: f" {' '.join(re.findall('[a-z]+', text.lower()))} "
+    plain = lambda text: f" {' '.join(re.findall(WORD, text.lower()))} "
     known = {family: [plain(notice) for notice in notices] for family, notices in NOTICES.items()}
+    whole = [plain(notice) for _, notice in all_notices()]
     for family, notices in NOTICES.items():
         for notice in notices:
             parts = notice.split()
             rows += [(notice, family, False)] * 4
             for k in range(pieces):
                 kept = draw.randint(min(len(parts), 5), len(parts))
-                start = 0 if family.startswith("CC") else draw.randint(0, len(parts) - kept)
-                piece = notice if len(parts) < 6 else " ".join(parts[start : start + kept])
-                shared = any(plain(piece) in other for name, others in known.items() if name != family for other in others)
+                start = draw.randint(0, len(parts) - kept)
+                piece = notice if len(parts) < 6 or family.startswith("CC BY") else " ".join(parts[start : start + kept])
+                shared = piece != notice and any(plain(piece) in other for name, others in known.items() if name != family for other in others)
                 rows.append((piece, UNKNOWN if shared else family, k % 4 == 0))
-                rows.append((" ".join(draw.sample(parts, len(parts))), UNKNOWN, k % 4 == 0))
+                mixed = " ".join(draw.sample(parts, len(parts)))
+                if not any(notice in plain(mixed) for notice in whole):
+                    rows.append((mixed, UNKNOWN, k % 4 == 0))
+    rows += [(mention.format(name), UNKNOWN, False) for mention in OTHER_MENTIONS for names in NAMES_IN_PHRASES.values() for name in names] * 4
     for sentence in OTHER_SENTENCES:
         parts = sentence.split()
         rows += [(" ".join(parts[draw.randint(0, 2) :] + draw.choice(OTHER_SENTENCES).split()), UNKNOWN, k % 4 == 0) for k in range(pieces)] + [(sentence, UNKNOWN, False)] * 4
