@@ -151,7 +151,8 @@ def all_notices() -> list[tuple[str, str]]:
 def telling_terms() -> str:
     """A pattern for the word pairs and single-word names of all notices, but for pairs of function words.
 
-    Parts without a match have at most phrases such as 'under the' in common with a notice.
+    Parts without a match have at most phrases such as 'under the' in common with a notice. The
+    terms are grouped by their first letter, so that few are tried at each word.
     """
     followers: dict[str, set[str]] = {}
     alone = set()
@@ -161,8 +162,10 @@ def telling_terms() -> str:
         for first, second in zip(parts, parts[1:]):
             if not {first, second} <= FUNCTION_WORDS:
                 followers.setdefault(first, set()).add(second)
-    pairs = (f"{first}[^a-zA-Z]++(?:{'|'.join(sorted(seconds))})" for first, seconds in sorted(followers.items()))
-    return f"(?i)(?<![a-zA-Z])(?:{'|'.join([*sorted(alone), *pairs])})(?![a-zA-Z])"
+    pairs = (f"{first}[^a-zA-Z]++(?:{'|'.join(sorted(seconds))})" for first, seconds in followers.items())
+    by_letter = groupby(sorted([*alone, *pairs]), lambda term: term[0])
+    terms = (f"[{letter}{letter.upper()}](?:{'|'.join(term[1:] for term in found)})" for letter, found in by_letter)
+    return f"(?i)(?<![a-zA-Z])(?:{'|'.join(terms)})(?![a-zA-Z])"
 
 
 def windows(text: str) -> Iterator[tuple[int, int, str]]:
