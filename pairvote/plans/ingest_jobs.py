@@ -111,7 +111,8 @@ def load_vote_table(spark: SparkSession, landing: str, table: str | None = None,
     table = table or unique_name("votes")
     if location is None and not spark.catalog.tableExists(table):
         location = work_dir(spark, "vote-table")
-    catalog.create_delimited_table(spark, table, ("lid", "rid", "voted"), ",", location)
+    # A landed line has no line breaks, so the table's files can be read in splits.
+    catalog.create_delimited_table(spark, table, ("lid", "rid", "voted"), ",", location, splittable=True)
     catalog.load_files_overwrite(spark, landing, table)
     return catalog.scan_delimited_table(spark, table)
 

@@ -9,6 +9,7 @@
 * ``write_report_lines``: any report's rows as labelled text lines.
 * ``clean_vote_log``: repaired votes to one table, unusable ones to another.
 * ``reconcile_vote_exports``: logged votes counted against those in the landed files.
+* ``recover_missing_votes``: the log completed with votes that only reached the landed files.
 
 Every job writes with Spark's file committers, so a failed task or a lost executor
 leaves no partial output, and every rerun of a step rewrites the same output.
@@ -38,6 +39,7 @@ from pairvote.operators import reports as R
 from pairvote.operators.quality import one_per_vote
 from pairvote.session import materialize, work_dir
 from pairvote.sources import sinks
+from pairvote.sources.text import BOM
 
 # Largest landing manifest (files) joined with a broadcast hint.
 MANIFEST_BROADCAST_LIMIT = 1_000_000
@@ -301,3 +303,56 @@ def reconcile_vote_exports(log: DataFrame, lines: DataFrame, files: DataFrame) -
     equal = logged.union(exported).union(no_votes).groupBy("day", "lid", "rid", "voted").agg(F.sum("logged").alias("logged"), F.sum("exported").alias("exported"))
     by_day = equal.groupBy("day").agg(F.sum("logged").alias("logged"), F.sum("exported").alias("exported"), F.sum(F.least("logged", "exported")).alias("matched"))
     return by_day.select("*", (F.col("logged") - F.col("matched")).alias("missing"), (F.col("exported") - F.col("matched")).alias("extra"))
+
+
+# ---------------------------------------------------------------------------------------
+# Completing the log from the exported files.
+
+_VOTE = ("day", "lid", "rid", "voted")
+
+
+def usable_votes(votes: DataFrame) -> DataFrame:
+    """``votes`` with blanks around ids and sides and the capitals of sides removed, without those that stay unusable."""
+    tidy = votes.withColumns({"lid": F.trim("lid"), "rid": F.trim("rid"), "voted": F.translate(F.trim("voted"), _CAPITALS, _CAPITALS.lower())})
+    return tidy.where(F.col("lid").rlike(ITEM_ID_PATTERN) & F.col("rid").rlike(ITEM_ID_PATTERN) & F.col("voted").isin(*SIDES))
+
+
+def exported_votes(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """(day, lid, rid, voted) of the usable votes in listed files, on the day for which a file was exported."""
+    days = files.select("file_name", F.col("vote_date").alias("day"))
+    if files.count() <= MANIFEST_BROADCAST_LIMIT:
+        days = F.broadcast(days)
+    pieces = split_fields(F.regexp_replace(strip_cr("value"), f"^{BOM}", ""))
+    votes = lines.select("file_name", *(field_at(pieces, i).alias(name) for i, name in enumerate(_VOTE[1:])))
+    return usable_votes(votes).join(days, "file_name").select(*_VOTE)
+
+
+def missing_votes(logged: DataFrame, exported: DataFrame) -> DataFrame:
+    """(day, lid, rid, voted): exported votes that have no equal in ``logged``, each as often as it is missing.
+
+    Equal votes are counted on either side, so no votes are joined one by one.
+    """
+    counted = logged.select(*_VOTE, F.lit(-1).alias("n")).unionByName(exported.select(*_VOTE, F.lit(1).alias("n")))
+    missing = counted.groupBy(*_VOTE).agg(F.sum("n").alias("n")).where("n > 0")
+    return missing.select(*_VOTE, F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy")).drop("copy")
+
+
+def add_missing_votes(spark: SparkSession, exported: DataFrame, table: str) -> DataFrame:
+    """Append to the votes stored at ``table`` the exported ones that they lack; returns those.
+
+    A second call adds nothing. Appended votes have only a day, the items and the side.
+    """
+    found = materialize(missing_votes(spark.read.parquet(table), exported), "recovered-votes")
+    found.write.mode("append").parquet(table)
+    return found
+
+
+def recover_missing_votes(spark: SparkSession, log: DataFrame, lines: DataFrame, files: DataFrame, out: str | None = None) -> DataFrame:
+    """Write the usable votes of ``log``, completed from the landed files, to the new folder ``out``.
+
+    Returns (day, lid, rid, voted) of the votes that were only in the files. Votes that are equal
+    in all four are interchangeable, so none is counted twice.
+    """
+    out = out or work_dir(spark, "completed-votes")
+    usable_votes(one_per_vote(log)).withColumn("day", utc_day("voted_at")).write.mode("errorifexists").parquet(out)
+    return add_missing_votes(spark, exported_votes(lines, files), out)

@@ -45,6 +45,10 @@ def reconcile_vote_exports(spark: SparkSession, folder: str) -> DataFrame:
     return log_jobs.reconcile_vote_exports(T.vote_log(spark, folder), T.vote_lines(spark, folder), T.vote_files(spark, folder))
 
 
+def recover_missing_votes(spark: SparkSession, folder: str) -> DataFrame:
+    return log_jobs.recover_missing_votes(spark, T.vote_log(spark, folder), T.vote_lines(spark, folder), T.vote_files(spark, folder))
+
+
 # Reference SQL (DuckDB dialect).
 
 EXPORT_VOTE_LINES_SQL = r"""
@@ -113,3 +117,17 @@ SELECT day, coalesce(logged, 0), coalesce(exported, 0), coalesce(matched, 0), co
        coalesce(exported, 0) - coalesce(matched, 0)
 FROM d LEFT JOIN cv USING (day) LEFT JOIN cx USING (day) LEFT JOIN m USING (day)
 """
+
+# Equal votes of a day are numbered on either side; those without the same number in the log are missing.
+RECOVER_MISSING_VOTES_SQL = r"""
+WITH l AS (SELECT file_name, CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS t FROM vote_lines),
+p AS (SELECT file_name, string_split(CASE WHEN prefix(t, chr(65279)) THEN substr(t, 2) ELSE t END, ',') AS f FROM l),
+x AS (SELECT vote_date AS day, f[1] AS lid, f[2] AS rid, f[3] AS voted, 'exported' AS origin FROM p JOIN vote_files USING (file_name)),
+v AS (SELECT CAST(voted_at AS DATE) AS day, lid, rid, voted, 'logged' AS origin FROM (SELECT DISTINCT * FROM pair_votes)),
+t AS (SELECT day, trim(lid, ' ') AS lid, trim(rid, ' ') AS rid, origin,
+             translate(trim(voted, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS voted
+      FROM (SELECT * FROM x UNION ALL SELECT * FROM v)),
+n AS (SELECT *, row_number() OVER (PARTITION BY origin, day, lid, rid, voted) AS n FROM t
+      WHERE regexp_full_match(lid, '[A-Za-z0-9_-]{11}') AND regexp_full_match(rid, '[A-Za-z0-9_-]{11}') AND voted IN ('left', 'right'))
+SELECT day, lid, rid, voted FROM (SELECT day, lid, rid, voted, n FROM n WHERE origin = 'exported' EXCEPT SELECT day, lid, rid, voted, n FROM n WHERE origin = 'logged')
+"""

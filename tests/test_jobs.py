@@ -89,3 +89,23 @@ def test_quarantine_splits_every_line_once(spark, sf_small, tmp_path):
     assert sum(r.lines for r in report) == lines.count()
     assert all(r.lines == r.clean + r.quarantined for r in report)
     assert len(report) == files.count()
+
+
+def test_missing_votes_are_recovered_once(spark, tmp_path):
+    # Made-up ids; one vote is logged once and exported three times, one file isn't listed.
+    a, b = "a" * 11, "b" * 11
+    log = spark.createDataFrame(
+        [(1, a, b, "left", _ts(1), _ts(1)), (1, a, b, "left", _ts(1), _ts(1)), (2, a, b, "tie", _ts(1), _ts(1))],
+        "vote_id long, lid string, rid string, voted string, voted_at timestamp, received_at timestamp",
+    )
+    lines = [f"\ufeff{a},{b},left\r", f" {a} ,{b},LEFT,9", f"{a},{b},left", f"{b},{a},right", f"{a},{b}", "", f"{a},{b},tie"]
+    rows = [("one", k, line) for k, line in enumerate(lines)] + [("unlisted", 1, f"{b},{a},left")]
+    landed = spark.createDataFrame(rows, "file_name string, line_no long, value string")
+    files = spark.createDataFrame([("one", dt.date(2017, 1, 1))], "file_name string, vote_date date")
+    out = str(tmp_path / "completed")
+    found = log_jobs.recover_missing_votes(spark, log, landed, files, out)
+    day = dt.date(2017, 1, 1)
+    assert _rows(found) == sorted([(day, a, b, "left")] * 2 + [(day, b, a, "right")], key=str)
+    assert spark.read.parquet(out).count() == 4
+    assert log_jobs.add_missing_votes(spark, log_jobs.exported_votes(landed, files), out).count() == 0
+    assert spark.read.parquet(out).count() == 4

@@ -229,6 +229,26 @@ def test_catalog_table_round_trip_and_overwrite(spark, tmp_path):
     assert sorted(got, key=str) == sorted(rows, key=str)
 
 
+def test_several_tasks_read_one_file_of_a_splittable_table(spark, tmp_path):
+    # Made-up awkward values: a leading byte-order mark, quotes, a comma, a carriage return, blanks, NULL.
+    odd = [("\ufeffa", 'b"q', "left"), ("x,y", "cr\rhere", ""), (None, "\\", " right ")]
+    rows = odd + [(f"left item {k}", f"right item {k}", "left") for k in range(5000)]
+    df = spark.createDataFrame(rows, "lid string, rid string, voted string")
+    catalog.create_delimited_table(spark, "split_votes", location=str(tmp_path / "split"), splittable=True)
+    catalog.load_overwrite(df.coalesce(1), "split_votes")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        back = catalog.scan_delimited_table(spark, "split_votes")
+        assert back.select(F.spark_partition_id()).distinct().count() > 5
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    with pytest.raises(ValueError, match="line break"):
+        catalog.load_overwrite(spark.createDataFrame([("a\nb", "c", "left")], df.schema), "split_votes")
+    assert catalog.scan_delimited_table(spark, "split_votes").count() == len(rows)
+
+
 def test_table_with_another_separator(spark, tmp_path):
     # Made-up rows holding the usual comma, stored in a table separated by '|'.
     rows = [("a,x", "b", "left"), ("c", None, "right")]
