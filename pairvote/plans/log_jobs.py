@@ -10,6 +10,7 @@
 * ``clean_vote_log``: repaired votes to one table, unusable ones to another.
 * ``reconcile_vote_exports``: logged votes counted against those in the landed files.
 * ``recover_missing_votes``: the log completed with votes that only reached the landed files.
+* ``write_star_schema``: a table of numbered items, and the votes with numbers for items.
 
 Every job writes with Spark's file committers, so a failed task or a lost executor
 leaves no partial output, and every rerun of a step rewrites the same output.
@@ -34,8 +35,9 @@ from pairvote.functions.parsing import (
     split_fields,
     strip_cr,
 )
-from pairvote.functions.votes import utc_day
+from pairvote.functions.votes import item_sides, utc_day
 from pairvote.operators import reports as R
+from pairvote.operators.pairs import total_before
 from pairvote.operators.quality import one_per_vote
 from pairvote.session import materialize, work_dir
 from pairvote.sources import sinks
@@ -356,3 +358,33 @@ def recover_missing_votes(spark: SparkSession, log: DataFrame, lines: DataFrame,
     out = out or work_dir(spark, "completed-votes")
     usable_votes(one_per_vote(log)).withColumn("day", utc_day("voted_at")).write.mode("errorifexists").parquet(out)
     return add_missing_votes(spark, exported_votes(lines, files), out)
+
+
+# ---------------------------------------------------------------------------------------
+# Numbered items.
+
+def number_items(log: DataFrame) -> DataFrame:
+    """(item_key, item): every id in the log, numbered from 1 without gaps in order of first arrival.
+
+    Arrival is by received_at, then vote_id, then left before right, so votes that arrive later
+    leave all numbers as they are. The order is numbered in ranges, not in one task.
+    """
+    arrivals = item_sides(log, "received_at", "vote_id").where(F.col("item").isNotNull())
+    first = arrivals.groupBy("item").agg(F.min(F.struct("received_at", "vote_id", (~F.col("is_left")).alias("on_right"))).alias("first"))
+    placed = total_before(first.select("item", "first.*"), ["received_at", "vote_id", "on_right"], F.lit(1), "earlier")
+    return placed.select((F.col("earlier") + 1).cast("long").alias("item_key"), "item")
+
+
+def write_star_schema(spark: SparkSession, log: DataFrame, out: str | None = None) -> DataFrame:
+    """Write ``<out>/items`` (item_key, item) and ``<out>/votes``, one row per vote_id with keys for ids; returns the votes.
+
+    A missing id has no key. Where the items are too many to be sent to every task, adaptive
+    execution splits the rows of a frequent item in the joins.
+    """
+    out = out or work_dir(spark, "star-schema")
+    number_items(log).write.mode("errorifexists").parquet(f"{out}/items")
+    items = spark.read.parquet(f"{out}/items")
+    left, right = (items.select(F.col("item").alias(side), F.col("item_key").alias(key)) for side, key in (("lid", "left_key"), ("rid", "right_key")))
+    keyed = one_per_vote(log).join(left, "lid", "left").join(right, "rid", "left")
+    keyed.select("vote_id", "left_key", "right_key", "voted", "voted_at", "received_at").write.mode("errorifexists").parquet(f"{out}/votes")
+    return spark.read.parquet(f"{out}/votes")

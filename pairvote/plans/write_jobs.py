@@ -49,6 +49,10 @@ def recover_missing_votes(spark: SparkSession, folder: str) -> DataFrame:
     return log_jobs.recover_missing_votes(spark, T.vote_log(spark, folder), T.vote_lines(spark, folder), T.vote_files(spark, folder))
 
 
+def vote_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return log_jobs.write_star_schema(spark, T.vote_log(spark, folder))
+
+
 # Reference SQL (DuckDB dialect).
 
 EXPORT_VOTE_LINES_SQL = r"""
@@ -131,3 +135,12 @@ n AS (SELECT *, row_number() OVER (PARTITION BY origin, day, lid, rid, voted) AS
       WHERE regexp_full_match(lid, '[A-Za-z0-9_-]{11}') AND regexp_full_match(rid, '[A-Za-z0-9_-]{11}') AND voted IN ('left', 'right'))
 SELECT day, lid, rid, voted FROM (SELECT day, lid, rid, voted, n FROM n WHERE origin = 'exported' EXCEPT SELECT day, lid, rid, voted, n FROM n WHERE origin = 'logged')
 """
+
+VOTE_STAR_SCHEMA_SQL = """
+WITH v AS (SELECT DISTINCT vote_id, lid, rid, voted, voted_at, received_at FROM pair_votes),
+s AS (SELECT lid AS item, received_at, vote_id, 0 AS side FROM v UNION ALL SELECT rid, received_at, vote_id, 1 FROM v),
+f AS (SELECT * FROM s WHERE item IS NOT NULL QUALIFY row_number() OVER (PARTITION BY item ORDER BY received_at, vote_id, side) = 1),
+i AS (SELECT item, row_number() OVER (ORDER BY received_at, vote_id, side) AS item_key FROM f)
+SELECT vote_id, l.item_key AS left_key, r.item_key AS right_key, voted, voted_at, received_at
+FROM v LEFT JOIN i l ON l.item = lid LEFT JOIN i r ON r.item = rid
+"""

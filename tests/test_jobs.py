@@ -109,3 +109,14 @@ def test_missing_votes_are_recovered_once(spark, tmp_path):
     assert spark.read.parquet(out).count() == 4
     assert log_jobs.add_missing_votes(spark, log_jobs.exported_votes(landed, files), out).count() == 0
     assert spark.read.parquet(out).count() == 4
+
+
+def test_item_keys_outlast_later_votes_and_lead_back_to_the_log(spark, small_log, tmp_path):
+    votes = log_jobs.write_star_schema(spark, small_log, str(tmp_path / "star"))
+    items = {r.item_key: r.item for r in spark.read.parquet(str(tmp_path / "star" / "items")).collect()}
+    assert items == {1: "a", 2: "b", 3: "c"}
+    back = [(r.vote_id, items.get(r.left_key), items.get(r.right_key), r.voted, r.voted_at, r.received_at) for r in votes.collect()]
+    assert sorted(back, key=str) == _rows(small_log.distinct())
+    # Made up: a later vote with a missing id and one that sorts before all others.
+    later = spark.createDataFrame([(5, None, "A", "left", _ts(1), _ts(4))], small_log.schema)
+    assert dict(map(tuple, log_jobs.number_items(small_log.union(later)).collect())) == items | {4: "A"}
