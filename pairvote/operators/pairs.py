@@ -7,12 +7,22 @@ in one aggregate with one shuffle instead of a self-join.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairvote.functions.votes import decided_votes, is_decided, winner
 from pairvote.operators.items import item_appearances
-from pairvote.session import ensure_checkpoint_dir, materialize
+from pairvote.session import materialize
+
+# Majority edges searched for cycles in one task, and pairs of them tried at a time.
+GROUP_EDGES = 2_000_000
+PAIRS_AT_A_TIME = 1 << 22
+# Up to so many item ids are sent to every task.
+SENT_ITEMS = 2_000_000
 
 
 def pair_matchups(votes: DataFrame) -> DataFrame:
@@ -179,58 +189,76 @@ def head_to_head_matrix(votes: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def win_cycles(votes: DataFrame) -> DataFrame:
+def _cycles(w: np.ndarray, l: np.ndarray) -> np.ndarray:
+    """Cycles of three among edges from ``w`` to ``l``, one row each, the smallest number first.
+
+    Edges point from the end with fewer edges to the one with more, so that a hub doesn't pair
+    up all of its neighbours. Two edges from one end make a cycle if a third closes them and the
+    directions run in a circle; so many such pairs are tried at a time.
+    """
+    nodes, ends = np.unique(np.concatenate([w, l]), return_inverse=True)
+    order = np.argsort(np.bincount(ends), kind="stable")
+    rank = np.empty(len(nodes), np.int64)
+    rank[order] = np.arange(len(nodes))
+    winner_rank, loser_rank = rank[ends[: len(w)]], rank[ends[len(w) :]]
+    low, high = np.minimum(winner_rank, loser_rank), np.maximum(winner_rank, loser_rank)
+    key = low * len(nodes) + high
+    by_key = np.argsort(key)
+    key, low, high, forward = key[by_key], low[by_key], high[by_key], (winner_rank < loser_rank)[by_key]
+    later = np.searchsorted(low, low, "right") - np.arange(len(low)) - 1
+    total = np.cumsum(later)
+    found, start = [np.empty((0, 3), np.int64)], 0
+    while start < len(key):
+        done = total[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(total, done + PAIRS_AT_A_TIME, "right")))
+        first = np.repeat(np.arange(start, stop), later[start:stop])
+        second = first + 1 + np.arange(len(first)) - (total[first] - later[first] - done)
+        turning = forward[first] != forward[second]
+        first, second = first[turning], second[turning]
+        closing = high[first] * len(nodes) + high[second]
+        third = np.minimum(np.searchsorted(key, closing), len(key) - 1)
+        circle = (key[third] == closing) & (forward[third] == forward[first])
+        first, second = first[circle], second[circle]
+        out = forward[first]
+        found.append(np.stack([low[first], np.where(out, high[first], high[second]), np.where(out, high[second], high[first])], axis=1))
+        start = stop
+    cycles = nodes[order[np.concatenate(found)]]
+    turn = (cycles.argmin(axis=1)[:, None] + np.arange(3)) % 3
+    return np.take_along_axis(cycles, turn, axis=1)
+
+
+def win_cycles(votes: DataFrame, group_edges: int = GROUP_EDGES) -> DataFrame:
     """(a, b, c): majority cycles a beats b, b beats c, c beats a, with a the smallest id.
 
-    Triangles of the majority graph are listed with degree ordering: each edge points from
-    the endpoint of lower (degree, id) to the higher one, so a node only pairs up its
-    forward neighbours and no hub enumerates all pairs of its neighbours. Each triangle
-    is found once, then kept if its majorities run in a circle. The edge list, used
-    several times, is computed once and checkpointed.
+    Items are numbered in the order of their ids and dealt into classes. Each choice of three
+    classes is searched by itself, with the edges between them, so an edge is copied once per
+    class and no table holds pairs of edges. There are as many classes as keep a search to
+    about ``group_edges`` edges.
     """
-    ensure_checkpoint_dir(votes.sparkSession)
-    edges = majority_edges(votes).checkpoint(eager=True)
-    undirected = edges.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
-    degree = (
-        undirected.select(F.explode(F.array("u", "v")).alias("node"))
-        .groupBy("node")
-        .agg(F.count(F.lit(1)).alias("deg"))
-    )
-    du = degree.select(F.col("node").alias("u"), F.col("deg").alias("du"))
-    dv = degree.select(F.col("node").alias("v"), F.col("deg").alias("dv"))
-    ranked = undirected.join(du, "u").join(dv, "v")
-    u_first = (F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v")))
-    key_u = F.struct(F.col("du").alias("deg"), F.col("u").alias("id"))
-    key_v = F.struct(F.col("dv").alias("deg"), F.col("v").alias("id"))
-    forward = ranked.select(
-        F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("x"),
-        F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("y"),
-        F.when(u_first, key_v).otherwise(key_u).alias("ry"),
-    )
-    f1 = forward.select("x", F.col("y").alias("y1"), F.col("ry").alias("r1"))
-    f2 = forward.select("x", F.col("y").alias("y2"), F.col("ry").alias("r2"))
-    wedges = f1.join(f2, "x").where(F.col("r1") < F.col("r2"))
-    closing = forward.select(F.col("x").alias("y1"), F.col("y").alias("y2"))
-    triangles = wedges.join(closing, ["y1", "y2"], "left_semi").select(
-        F.col("x").alias("p"), F.col("y1").alias("q"), F.col("y2").alias("r")
-    )
-    # Sort the three ids, then read the direction of each of the three majorities.
-    tri = triangles.select(F.array_sort(F.array("p", "q", "r")).alias("t")).select(
-        F.col("t")[0].alias("a"), F.col("t")[1].alias("m"), F.col("t")[2].alias("z")
-    )
-    beats = edges.select(F.col("src"), F.col("dst"))
-    a_beats_m = tri.join(beats.select(F.col("src").alias("a"), F.col("dst").alias("m")), ["a", "m"], "left_semi")
-    # a -> m -> z -> a
-    cycle1 = (
-        a_beats_m.join(beats.select(F.col("src").alias("m"), F.col("dst").alias("z")), ["m", "z"], "left_semi")
-        .join(beats.select(F.col("src").alias("z"), F.col("dst").alias("a")), ["z", "a"], "left_semi")
-        .select("a", F.col("m").alias("b"), F.col("z").alias("c"))
-    )
-    # a -> z -> m -> a
-    a_beats_z = tri.join(beats.select(F.col("src").alias("a"), F.col("dst").alias("z")), ["a", "z"], "left_semi")
-    cycle2 = (
-        a_beats_z.join(beats.select(F.col("src").alias("z"), F.col("dst").alias("m")), ["z", "m"], "left_semi")
-        .join(beats.select(F.col("src").alias("m"), F.col("dst").alias("a")), ["m", "a"], "left_semi")
-        .select("a", F.col("z").alias("b"), F.col("m").alias("c"))
-    )
-    return cycle1.unionByName(cycle2)
+    edges = materialize(majority_edges(votes), "majority-edges")
+    items = edges.select(F.explode(F.array("src", "dst")).alias("item")).distinct()
+    numbers = total_before(items, [F.col("item")], F.lit(1), "number").select("item", F.col("number").cast("long").alias("number"))
+    numbers = materialize(numbers, "item-numbers")
+    classes = max(1, math.ceil(math.sqrt(6 * edges.count() / group_edges)))
+    numbered = edges.join(numbers.select(F.col("item").alias("src"), F.col("number").alias("w")), "src").join(
+        numbers.select(F.col("item").alias("dst"), F.col("number").alias("l")), "dst"
+    )
+    third = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(classes - 1).cast("long")))
+    chosen = F.array_sort(F.array(F.col("w") % classes, F.col("l") % classes, F.col("third")))
+    copies = numbered.select("w", "l", third.alias("third")).select(
+        "w", "l", ((chosen[0] * classes + chosen[1]) * classes + chosen[2]).alias("classes")
+    )
+
+    def search(edges: pd.DataFrame) -> pd.DataFrame:
+        cycles = _cycles(edges["w"].to_numpy(), edges["l"].to_numpy())
+        low, middle, high = np.sort(cycles % classes, axis=1).T
+        # Cycles within fewer classes are in other choices too, but belong to one.
+        own = (low * classes + middle) * classes + high == edges["classes"].iloc[0]
+        return pd.DataFrame(cycles[own], columns=["a", "b", "c"])
+
+    cycles = copies.groupBy("classes").applyInPandas(search, "a long, b long, c long")
+    # The ids are sent to every task, if they aren't too many, rather than the cycles shuffled.
+    names = F.broadcast(numbers) if numbers.count() <= SENT_ITEMS else numbers
+    for column in ("a", "b", "c"):
+        cycles = cycles.withColumnRenamed(column, "number").join(names, "number").drop("number").withColumnRenamed("item", column)
+    return cycles.select("a", "b", "c")

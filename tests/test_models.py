@@ -1,5 +1,6 @@
 """Rankings, graphs, sketches and samples checked against brute-force computations."""
 
+import itertools
 import math
 import os
 from collections import Counter, defaultdict
@@ -9,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pairvote.operators import approx, graph, stats, strength
+from pairvote.operators import approx, graph, pairs, stats, strength
 from pairvote.sources import tables as T
 
 
@@ -388,3 +389,14 @@ def test_a_busy_instant_of_one_item_is_counted_in_several_ranges(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert [tuple(r) for r in found] == [(600, "x1", "star", 0.0, 1.0)]
+
+
+@pytest.mark.parametrize("group_edges", [40, 1_000_000])
+def test_win_cycles_match_brute_force_however_edges_are_grouped(spark, monkeypatch, group_edges):
+    monkeypatch.setattr(pairs, "PAIRS_AT_A_TIME", 7)
+    rng = np.random.default_rng(3)
+    items = [f"i{k}" for k in range(25)] + ["Z", "é"]  # made-up ids
+    beats = {(a, b) if rng.random() < 0.5 else (b, a) for a, b in itertools.combinations(items, 2) if rng.random() < 0.7}
+    votes = spark.createDataFrame([(a, b, "left") for a, b in sorted(beats)], "lid string, rid string, voted string")
+    expected = sorted(t for t in itertools.permutations(items, 3) if t[0] == min(t) and {(t[0], t[1]), (t[1], t[2]), (t[2], t[0])} <= beats)
+    assert sorted(map(tuple, pairs.win_cycles(votes, group_edges).collect())) == expected != []
