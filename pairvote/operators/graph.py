@@ -53,6 +53,7 @@ def pagerank_on_wins(votes: DataFrame, damping: float = DAMPING, tol: float = PA
         edges.join(out_weight, "src")
         .select("src", "dst", (F.col("weight") / F.col("out")).alias("share"))
         .repartition("src")
+        .sortWithinPartitions("src")
         .checkpoint(eager=True)
     )
     nodes = links.select(F.col("src").alias("item")).union(links.select(F.col("dst").alias("item"))).distinct()
@@ -64,17 +65,18 @@ def pagerank_on_wins(votes: DataFrame, damping: float = DAMPING, tol: float = PA
     ranks = nodes.select("item", "dangling", F.lit(1.0 / n).alias("rank"))
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for round_no in range(1, max_rounds + 1):
+        # Merge joins: a broadcast would pass the ranks of all items through the driver in every round.
         contrib = (
-            links.join(ranks.select(F.col("item").alias("src"), "rank"), "src")
+            links.join(ranks.select(F.col("item").alias("src"), "rank").hint("merge"), "src")
             .groupBy(F.col("dst").alias("item"))
             .agg(F.sum(F.col("rank") * F.col("share")).alias("c"))
         )
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = nodes.join(contrib, "item", "left").select(
+        new = nodes.join(contrib.hint("merge"), "item", "left").select(
             "item", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
         )
         new = _checkpointed(new, round_no)
-        stats = new.join(ranks.select("item", F.col("rank").alias("old")), "item").agg(
+        stats = new.join(ranks.select("item", F.col("rank").alias("old")).hint("merge"), "item").agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("mass"),
         ).first()

@@ -391,6 +391,18 @@ def test_a_busy_instant_of_one_item_is_counted_in_several_ranges(spark):
     assert [tuple(r) for r in found] == [(600, "x1", "star", 0.0, 1.0)]
 
 
+def test_pagerank_passes_no_ranks_through_the_driver(log, monkeypatch):
+    plans = []
+
+    def noted(df, round_no, keep=graph._checkpointed):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df, round_no)
+
+    monkeypatch.setattr(graph, "_checkpointed", noted)
+    graph.pagerank_on_wins(log, tol=1e-3)
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("group_edges", [40, 1_000_000])
 def test_win_cycles_match_brute_force_however_edges_are_grouped(spark, monkeypatch, group_edges):
     monkeypatch.setattr(pairs, "PAIRS_AT_A_TIME", 7)
