@@ -24,6 +24,8 @@ from pairvote.session import materialize
 DISTINCT_RSD = 0.02
 # Below this estimate a distinct count is recomputed exactly: up to a hundred values always are.
 EXACT_BELOW = 150
+# An item with fewer rows is counted exactly, without a sketch.
+SKETCH_FROM = 1000
 # Largest set of ids joined with a broadcast hint.
 BROADCAST_LIMIT = 100_000
 # Quantile levels of the appearance and delay summaries.
@@ -55,12 +57,14 @@ def approx_distinct_items(votes: DataFrame, rsd: float = DISTINCT_RSD, exact_bel
     return spark.range(1).select(*[F.lit(values[n]).cast("long").alias(n) for n in columns])
 
 
-def approx_distinct_opponents(votes: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """(item, est_opponents): HyperLogLog++ per item, exact for items with few opponents.
+def approx_distinct_opponents(votes: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW,
+                              sketch_from: int = SKETCH_FROM) -> DataFrame:
+    """(item, est_opponents): HyperLogLog++ for items with many opponents, exact for all others.
 
     An item's opponents are the distinct ids it met from either side (a self-pair makes
-    it its own opponent). Items whose estimate is under ``exact_below`` get an exact
-    distinct count over their (item, opponent) pairs only.
+    it its own opponent). Items with fewer than ``sketch_from`` rows, and those whose
+    estimate is under ``exact_below``, get an exact distinct count over their (item,
+    opponent) pairs only.
     """
     both = votes.where(F.col("lid").isNotNull() & F.col("rid").isNotNull())
     met = both.select(
@@ -71,24 +75,21 @@ def approx_distinct_opponents(votes: DataFrame, rsd: float = DISTINCT_RSD, exact
             )
         )
     )
-    est = materialize(met.groupBy("item").agg(F.approx_count_distinct("opponent", rsd).alias("est")), "opponent-estimates")
-    # Items with many opponents are the few heavily shown ones; removing them with an
-    # anti join keeps their rows out of the exact pass, and the pairs are deduplicated
-    # before anything is counted.
-    big = est.where(F.col("est") >= exact_below).select("item")
-    # These are the heavily shown items: broadcasting them (when their count allows) keeps
-    # their rows from being shuffled to one task just to be dropped.
-    if big.count() <= BROADCAST_LIMIT:
-        big = F.broadcast(big)
-    exact = (
-        met.join(big, "item", "left_anti")
-        .distinct()
-        .groupBy("item")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, "item", "left").select(
-        "item", F.coalesce(F.col("exact"), F.col("est")).cast("long").alias("est_opponents")
-    )
+    # A sketch takes a few KB, so only items with many rows get one; they are few.
+    shown = materialize(met.groupBy("item").agg(F.count(F.lit(1)).alias("rows")), "item-rows")
+    sketched = _sent_if_few(shown.where(F.col("rows") >= sketch_from).select("item"))
+    estimates = met.join(sketched, "item", "left_semi").groupBy("item").agg(F.approx_count_distinct("opponent", rsd).alias("est"))
+    estimates = materialize(estimates, "opponent-estimates").where(F.col("est") >= exact_below)
+    # Removing the items that keep their estimate leaves their many rows out of the exact
+    # pass, where the pairs are deduplicated before anything is counted.
+    rest = met.join(_sent_if_few(estimates.select("item")), "item", "left_anti").distinct()
+    exact = rest.groupBy("item").agg(F.count(F.lit(1)).alias("est"))
+    return exact.union(estimates).select("item", F.col("est").cast("long").alias("est_opponents"))
+
+
+def _sent_if_few(items: DataFrame) -> DataFrame:
+    """``items``, to be broadcast if their count allows, so that a hot item's rows aren't shuffled to one task."""
+    return F.broadcast(items) if items.count() <= BROADCAST_LIMIT else items
 
 
 # ---------------------------------------------------------------------------------------

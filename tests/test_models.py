@@ -403,6 +403,21 @@ def test_pagerank_passes_no_ranks_through_the_driver(log, monkeypatch):
     assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)
 
 
+def test_only_items_with_many_rows_get_a_sketch(log, log_pd, monkeypatch):
+    sizes = {}
+
+    def counted(frame, name, write=approx.materialize):
+        written = write(frame, name)
+        sizes[name] = written.count()
+        return written
+
+    monkeypatch.setattr(approx, "materialize", counted)
+    approx.approx_distinct_opponents(log).collect()
+    both = log_pd[log_pd.lid.notna() & log_pd.rid.notna()]
+    rows = Counter(both.lid) + Counter(both.rid)
+    assert sizes["opponent-estimates"] == sum(n >= 1000 for n in rows.values()) < len(rows)
+
+
 @pytest.mark.parametrize("group_edges", [40, 1_000_000])
 def test_win_cycles_match_brute_force_however_edges_are_grouped(spark, monkeypatch, group_edges):
     monkeypatch.setattr(pairs, "PAIRS_AT_A_TIME", 7)
