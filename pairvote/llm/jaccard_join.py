@@ -10,14 +10,16 @@ prefix are compared:
 3. Groups that share a prefix shingle and fit in size are paired, each with its nearest
    neighbours in size, and so are the members of a group. Outlines of the sets, a bit or two per
    shingle, rule out most pairs that are too different; the others are verified on whole sets.
-4. Where more texts meet in a shingle than were paired, and they are not all connected yet, the
-   texts concerned are compared in full, in squares of a bounded number of texts. A square gives
-   back only links that join components, so no link is lost and no table ever holds all pairs.
+4. Where more texts meet in a shingle than were paired, and they are not all connected yet, their
+   outlines are compared, in squares of a bounded number of texts. Texts that may be similar form
+   clusters, which are compared in full, again in squares. A square gives back only links that
+   join components, so no link is lost and no table ever holds all pairs.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 import zlib
 
 import numpy as np
@@ -38,6 +40,9 @@ NEIGHBOURS = 3
 #: Texts on one side of a square that is compared in one task.
 SQUARE = 200
 
+#: Outlines on one side of a square; they are much smaller than whole sets.
+OUTLINE_SQUARE = 1000
+
 #: Columns of the table of texts and shingles that a square works on at a time.
 COLUMNS = 1 << 14
 
@@ -290,10 +295,69 @@ def joining_links(square: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["u", "v"], dtype="int64")
 
 
-def compare_in_squares(texts: DataFrame, seats: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (u, v) that join components among the texts that meet in open blocks (token, id, label)."""
-    lowest = seats.groupBy("token").agg(F.min("id").alias("v"))
-    meeting = seats.join(lowest, "token").select(F.col("id").alias("u"), "v").distinct()
+def possible_links(ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, outlines: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Pairs of ids with different labels that may be similar enough, as few as connect all that such pairs connect."""
+    width = min(map(len, outlines))
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, width // 8), axis=0) for x in outlines])
+    group = np.arange(len(ids))
+    found = []
+    for i in range(len(ids) - 1):
+        rest = np.flatnonzero((group[i + 1 :] != group[i]) & (labels[i + 1 :] != labels[i])) + i + 1
+        total = sizes[rest] + sizes[i]
+        shared = (total - np.bitwise_count(bits[rest] ^ bits[i]).sum(axis=1, dtype=np.int64)) // 2
+        rest = rest[100 * shared >= percent * (total - shared)]
+        for joined, first in zip(*np.unique(group[rest], return_index=True)):
+            found.append((ids[i], ids[rest[first]]))
+            group[group == joined] = group[i]
+    return found
+
+
+def possible_meetings(known: DataFrame, seats: DataFrame, percent: int) -> DataFrame:
+    """Links (u, v) between texts of open blocks (token, id, n, label) that may be similar enough by their outlines.
+
+    They connect whatever similar texts with different labels meet in a block. Blocks with the
+    same texts are compared once, and only texts of about the same set size.
+    """
+
+    def compare(batches):
+        waiting = []
+        for batch in filter(len, batches):
+            waiting.append(batch)
+            cell = batch.column(0).to_numpy()
+            if cell[0] == cell[-1] and waiting[0].column(0)[0].as_py() == cell[0]:
+                continue
+            rows = pa.Table.from_batches(waiting).combine_chunks()
+            last = int(np.flatnonzero(rows.column(0).to_numpy() != cell[-1])[-1]) + 1
+            yield from links(rows.slice(0, last))
+            waiting = rows.slice(last).to_batches()
+        if waiting:
+            yield from links(pa.Table.from_batches(waiting))
+
+    def links(rows):
+        cell, ids, labels, sizes = (rows.column(k).to_numpy() for k in range(4))
+        outlines = rows.column(4).to_pylist()
+        edges = [0, *(np.flatnonzero(cell[1:] != cell[:-1]) + 1).tolist(), len(cell)]
+        found = [pair for i, j in zip(edges, edges[1:]) for pair in possible_links(ids[i:j], labels[i:j], sizes[i:j], outlines[i:j], percent)]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], names=["u", "v"])
+
+    members = [F.count("*").alias("texts"), F.min("id").alias("first"), F.max("id").alias("last"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("sum")]
+    kept = seats.groupBy("token").agg(*members).groupBy("texts", "first", "last", "sum").agg(F.min("token").alias("token")).select("token")
+    # Similar sets differ in size by less than one step, so they are in the same band or in adjoining ones.
+    step = math.log(100 / percent) + 0.001
+    band = F.floor(F.log("n") / F.lit(step))
+    banded = seats.join(kept, "token", "left_semi").select("token", "id", "n", "label", F.explode(F.array(band, band + 1)).alias("band"))
+    sides = banded.groupBy("token", "band").agg(F.ceil(F.count("*") / OUTLINE_SQUARE).alias("sides"), F.min("label").alias("low"), F.max("label").alias("high"))
+    placed = banded.join(sides.where("low <> high"), ["token", "band"]).withColumn("side", F.pmod(F.xxhash64("id"), "sides"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)))
+    cells = placed.select(F.xxhash64("token", "band", F.least("side", "other"), F.greatest("side", "other")).alias("cell"), "id", "label", "n")
+    outlined = cells.join(known.select(F.col("row").alias("id"), "outline"), "id").select("cell", "id", "label", "n", "outline")
+    return outlined.repartition("cell").sortWithinPartitions("cell").mapInArrow(freeing(compare), "u long, v long").distinct()
+
+
+def compare_in_squares(texts: DataFrame, known: DataFrame, seats: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (u, v) that join components among the texts that meet in open blocks (token, id, n, label)."""
+    meeting = materialize(possible_meetings(known, seats, percent), "possible-meetings")
     clusters = materialize(connected_components(meeting), "open-clusters")
     sides = clusters.groupBy("component").agg(F.ceil(F.count("*") / SQUARE).alias("sides"))
     placed = clusters.join(sides, "component").join(seats.select(F.col("id").alias("node"), "label").distinct(), "node").select(
@@ -350,7 +414,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     mixed_tokens = seats.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("token")
     seats = materialize(seats.join(mixed_tokens, "token", "left_semi"), "open-blocks")
     if not seats.isEmpty():
-        more = materialize(compare_in_squares(texts, seats, width, percent), "joining-links")
+        more = materialize(compare_in_squares(texts, known, seats, width, percent), "joining-links")
         labels = materialize(connected_components(links.union(more)), "near-components")
 
     sets = known.select("doc_id", "row", "n", "whole")
