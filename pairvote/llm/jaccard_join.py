@@ -10,14 +10,18 @@ prefix are compared:
 3. Groups that share a prefix shingle and fit in size are paired, each with its nearest
    neighbours in size, and so are the members of a group. Outlines of the sets, a bit or two per
    shingle, rule out most pairs that are too different; the others are verified on whole sets.
-4. Where more texts meet in a shingle than were paired, and they are not all connected yet, the
-   texts concerned are compared in full, in squares of a bounded number of texts. A square gives
-   back only links that join components, so no link is lost and no table ever holds all pairs.
+4. Where more texts meet in a shingle than were paired, and they are not all connected yet, all
+   pairs are made if the texts are few. This keeps shingles that a few unrelated texts share by
+   chance from tying large parts of the table together.
+5. Where many texts meet, their outlines are compared, in squares of a bounded number of texts.
+   Texts that may be similar are then compared in full, again in squares. A square gives back only
+   links that join components, so no link is lost and no table ever holds all pairs.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 import zlib
 
 import numpy as np
@@ -35,9 +39,15 @@ SKETCH_BITS, PIECE_BITS = 22, 16
 #: Each group or text is paired with so many neighbours in a block before components are formed.
 NEIGHBOURS = 3
 
+#: Open blocks of up to so many texts are compared pair by pair.
+FEW = 32
+
 #: Texts on one side of a square that is compared in one task.
 SQUARE = 200
 
+#: Outlines on one side of a square; they are much smaller than whole sets.
+OUTLINE_SQUARE = 2000
+
 #: Columns of the table of texts and shingles that a square works on at a time.
 COLUMNS = 1 << 14
 
@@ -290,18 +300,64 @@ def joining_links(square: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["u", "v"], dtype="int64")
 
 
-def compare_in_squares(texts: DataFrame, seats: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (u, v) that join components among the texts that meet in open blocks (token, id, label)."""
+def unconnected_pairs(seats: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of texts with different labels in the same block (token, id, n, label) that fit in size."""
+    of = lambda name: seats.select("token", F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("label").alias(f"label_{name}"))
+    fitting = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    return of("a").join(of("b"), "token").where(F.col("label_a") < F.col("label_b")).where(fitting).select("a", "b").distinct()
+
+
+def in_squares(texts: DataFrame, keys: list[str], side: int) -> DataFrame:
+    """The rows of ``texts`` (row, label, ...) with the squares (i, j) in which each meets all others with the same ``keys``.
+
+    A square has about ``side`` texts on a side. Keys with texts of a single label are left out.
+    """
+    sides = texts.groupBy(*keys).agg(F.ceil(F.count("*") / side).alias("sides"), F.min("label").alias("low"), F.max("label").alias("high"))
+    placed = texts.join(sides.where("low <> high").drop("low", "high"), keys).withColumn("side", F.pmod(F.xxhash64("row"), "sides"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)))
+    return placed.withColumns({"i": F.least("side", "other"), "j": F.greatest("side", "other")}).drop("sides", "side", "other")
+
+
+def possible_links(square: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Pairs of texts with different labels that may be similar by their outlines, as few as connect all that such pairs connect."""
+    rows, labels, sizes = (square[name].to_numpy() for name in ("row", "label", "n"))
+    width = min(map(len, square["outline"]))
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, width // 8), axis=0) for x in square["outline"]])
+    group = np.arange(len(rows))
+    found = []
+    for i in range(len(rows) - 1):
+        rest = np.flatnonzero((group[i + 1 :] != group[i]) & (labels[i + 1 :] != labels[i])) + i + 1
+        total = sizes[rest] + sizes[i]
+        shared = (total - np.bitwise_count(bits[rest] ^ bits[i]).sum(axis=1, dtype=np.int64)) // 2
+        rest = rest[100 * shared >= percent * (total - shared)]
+        if len(rest):
+            joined, first = np.unique(group[rest], return_index=True)
+            found += [(rows[i], rows[k]) for k in rest[first]]
+            group[np.isin(group, joined)] = group[i]
+    return pd.DataFrame(found, columns=["u", "v"], dtype="int64")
+
+
+def possible_clusters(known: DataFrame, seats: DataFrame, percent: int) -> DataFrame:
+    """(node, component): the texts that meet in open blocks (token, id, label), grouped so that similar ones with different labels are together."""
     lowest = seats.groupBy("token").agg(F.min("id").alias("v"))
     meeting = seats.join(lowest, "token").select(F.col("id").alias("u"), "v").distinct()
     clusters = materialize(connected_components(meeting), "open-clusters")
-    sides = clusters.groupBy("component").agg(F.ceil(F.count("*") / SQUARE).alias("sides"))
-    placed = clusters.join(sides, "component").join(seats.select(F.col("id").alias("node"), "label").distinct(), "node").select(
-        F.col("node").alias("row"), "label", "component", F.pmod(F.xxhash64("node"), "sides").alias("side"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)).alias("other")
-    )
-    squares = placed.select("row", "label", "component", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"))
+    # The sizes of similar sets differ by less than one step, so they are in the same band or in adjoining ones.
+    band = F.floor(F.log("n") / F.lit(math.log(100 / percent) + 0.001))
+    labels = seats.select(F.col("id").alias("row"), "label").distinct()
+    banded = clusters.withColumnRenamed("node", "row").join(labels, "row").join(known.select("row", "n"), "row").withColumn("band", F.explode(F.array(band, band + 1)))
+    squares = in_squares(banded, ["component", "band"], OUTLINE_SQUARE).join(known.select("row", "outline"), "row")
+    possible = squares.groupBy("component", "band", "i", "j").applyInPandas(lambda square: possible_links(square, percent), "u long, v long")
+    return materialize(connected_components(materialize(possible.distinct(), "possible-links")), "possible-clusters")
+
+
+def compare_in_squares(texts: DataFrame, known: DataFrame, seats: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (u, v) that join components among the texts that meet in open blocks (token, id, label)."""
+    clusters = possible_clusters(known, seats, percent)
+    labelled = clusters.withColumnRenamed("node", "row").join(seats.select(F.col("id").alias("row"), "label").distinct(), "row")
     items = shingle_sets(texts, clusters.select(F.col("node").alias("row")), width)
-    return squares.join(items, "row").groupBy("component", "i", "j").applyInPandas(lambda square: joining_links(square, percent), "u long, v long")
+    squares = in_squares(labelled, ["component"], SQUARE).join(items, "row")
+    return squares.groupBy("component", "i", "j").applyInPandas(lambda square: joining_links(square, percent), "u long, v long")
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -347,10 +403,15 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     met_rows = met.join(open_tokens, "token", "left_semi").select("token", F.explode(F.array("a", F.coalesce("b", "a"))).alias("head")).distinct()
     rows = met_rows.union(inner.where("b is null").select(F.col("token"), F.col("token").alias("head")).distinct())
     seats = rows.join(labelled, "head").select("token", "id", "n", "label")
-    mixed_tokens = seats.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("token")
-    seats = materialize(seats.join(mixed_tokens, "token", "left_semi"), "open-blocks")
+    mixed_tokens = seats.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("texts")).where("low <> high").select("token", "texts")
+    seats = materialize(seats.join(mixed_tokens, "token"), "open-blocks")
     if not seats.isEmpty():
-        more = materialize(compare_in_squares(texts, seats, width, percent), "joining-links")
+        few = materialize(unconnected_pairs(seats.where(F.col("texts") <= FEW), percent), "further-pairs")
+        few = materialize(possible_pairs(known, few, percent), "possible-further-pairs")
+        more = materialize(verify_pairs(texts, few, width, percent), "further-links")
+        crowded = seats.where(F.col("texts") > FEW)
+        if not crowded.isEmpty():
+            more = more.union(materialize(compare_in_squares(texts, known, crowded, width, percent), "joining-links"))
         labels = materialize(connected_components(links.union(more)), "near-components")
 
     sets = known.select("doc_id", "row", "n", "whole")

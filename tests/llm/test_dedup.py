@@ -50,6 +50,35 @@ def test_near_groups_match_brute_force(spark, monkeypatch, neighbours, square):
     assert got == brute_force(rows, 4, 85)
 
 
+@pytest.mark.parametrize("few", [2, 32])
+def test_texts_that_share_only_a_phrase_are_not_compared_in_full(spark, monkeypatch, few):
+    written = {}
+
+    def kept(frame, name, write=J.materialize):
+        written[name] = write(frame, name)
+        return written[name]
+
+    monkeypatch.setattr(J, "materialize", kept)
+    monkeypatch.setattr(J, "NEIGHBOURS", 1)
+    monkeypatch.setattr(J, "FEW", few, raising=False)
+    # Made-up texts: six words in common, four of their own.
+    texts = ["all of these share this line " + " ".join(f"w{i}x{k}" for k in range(4)) for i in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert J.similar_groups(docs, 1, 60).where("component_id <> doc_id").isEmpty()
+    assert written["open-blocks"].count() >= 12 and written["shingle-sets"].count() < 6
+
+
+@pytest.mark.parametrize("few", [0, 6])
+def test_crowded_blocks_match_brute_force(spark, monkeypatch, few):
+    for name, value in {"NEIGHBOURS": 1, "SQUARE": 5, "OUTLINE_SQUARE": 7, "FEW": few}.items():
+        monkeypatch.setattr(J, name, value, raising=False)
+    draw = random.Random(5)
+    words = [f"w{k}" for k in range(24)]
+    rows = [(k, " ".join(draw.sample(words, draw.randrange(14, 20)))) for k in range(120)]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in J.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 1, 85).collect()}
+    assert got == brute_force(rows, 1, 85)
+
+
 def test_near_groups_of_odd_rows(odd_docs, no_docs):
     kept = J.drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
