@@ -18,9 +18,10 @@ import itertools
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pairvote.functions.votes import decided_votes, loser, utc_day, week_monday, winner
 from pairvote.operators.pairs import total_before
@@ -30,6 +31,9 @@ from pairvote.session import ensure_checkpoint_dir, materialize, work_dir
 # Solver settings: tight enough that strengths settle well inside 1e-3 relative.
 SOLVER_TOL = 1e-12
 SOLVER_MAX_ITER = 2000
+# The solver adds up one dense gradient, a number per item, for every block of training rows.
+# Large blocks keep that work from growing with rows times items.
+SOLVER_BLOCK_MB = 128.0
 
 
 def outcome_weights(votes: DataFrame) -> DataFrame:
@@ -65,6 +69,24 @@ class StrengthModel:
         return scored.withColumn("p_left", F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))).drop("_sl", "_sr")
 
 
+def pair_vectors(rows: DataFrame, n: int) -> DataFrame:
+    """(features, label, weight): per row a sparse vector of size ``n`` with +1 at ``li``, the left item, and -1 at ``ri``.
+
+    The vectors are written as their stored form, a struct, and read back as vectors.
+    """
+    left_first = F.col("li") < F.col("ri")
+    vector = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(n).alias("size"),
+        F.array(F.least("li", "ri"), F.greatest("li", "ri")).alias("indices"),
+        F.when(left_first, F.array(F.lit(1.0), F.lit(-1.0))).otherwise(F.array(F.lit(-1.0), F.lit(1.0))).alias("values"),
+    )
+    path = work_dir(rows.sparkSession, "pair-vectors")
+    rows.select(vector.alias("features"), "label", "weight").write.parquet(path)
+    schema = T.StructType([T.StructField("features", VectorUDT()), T.StructField("label", T.DoubleType()), T.StructField("weight", T.DoubleType())])
+    return rows.sparkSession.read.schema(schema).parquet(path)
+
+
 def fit_strengths(votes: DataFrame, prior_precision: float = 1.0) -> StrengthModel:
     """Fit strengths s and side term b on decided votes (different items, one per vote_id)."""
     weights = outcome_weights(votes).cache()
@@ -77,16 +99,9 @@ def fit_strengths(votes: DataFrame, prior_precision: float = 1.0) -> StrengthMod
     ri = index.select(F.col("item").alias("rid"), F.col("idx").alias("ri"))
     rows = weights.join(li, "lid").join(ri, "rid")
 
-    @F.udf(VectorUDT())
-    def difference(i, j):
-        # +1 for the left item, -1 for the right one.
-        return SparseVector(n, sorted([(i, 1.0), (j, -1.0)]))
-
     # Each solver iteration is one job over every partition of the training rows; one
     # partition per task slot keeps that fixed cost down without limiting parallelism.
-    data = rows.select(difference("li", "ri").alias("features"), "label", "weight").coalesce(
-        votes.sparkSession.sparkContext.defaultParallelism
-    )
+    data = pair_vectors(rows, n).coalesce(votes.sparkSession.sparkContext.defaultParallelism)
     total = weights.agg(F.sum("weight")).first()[0] or 0.0
     regression = LogisticRegression(
         featuresCol="features",
@@ -98,6 +113,7 @@ def fit_strengths(votes: DataFrame, prior_precision: float = 1.0) -> StrengthMod
         regParam=prior_precision / total if total else 0.0,
         tol=SOLVER_TOL,
         maxIter=SOLVER_MAX_ITER,
+        maxBlockSizeInMB=SOLVER_BLOCK_MB,
     ).fit(data)
     if regression.summary.totalIterations >= SOLVER_MAX_ITER:
         raise RuntimeError(f"the strengths have not settled after {SOLVER_MAX_ITER} iterations")

@@ -427,3 +427,12 @@ def test_win_cycles_match_brute_force_however_edges_are_grouped(spark, monkeypat
     votes = spark.createDataFrame([(a, b, "left") for a, b in sorted(beats)], "lid string, rid string, voted string")
     expected = sorted(t for t in itertools.permutations(items, 3) if t[0] == min(t) and {(t[0], t[1]), (t[1], t[2]), (t[2], t[0])} <= beats)
     assert sorted(map(tuple, pairs.win_cycles(votes, group_edges).collect())) == expected != []
+
+
+def test_pair_vectors_mark_the_left_and_the_right_item(spark):
+    rows = spark.createDataFrame([(2, 0, 1.0, 3.0), (1, 4, 0.0, 5.0)], "li int, ri int, label double, weight double")
+    got = sorted(strength.pair_vectors(rows, 6).collect(), key=lambda r: r.weight)
+    assert [(r.features.toArray().tolist(), r.label, r.weight) for r in got] == [
+        ([-1.0, 0.0, 1.0, 0.0, 0.0, 0.0], 1.0, 3.0),
+        ([0.0, 1.0, 0.0, 0.0, -1.0, 0.0], 0.0, 5.0),
+    ]
