@@ -14,8 +14,8 @@ of one row per vote.
 
 from __future__ import annotations
 
-import itertools
-
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.linalg import VectorUDT
@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pairvote.functions.votes import decided_votes, loser, utc_day, week_monday, winner
-from pairvote.operators.pairs import total_before
+from pairvote.operators.pairs import SENT_ITEMS, majority_edges, total_before
 from pairvote.operators.quality import one_per_vote
-from pairvote.session import ensure_checkpoint_dir, materialize, work_dir
+from pairvote.session import materialize, work_dir
 
 # Solver settings: tight enough that strengths settle well inside 1e-3 relative.
 SOLVER_TOL = 1e-12
@@ -34,14 +34,27 @@ SOLVER_MAX_ITER = 2000
 # The solver adds up one dense gradient, a number per item, for every block of training rows.
 # Large blocks keep that work from growing with rows times items.
 SOLVER_BLOCK_MB = 128.0
+# Positions of a ranking that one task settles, and rounds of swaps it makes before ranges meet again.
+RANGE_POSITIONS = 1024
+ROUNDS_AT_ONCE = 512
 
 
 def outcome_weights(votes: DataFrame) -> DataFrame:
     """(lid, rid, label, weight): decided votes (one per vote_id) counted per pair and outcome."""
-    decided = one_per_vote(decided_votes(votes).select("vote_id", "lid", "rid", "voted"))
-    return decided.groupBy("lid", "rid", (F.col("voted") == "left").cast("double").alias("label")).agg(
-        F.count(F.lit(1)).cast("double").alias("weight")
-    )
+    left_won = (F.col("voted") == "left").cast("double").alias("label")
+    decided = one_per_vote(decided_votes(votes).select("vote_id", "lid", "rid", left_won))
+    return decided.groupBy("lid", "rid", "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
+def with_both_sides(votes: DataFrame, items: DataFrame, value: str, n: int, how: str = "inner") -> DataFrame:
+    """Add ``_l`` and ``_r``: the ``value`` that ``items``, of ``n`` rows, has for the left and the right item.
+
+    Up to ``SENT_ITEMS`` rows are sent to every task, so that the votes need not be shuffled.
+    """
+    for side, name in (("lid", "_l"), ("rid", "_r")):
+        values = items.select(F.col("item").alias(side), F.col(value).alias(name))
+        votes = votes.join(F.broadcast(values) if n <= SENT_ITEMS else values, side, how)
+    return votes
 
 
 class StrengthModel:
@@ -61,12 +74,9 @@ class StrengthModel:
 
     def p_left(self, votes: DataFrame) -> DataFrame:
         """Add ``p_left`` = sigmoid(s_lid - s_rid + b); unseen items have strength 0."""
-        s = self.strengths.where(F.col("item").isNotNull())
-        sl = s.select(F.col("item").alias("lid"), F.col("strength").alias("_sl"))
-        sr = s.select(F.col("item").alias("rid"), F.col("strength").alias("_sr"))
-        scored = votes.join(sl, "lid", "left").join(sr, "rid", "left")
-        logit = F.coalesce("_sl", F.lit(0.0)) - F.coalesce("_sr", F.lit(0.0)) + F.lit(self.side)
-        return scored.withColumn("p_left", F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))).drop("_sl", "_sr")
+        scored = with_both_sides(votes, self.strengths, "strength", len(self.indexer.labels), "left")
+        logit = F.coalesce("_l", F.lit(0.0)) - F.coalesce("_r", F.lit(0.0)) + F.lit(self.side)
+        return scored.withColumn("p_left", F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))).drop("_l", "_r")
 
 
 def pair_vectors(rows: DataFrame, n: int) -> DataFrame:
@@ -89,20 +99,21 @@ def pair_vectors(rows: DataFrame, n: int) -> DataFrame:
 
 def fit_strengths(votes: DataFrame, prior_precision: float = 1.0) -> StrengthModel:
     """Fit strengths s and side term b on decided votes (different items, one per vote_id)."""
-    weights = outcome_weights(votes).cache()
-    items = weights.select(F.col("lid").alias("item")).union(weights.select(F.col("rid").alias("item"))).distinct()
+    sides = F.explode(F.array("lid", "rid")).alias("item")
+    items = materialize(decided_votes(votes).select(sides).distinct(), "items")
     indexer = StringIndexer(inputCol="item", outputCol="idx", stringOrderType="alphabetAsc").fit(items)
     labels = indexer.labels
     n = len(labels)
     index = indexer.transform(items).select("item", F.col("idx").cast("int").alias("idx"))
-    li = index.select(F.col("item").alias("lid"), F.col("idx").alias("li"))
-    ri = index.select(F.col("item").alias("rid"), F.col("idx").alias("ri"))
-    rows = weights.join(li, "lid").join(ri, "rid")
+    # Votes get the numbers of their items before they are counted: numbers are shuffled, not ids.
+    numbered = with_both_sides(decided_votes(votes), index, "idx", n)
+    weights = outcome_weights(numbered.select("vote_id", F.col("_l").alias("lid"), F.col("_r").alias("rid"), "voted"))
+    rows = weights.select(F.col("lid").alias("li"), F.col("rid").alias("ri"), "label", "weight")
 
     # Each solver iteration is one job over every partition of the training rows; one
     # partition per task slot keeps that fixed cost down without limiting parallelism.
     data = pair_vectors(rows, n).coalesce(votes.sparkSession.sparkContext.defaultParallelism)
-    total = weights.agg(F.sum("weight")).first()[0] or 0.0
+    total = data.agg(F.sum("weight")).first()[0] or 0.0
     regression = LogisticRegression(
         featuresCol="features",
         labelCol="label",
@@ -120,7 +131,6 @@ def fit_strengths(votes: DataFrame, prior_precision: float = 1.0) -> StrengthMod
     coef = regression.coefficients.toArray().tolist()
     spark = votes.sparkSession
     table = spark.createDataFrame(list(zip(labels, [float(c) for c in coef])), "item string, strength double")
-    weights.unpersist()
     return StrengthModel(indexer, regression, table, float(regression.intercept))
 
 
@@ -141,30 +151,57 @@ def disagreements(votes: DataFrame, ranking: DataFrame) -> DataFrame:
     return placed.agg(F.sum(F.when(lower_won, 1).otherwise(0)).cast("long").alias("disagreements"))
 
 
-def pair_wins(votes: DataFrame) -> DataFrame:
-    """(winner, loser, n): decided votes between two different items, per ordered outcome."""
-    decided = decided_votes(votes)
-    return decided.groupBy(winner().alias("winner"), loser().alias("loser")).agg(F.count(F.lit(1)).alias("n"))
+def _range_settler(size: int, rounds: int):
+    """The function that makes ``rounds`` odd-even rounds of swaps in one range of ``size`` positions.
 
+    It gets the majorities (``src`` over ``dst``, as positions) within the range and a margin on both sides.
+    What lies beyond the margin cannot reach the range in these rounds.
+    """
+    margin = rounds + 1
+    width = size + 2 * margin
+
+    def settle(key: tuple, majorities: pd.DataFrame) -> pd.DataFrame:
+        first = key[0] * size - margin
+        beats = np.zeros((width, width), dtype=bool)
+        beats[majorities["src"] - first, majorities["dst"] - first] = True
+        places = np.arange(width)
+        order, still = places.copy(), 0
+        for round_no in range(rounds):
+            upper = np.arange((round_no - first) % 2, width - 1, 2)
+            upper = upper[beats[order[upper + 1], order[upper]]]
+            order[upper], order[upper + 1] = order[upper + 1], order[upper]
+            still = 0 if len(upper) else still + 1
+            if still == 2:
+                break
+        moved = places[(order != places) & (places >= margin) & (places < margin + size)]
+        return pd.DataFrame({"position": order[moved] + first, "new": moved + first, "moving": still < 2})
+
+    return settle
+
+
+def settle_neighbours(votes: DataFrame, ranking: DataFrame, n: int, size: int = RANGE_POSITIONS,
+                      rounds: int = ROUNDS_AT_ONCE) -> DataFrame:
+    """(position, new, moving): the moves that an even number of odd-even rounds make in ``ranking(item, position)``.
+
+    In a round, neighbours at positions (p, p+1), p odd or even in turn, swap when more decided votes have the
+    lower-placed item winning than the reverse. An item moves one position a round at most, so ranges of positions
+    are settled apart, each with a margin of its surroundings, and only votes between items that close are counted.
+    ``moving`` says that the last rounds still swapped items near there.
+    """
+    margin = F.lit(rounds + 1)
+    placed = with_both_sides(decided_votes(votes), ranking, "position", n).select(F.col("_l").alias("lid"), F.col("_r").alias("rid"), "voted")
 
-def _swap_round(ranking: DataFrame, wins: DataFrame, parity: int) -> DataFrame:
-    """One odd-even transposition round: swap neighbours (p, p+1), p of the given parity,
-    when more decided votes have the lower-placed item winning than the reverse."""
-    upper = ranking.where(F.pmod(F.col("position"), F.lit(2)) == parity).select(
-        F.col("item").alias("u"), F.col("position").alias("pu")
-    )
-    lower = ranking.select(F.col("item").alias("l"), (F.col("position") - 1).alias("pu"))
-    pairs = upper.join(lower, "pu")
-    up_wins = wins.select(F.col("winner").alias("u"), F.col("loser").alias("l"), F.col("n").alias("nu"))
-    low_wins = wins.select(F.col("winner").alias("l"), F.col("loser").alias("u"), F.col("n").alias("nl"))
-    scored = pairs.join(up_wins, ["u", "l"], "left").join(low_wins, ["u", "l"], "left")
-    swaps = scored.where(F.coalesce("nl", F.lit(0)) > F.coalesce("nu", F.lit(0))).select("u", "l", "pu")
-    moves = swaps.select(F.col("u").alias("item"), (F.col("pu") + 1).alias("new")).unionByName(
-        swaps.select(F.col("l").alias("item"), F.col("pu").alias("new"))
-    )
-    return ranking.join(moves, "item", "left").select(
-        "item", F.coalesce("new", "position").cast("int").alias("position"), "strength"
-    )
+    def ranges(a: str, b: str):
+        """The first and the last range that has both positions within its margins."""
+        first = F.floor((F.greatest(a, b) - margin) / F.lit(size))
+        return F.greatest(first, F.lit(0)).cast("int"), F.floor((F.least(a, b) + margin) / F.lit(size)).cast("int")
+
+    first, last = ranges("lid", "rid")
+    edges = majority_edges(placed.where(first <= last))
+    shared = edges.select("src", "dst", F.explode(F.sequence(*ranges("src", "dst"))).alias("range"))
+    # A range takes about the same time however few its rows: they are dealt to all task slots.
+    dealt = shared.repartition(votes.sparkSession.sparkContext.defaultParallelism, "range")
+    return dealt.groupBy("range").applyInPandas(_range_settler(size, rounds), "position int, new int, moving boolean")
 
 
 def kemeny_consensus_ranking(votes: DataFrame) -> DataFrame:
@@ -177,24 +214,18 @@ def kemeny_consensus_ranking(votes: DataFrame) -> DataFrame:
     so the rounds stop at a local optimum (local Kemenization). ``disagreements`` scores
     any ranking.
     """
-    spark = votes.sparkSession
-    ensure_checkpoint_dir(spark)
     strengths = fit_strengths(votes).strengths
     placed = total_before(strengths, [F.col("strength").desc(), F.col("item").asc()], F.lit(1), "higher")
     ranking = placed.select("item", (F.col("higher") + 1).cast("int").alias("position"), "strength")
     ranking = materialize(ranking, "ranking")
-    wins = materialize(pair_wins(votes), "pair-wins")
-    still = 0
-    for round_no in itertools.count():
-        # A round reads the ranking three times; writing it out keeps estimates from compounding.
-        moved = materialize(_swap_round(ranking, wins, round_no % 2), "ranking")
-        changed = moved.join(ranking.select("item", F.col("position").alias("old")), "item").where(
-            F.col("position") != F.col("old")
-        ).limit(1).count()
-        ranking = moved
-        still = 0 if changed else still + 1
-        if still == 2:
-            break
+    n = ranking.count()
+    moving = True
+    while moving:
+        moves = materialize(settle_neighbours(votes, ranking, n), "moves")
+        ranking = materialize(ranking.join(moves, "position", "left").select(
+            "item", F.coalesce("new", "position").alias("position"), "strength"
+        ), "ranking")
+        moving = not moves.where("moving").isEmpty()
     return ranking
 
 

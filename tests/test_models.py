@@ -436,3 +436,27 @@ def test_pair_vectors_mark_the_left_and_the_right_item(spark):
         ([-1.0, 0.0, 1.0, 0.0, 0.0, 0.0], 1.0, 3.0),
         ([0.0, 1.0, 0.0, 0.0, -1.0, 0.0], 0.0, 5.0),
     ]
+
+
+def test_a_reversed_ranking_settles_in_few_passes(spark):
+    """Made-up majorities, every later item over every earlier one, against a ranking in the wrong order."""
+    names = [f"i{k:02d}" for k in range(60)]
+    votes = spark.createDataFrame([(b, a, "left") for a, b in itertools.combinations(names, 2)], "lid string, rid string, voted string")
+    order = list(names)
+    for passes in itertools.count(1):
+        ranking = spark.createDataFrame([(item, p) for p, item in enumerate(order, 1)], "item string, position int")
+        moves = strength.settle_neighbours(votes, ranking, len(order), size=16, rounds=8).collect()
+        # The same rounds, one after the other over the whole ranking.
+        want = list(order)
+        for round_no in range(8):
+            for p in range(1, len(want)):
+                if p % 2 == round_no % 2 and want[p] > want[p - 1]:
+                    want[p - 1], want[p] = want[p], want[p - 1]
+        got = list(order)
+        for m in moves:
+            got[m.new - 1] = order[m.position - 1]
+        assert got == want
+        order = got
+        if not any(m.moving for m in moves):
+            break
+    assert order == names[::-1] and passes <= 9
