@@ -300,11 +300,11 @@ PREDICT_SPLIT_MICROS = 1_483_228_800_000_000  # 2017-01-01T00:00:00Z
 def predict_vote_winner(log: DataFrame, model_path: str, split_micros: int = PREDICT_SPLIT_MICROS) -> DataFrame:
     """(vote_id, p_left, predicted) for decided votes from the split on, using strengths
     fitted on decided votes before it only; the fitted model is saved to ``model_path``."""
-    decided = one_per_vote(decided_votes(log).select("vote_id", "lid", "rid", "voted", "voted_at"))
+    decided = decided_votes(log).select("vote_id", "lid", "rid", "voted", "voted_at")
     before = F.unix_micros("voted_at") < F.lit(split_micros)
     model = fit_strengths(decided.where(before))
     model.save(model_path)
-    scored = model.p_left(decided.where(~before).select("vote_id", "lid", "rid"))
+    scored = model.p_left(one_per_vote(decided.where(~before)).select("vote_id", "lid", "rid"))
     return scored.select(
         "vote_id",
         "p_left",
