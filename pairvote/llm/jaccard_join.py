@@ -138,7 +138,7 @@ def count_shingles(texts: DataFrame, width: int) -> np.ndarray:
     schema = "piece int, counts binary"
     summed = texts.select("text").mapInArrow(freeing(count), schema).repartition("piece").mapInArrow(freeing(total), schema)
     sketch = np.zeros(cells, np.uint8)
-    for row in summed.toLocalIterator():
+    for row in summed.collect():
         sketch[row.piece * piece : (row.piece + 1) * piece] = np.frombuffer(row.counts, np.uint8)
     return sketch
 
@@ -225,7 +225,8 @@ def shingle_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             found = [shingles(text.as_py(), width).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["row", "items"])
 
-    wanted = materialize(wanted.distinct(), "wanted-texts")
+    if wanted.count() > SENT_ROWS:
+        wanted = materialize(wanted.distinct(), "wanted-texts")
     if wanted.count() <= SENT_ROWS:
         wanted = F.broadcast(wanted)
     return materialize(texts.join(wanted, "row", "left_semi").select("row", "text").mapInArrow(freeing(sets), "row long, items binary"), "shingle-sets")
@@ -376,11 +377,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     known = materialize(text_prefixes(texts, count_shingles(texts, width), width, percent), "text-prefixes")
 
     # One row for all texts with equal sets, then one group for all of those with the same prefix and size.
-    equal = known.where("n > 0").groupBy("n", "whole").agg(F.min("row").alias("id"))
+    # Equal sets have equal prefixes, so ``start`` is the same for all of them.
+    equal = known.where("n > 0").groupBy("n", "whole").agg(F.min("row").alias("id"), F.min("start").alias("start"))
     equal = materialize(equal, "equal-sets")
-    distinct_sets = known.join(equal.select("id"), F.col("row") == F.col("id"), "left_semi").select(F.col("row").alias("id"), "n", "start")
-    groups = distinct_sets.groupBy("start").agg(F.min("id").alias("head"), F.count("*").alias("members"))
-    members = materialize(distinct_sets.join(groups, "start").select("id", "n", "head", "members"), "prefix-groups")
+    groups = equal.groupBy("start").agg(F.min("id").alias("head"), F.count("*").alias("members"))
+    members = materialize(equal.join(groups, "start").select("id", "n", "head", "members"), "prefix-groups")
     shared = members.where("members > 1")
     heads = known.join(members.where("id = head").select("head"), F.col("row") == F.col("head"), "left_semi").select(F.col("row").alias("id"), "n", "prefix")
 
@@ -388,7 +389,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     blocks = heads.select(F.explode("prefix").alias("token"), "n", "id")
     met = materialize(neighbours(blocks, percent), "met-groups")
     inner = materialize(neighbours(shared.select(F.col("head").alias("token"), "n", "id"), percent), "met-members")
-    first = materialize(met.union(inner).where("b is not null").select("a", "b").distinct(), "first-pairs")
+    # Dealt out by ``a``, as the join with the outlines needs them.
+    first = met.union(inner).where("b is not null").select("a", "b").repartition("a").distinct()
     possible = materialize(possible_pairs(known, first, percent), "possible-pairs")
     links = materialize(verify_pairs(texts, possible, width, percent), "near-links")
     labels = materialize(connected_components(links), "near-components")
@@ -412,7 +414,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         crowded = seats.where(F.col("texts") > FEW)
         if not crowded.isEmpty():
             more = more.union(materialize(compare_in_squares(texts, known, crowded, width, percent), "joining-links"))
-        labels = materialize(connected_components(links.union(more)), "near-components")
+        # The components found before stand for their links.
+        labels = materialize(connected_components(labels.select(F.col("node").alias("u"), F.col("component").alias("v")).union(more)), "near-components")
 
     sets = known.select("doc_id", "row", "n", "whole")
     of_set = equal.join(labels, F.col("id") == F.col("node"), "left").select("n", "whole", F.coalesce("component", "id").alias("label"))

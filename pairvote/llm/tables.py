@@ -12,6 +12,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, functions as F
 
 
+#: Tasks that read fewer bytes have no memory worth handing back.
+LITTLE = 1 << 16
+
+
 def words_pattern() -> str:
     """A word is a longest run of characters other than space, tab, line feed, VT, FF and CR."""
     return r"[^\x20\x09-\x0D]+"
@@ -57,11 +61,22 @@ def freeing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterat
     """``task``, a function of a task's batches, handing the memory it used back to the system at its end.
 
     Spark keeps Python workers for later stages, beside the memory that those need themselves.
+    Tasks that read next to nothing leave that out, as it would take longer than their work.
     """
 
     @functools.wraps(task)
     def run(batches: Iterator) -> Iterator:
-        yield from task(batches)
+        read = 0
+
+        def counted() -> Iterator:
+            nonlocal read
+            for batch in batches:
+                read += batch.nbytes
+                yield batch
+
+        yield from task(counted())
+        if read < LITTLE:
+            return
         gc.collect()
         pa.default_memory_pool().release_unused()
         trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it

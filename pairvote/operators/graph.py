@@ -9,6 +9,7 @@ individual votes.
 
 from __future__ import annotations
 
+import functools
 import itertools
 
 from pyspark.sql import DataFrame
@@ -98,29 +99,43 @@ def comparison_links(votes: DataFrame) -> DataFrame:
     return both.select(F.least("lid", "rid").alias("u"), F.greatest("lid", "rid").alias("v")).distinct()
 
 
+def _followed(ends: DataFrame, step: DataFrame) -> DataFrame:
+    """``ends`` (node, end), with each end moved on by ``step``, which has the same columns, if it is a node there."""
+    step = step.select(F.col("node").alias("end"), F.col("end").alias("next"))
+    return ends.join(step, "end", "left").select("node", F.coalesce("next", "end").alias("end"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component): every node of ``links`` (u, v), labelled by the smallest node it is connected to.
 
-    Large-star and small-star steps in turn: each node first hangs its larger neighbours,
-    then its smaller ones, under the smallest node it sees. Paths shorten by a constant
-    factor or better each time, so long chains need few rounds. It runs until the links are
-    stars and no longer change. Links of a node with itself are ignored, as are those with NULL.
+    In each round, every node follows the first of its neighbours and itself in a random order, up
+    to four steps far, and the links then lead between the nodes that were reached. A constant
+    share of the nodes goes in each round, whatever the shape of the graph, so long chains need few
+    rounds. Links of a node with itself are ignored, as are those with NULL.
     """
-    down = links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u <> v").distinct()
-    down = materialize(down, "component-links")
-    before = None
-    while True:
-        state = down.agg(F.count("*").alias("links"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("sum")).first()
-        if state == before:
-            return down.select(F.col("u").alias("node"), F.col("v").alias("component")).union(down.select("v", "v").distinct())
-        before = state
-        both = down.union(down.select("v", "u"))
-        lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
-        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
-        large = materialize(large, "component-links")
-        lowest = large.groupBy("u").agg(F.min("v").alias("low"))
-        small = large.join(lowest, "u").where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        down = materialize(small.union(lowest).distinct(), "component-links")
+    rest = materialize(links.select("u", "v").where("u <> v"), "component-links")
+    rounds = []
+    while not rest.isEmpty():
+        place = lambda node: F.xxhash64(F.lit(len(rounds)), node)
+        both = rest.union(rest.select("v", "u"))
+        first = both.groupBy("u").agg(F.min_by("v", place("v")).alias("first"))
+        first = first.select(F.col("u").alias("node"), F.when(place("first") < place("u"), F.col("first")).otherwise(F.col("u")).alias("end"))
+        # Written, so that the planner knows when it is small enough to be sent to all tasks.
+        step = materialize(first, "next-nodes")
+        joined = step
+        for _ in range(3):
+            joined = _followed(joined, step)
+        joined = materialize(joined, "joined-nodes")
+        rounds.append(joined)
+        of = lambda name: joined.select(F.col("node").alias(name), F.col("end").alias(f"new_{name}"))
+        moved = rest.join(of("u"), "u").join(of("v"), "v").where("new_u <> new_v")
+        rest = materialize(moved.select(F.col("new_u").alias("u"), F.col("new_v").alias("v")), "component-links")
+    if not rounds:
+        return rest.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    ends = functools.reduce(_followed, rounds)
+    ends = materialize(ends, "component-ends")
+    smallest = materialize(ends.groupBy("end").agg(F.min("node").alias("component")), "smallest-nodes")
+    return ends.join(smallest, "end").select("node", "component")
 
 
 def comparison_components(votes: DataFrame) -> DataFrame:

@@ -84,3 +84,19 @@ def test_near_groups_of_odd_rows(odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 7, 8, 9]
     assert J.drop_near_duplicates(no_docs).count() == 0
+
+
+def test_counting_shingles_takes_few_jobs_however_many_partitions_there_are(spark):
+    size, coalesced = "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"
+    before = {name: spark.conf.get(name) for name in (size, coalesced)}
+    texts = spark.createDataFrame([(k, f"text number {k}") for k in range(20)], "doc_id long, text string")
+    spark.conf.set(size, "40")
+    spark.conf.set(coalesced, "false")
+    spark.sparkContext.setJobGroup("counting-shingles", "")
+    try:
+        assert J.count_shingles(texts, 2).any()
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("counting-shingles")) <= 3
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
