@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-TABLES = ("pair_votes", "vote_lines", "vote_files", "pick_lists")
+TABLES = ("pair_votes", "vote_lines", "vote_files", "pick_lists", "archive_lines")
 
 
 def duck_rows(folder: str, sql: str):
