upset_votes: shuffle each vote, not both of its sides

Symptom: upset_votes wrote 474 MB of shuffle data and read 569 MB for a log of 0.06 GB.
Evidence: the plan shuffled votes to drop copies, then two rows per vote three times: into ranges of an item's votes, to the running counts, and back to the vote. These took 96, 118, 111 and 147 MB.
Fix: deal votes out in ranges of time. Copies of a vote and both of its items fall in the same range, so copies are dropped, games counted and winner and loser matched there; only totals per item and range travel between ranges. This uses repartitionById, which needs PySpark 4.1.
Effect: at 1 GB of input CPU 921 -> 892 s, shuffle 4.68 -> 2.61 GB, spill 0.02 -> 0.00 GB, read 1.42 -> 1.89 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 1040 -> 134 MB; at 6 GB of input CPU 4133 -> 3664 s, shuffle 28.31 -> 15.65 GB, spill 0.90 -> 0.00 GB, read 8.67 -> 12.00 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 1577 -> 453 MB; with hot keys, at 1 GB of input CPU 889 -> 866 s, shuffle 4.55 -> 2.42 GB, spill 0.03 -> 0.00 GB, read 1.39 -> 1.82 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 839 -> 134 MB.

@@ -49,49 +49,49 @@ def upset_votes(log: DataFrame, min_prior: int = UPSET_MIN_PRIOR) -> DataFrame:
     """(vote_id, winner, loser, winner_rate, loser_rate) for decided votes won by the item
     with the lower win rate over strictly earlier decided votes (by voted_at, then vote_id).
 
-    The rows of both items are dealt out in ranges of (item, time) and written. Each range is
-    counted by itself, and starts from the item's totals in the ranges before it, so a heavily
-    shown item is spread over as many tasks as its votes fill, however short the time they fell in.
-    Winner and loser rows of a vote meet again in one numeric aggregate keyed by the vote.
+    Votes are dealt out in ranges of time and written, one row each. Each range is counted by itself, and
+    starts from the items' totals in the ranges before it, so a heavily shown item is spread over as many
+    tasks as the votes fill, however short the time they fell in. Copies of a vote share its time, and both
+    items of a vote its range, so neither has to be brought together by another shuffle.
     """
-    votes = one_per_vote(decided_votes(log).select("vote_id", "lid", "rid", "voted", "voted_at"))
-    sides = votes.select("vote_id", "voted_at", F.inline(F.array(
-        F.struct(winner().alias("item"), F.lit(1).alias("win")), F.struct(loser().alias("item"), F.lit(0).alias("win")),
-    )))
-    ranged = materialize(sides.repartitionByRange("item", "voted_at", "vote_id").withColumn("range", F.spark_partition_id()), "vote-ranges")
-    within = Window.partitionBy("range", "item").orderBy("voted_at", "vote_id").rowsBetween(Window.unboundedPreceding, -1)
-    running = ranged.select(
-        "vote_id", "item", "win", "range",
-        F.coalesce(F.sum("win").over(within), F.lit(0)).alias("r_wins"), F.count(F.lit(1)).over(within).alias("r_games"),
+    # A fixed number, as merged ranges would fill a task's memory: it sorts two rows for each vote sent to it.
+    ranges = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    votes = decided_votes(log).select("vote_id", "lid", "rid", "voted", "voted_at")
+    ranged = materialize(
+        one_per_vote(votes.repartitionByRange(ranges, "voted_at", "vote_id")).select(
+            "vote_id", "voted_at", winner().alias("winner"), loser().alias("loser"), F.spark_partition_id().alias("range"),
+        ),
+        "vote-ranges",
     )
+    sides = F.inline(F.array(
+        F.struct(F.col("winner").alias("item"), F.lit(1).alias("win")), F.struct(F.col("loser").alias("item"), F.lit(0).alias("win")),
+    ))
     earlier = Window.partitionBy("item").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    before = ranged.groupBy("item", "range").agg(F.sum("win").alias("wins"), F.count(F.lit(1)).alias("games")).select(
-        "item", "range",
+    before = ranged.select("range", sides).groupBy("range", "item").agg(F.sum("win").alias("wins"), F.count(F.lit(1)).alias("games")).select(
+        "range", "item",
         F.coalesce(F.sum("wins").over(earlier), F.lit(0)).alias("b_wins"), F.coalesce(F.sum("games").over(earlier), F.lit(0)).alias("b_games"),
     )
-    prior = running.join(before, ["item", "range"]).select(
-        "vote_id", "item", "win", (F.col("b_wins") + F.col("r_wins")).alias("wins"), (F.col("b_games") + F.col("r_games")).alias("games"),
+    # The item leads the keys, as all rows of a task have the same range, and sorting is fastest by a first key that differs.
+    within = Window.partitionBy("item", "range").orderBy("voted_at", "vote_id").rowsBetween(Window.unboundedPreceding, -1)
+    running = ranged.repartitionById(ranges, "range").select("range", "vote_id", "voted_at", sides).select(
+        "range", "vote_id", "item", "win",
+        F.coalesce(F.sum("win").over(within), F.lit(0)).alias("r_wins"), F.count(F.lit(1)).over(within).alias("r_games"),
+    )
+    prior = running.join(before.repartitionById(ranges, "range"), ["item", "range"]).select(
+        "range", "vote_id", "item", "win", (F.col("b_wins") + F.col("r_wins")).alias("wins"), (F.col("b_games") + F.col("r_games")).alias("games"),
     )
+    rated = prior.where(F.col("games") >= min_prior).withColumn("rate", F.col("wins") / F.col("games"))
 
     def side(win, c):
         return F.max(F.when(F.col("win") == win, F.col(c)))
 
-    both = prior.groupBy("vote_id").agg(
+    both = rated.groupBy("vote_id", "range").agg(
         side(1, "item").alias("winner"),
         side(0, "item").alias("loser"),
-        side(1, "wins").alias("ww"),
-        side(1, "games").alias("wg"),
-        side(0, "wins").alias("lw"),
-        side(0, "games").alias("lg"),
-    )
-    rated = both.where((F.col("wg") >= min_prior) & (F.col("lg") >= min_prior)).select(
-        "vote_id",
-        "winner",
-        "loser",
-        (F.col("ww") / F.col("wg")).alias("winner_rate"),
-        (F.col("lw") / F.col("lg")).alias("loser_rate"),
+        side(1, "rate").alias("winner_rate"),
+        side(0, "rate").alias("loser_rate"),
     )
-    return rated.where(F.col("winner_rate") < F.col("loser_rate"))
+    return both.where(F.col("winner_rate") < F.col("loser_rate")).drop("range")
 
 
 def sample_votes(log: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:

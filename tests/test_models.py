@@ -391,6 +391,42 @@ def test_a_busy_instant_of_one_item_is_counted_in_several_ranges(spark):
     assert [tuple(r) for r in found] == [(600, "x1", "star", 0.0, 1.0)]
 
 
+def test_upsets_send_each_vote_once_and_bring_its_items_together_without_a_shuffle(log, log_pd, monkeypatch):
+    stored = []
+    monkeypatch.setattr(stats, "materialize", lambda df, name, write=stats.materialize: stored.append(write(df, name)) or stored[-1])
+    plan = stats.upset_votes(log)._jdf.queryExecution().executedPlan().toString()
+    assert stored[0].count() == len(_decided(log_pd, once=True))
+    assert "hashpartitioning(vote_id" not in plan
+
+
+def test_upsets_over_copies_ties_and_odd_rows(spark):
+    # Invented votes: many fall in the same second, some come again, some lack an item, name one twice or name no side.
+    rng = np.random.default_rng(5)
+    items = [*"abcdef", None]
+    rows = [(k, items[rng.integers(7)], items[rng.integers(7)], rng.choice(["left", "right", "left", "right", "LEFT", None]),
+             f"2017-01-01 00:00:{rng.integers(10):02d}") for k in range(400)]
+    rows += rows[::5] + rows[::10]
+    votes = spark.createDataFrame(rows, "vote_id long, lid string, rid string, voted string, at string").withColumn("voted_at", F.to_timestamp("at"))
+    wins, games, want = Counter(), Counter(), []
+    for k, lid, rid, voted, _ in sorted(set(rows), key=lambda r: (r[4], r[0])):
+        if lid is None or rid is None or lid == rid or voted not in ("left", "right"):
+            continue
+        w, lo = (lid, rid) if voted == "left" else (rid, lid)
+        if games[w] >= 3 and games[lo] >= 3 and wins[w] / games[w] < wins[lo] / games[lo]:
+            want.append((k, w, lo, wins[w] / games[w], wins[lo] / games[lo]))
+        wins[w] += 1
+        games.update((w, lo))
+    assert len(want) > 50
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for ranges in ("1", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", ranges)
+            assert sorted(map(tuple, stats.upset_votes(votes, 3).collect())) == sorted(want)
+            assert stats.upset_votes(votes.where("vote_id < 0"), 3).collect() == []
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_pagerank_passes_no_ranks_through_the_driver(log, monkeypatch):
     plans = []
 
